@@ -255,26 +255,38 @@ def message_col(doc_type: Column, reason: Column, measured: Column, threshold: C
     )
 
 
-def decide(df: DataFrame, gates: tuple[str, ...] = ALL_GATES, skip_roles: bool = False, available: Column | None = None) -> DataFrame:
+def decide(
+    df: DataFrame,
+    gates: tuple[str, ...] = ALL_GATES,
+    skip_roles: bool = False,
+    available: Column | None = None,
+    prefix: str = "",
+) -> DataFrame:
     """Add ``allowed, reason, measured, threshold, message`` to rows that carry their facts.
 
     Rows whose ``doc_type`` is not among ``gates`` (exact text) are allowed as
-    ``not_gated``.
+    ``not_gated``. ``skip_roles`` leaves out the bypass-role step (what the gate
+    would decide without the role); ``prefix`` is put before the names of the
+    added columns.
     """
-    outcomes = gate_outcomes(skip_roles, available)
+    outcomes = {g: o.columns() for g, o in gate_outcomes(skip_roles, available).items()}
     cols: dict[str, Column] = {}
     for name in ("allowed", "reason", "measured", "threshold"):
         expr = None
         for g in gates:
-            c = outcomes[g].columns()[name]
+            c = outcomes[g][name]
             cond = F.col("doc_type") == g
             expr = F.when(cond, c) if expr is None else expr.when(cond, c)
         default = {"allowed": F.lit(True), "reason": F.lit("not_gated")}.get(name, F.lit(None).cast(TOTAL))
-        cols[name] = expr.otherwise(default) if expr is not None else default
+        cols[prefix + name] = expr.otherwise(default) if expr is not None else default
     out = df.withColumns(cols)
+
+    def p(name: str) -> Column:
+        return F.col(prefix + name)
+
     return out.withColumn(
-        "message",
-        F.when(~F.col("allowed"), message_col(F.col("doc_type"), F.col("reason"), F.col("measured"), F.col("threshold"))),
+        prefix + "message",
+        F.when(~p("allowed"), message_col(F.col("doc_type"), p("reason"), p("measured"), p("threshold"))),
     )
 
 
@@ -301,6 +313,26 @@ def gate(ledger: Ledger, as_of: date, doc_type: str) -> DataFrame:
     return screen(ledger, as_of, (doc_type,), subs)
 
 
+def bypass_audit(ledger: Ledger, as_of: date) -> DataFrame:
+    """For each document let through by a bypass role, what the gate would decide without it.
+
+    Both decisions come from the same joined facts, so the audit costs one
+    screening pass.
+    """
+    facts = with_facts(ledger.submissions, ledger, as_of)
+    both = decide(decide(facts), skip_roles=True, prefix="would_")
+    return both.filter(F.col("reason") == "bypass").select(
+        "event_id",
+        "doc_type",
+        "party_id",
+        "user_id",
+        "would_reason",
+        (~F.col("would_allowed")).alias("would_block"),
+        F.col("would_measured").alias("measured"),
+        F.col("would_threshold").alias("threshold"),
+    )
+
+
 def rejections(decisions: DataFrame) -> DataFrame:
     """Blocked decisions, one per event, without the ``allowed`` flag."""
     return decisions.filter(~F.col("allowed")).drop("allowed")

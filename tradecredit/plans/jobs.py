@@ -16,15 +16,20 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradecredit.operators import analytics as A
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
+from tradecredit.operators import replay as RP
 from tradecredit.operators import report as R
 from tradecredit.sources.ledger import Ledger
 
 SNAPSHOT_DATE = date(2026, 7, 1)
 # A past instant used to explain earlier decisions.
 AUDIT_INSTANT = datetime(2025, 12, 31, tzinfo=timezone.utc)
+# Month ends covered by the exposure history.
+HISTORY_START = date(2023, 1, 31)
+HISTORY_END = date(2026, 6, 30)
 
 
 def _ledger(spark: SparkSession, folder: str) -> Ledger:
@@ -173,3 +178,114 @@ def overdue_report_by_company(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_report_for_name(spark: SparkSession, folder: str, customer_name: str | None = None) -> DataFrame:
     return R.overdue_report(_ledger(spark, folder), customer_name=customer_name)
+
+
+# --- analytics ---------------------------------------------------------------
+
+
+def customer_exposure_summary(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.customer_exposure_summary(_ledger(spark, folder), as_of)
+
+
+def most_overdrawn_customers(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.most_overdrawn_customers(_ledger(spark, folder), as_of)
+
+
+def supplier_commitment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.supplier_commitment_summary(_ledger(spark, folder))
+
+
+def supplier_headroom_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return A.supplier_headroom_ranking(_ledger(spark, folder))
+
+
+def overdue_three_ways(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.overdue_three_ways(_ledger(spark, folder), as_of)
+
+
+def overdue_aging(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.overdue_aging(_ledger(spark, folder), as_of)
+
+
+def monthly_exposure_history(
+    spark: SparkSession, folder: str, first_month_end: date = HISTORY_START, last_month_end: date = HISTORY_END
+) -> DataFrame:
+    return A.monthly_exposure_history(_ledger(spark, folder), first_month_end, last_month_end)
+
+
+def available_credit_at(spark: SparkSession, folder: str, at: datetime = AUDIT_INSTANT, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return E.available_credit(_ledger(spark, folder).at(at), as_of)
+
+
+def minimal_credit_limit(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.minimal_credit_limit(_ledger(spark, folder), as_of)
+
+
+def limit_config_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.limit_config_audit(_ledger(spark, folder).customers)
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return A.orphan_references(_ledger(spark, folder))
+
+
+def version_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return A.version_stats(_ledger(spark, folder))
+
+
+def customer_overdue_risk(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.customer_overdue_risk(_ledger(spark, folder), as_of)
+
+
+# --- screening reports ---------------------------------------------------------
+
+
+def _decisions(spark: SparkSession, folder: str, as_of: date, keep: tuple[str, ...]) -> DataFrame:
+    return G.screen(_ledger(spark, folder), as_of, keep=keep)
+
+
+def blocked_amount_by_company(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.blocked_amount_by_company(_decisions(spark, folder, as_of, ("company", "amount")))
+
+
+def party_block_rates(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.party_block_rates(_decisions(spark, folder, as_of, ()))
+
+
+def blocked_by_user(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.blocked_by_user(_decisions(spark, folder, as_of, ("user_id",)))
+
+
+def repeated_submissions(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.repeated_submissions(_decisions(spark, folder, as_of, ("submitted_at",)))
+
+
+def bypass_audit(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return G.bypass_audit(_ledger(spark, folder), as_of)
+
+
+def approx_distinct_blocked_parties(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return A.approx_distinct_blocked_parties(_decisions(spark, folder, as_of, ("company",)))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_amount_quantiles(_ledger(spark, folder).submissions)
+
+
+# --- replay --------------------------------------------------------------------
+
+
+def replay_submissions(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return RP.replay(_ledger(spark, folder), as_of)
+
+
+def replay_vs_snapshot(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return RP.replay_vs_snapshot(_ledger(spark, folder), as_of)
+
+
+def replay_exposure_trace(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return RP.replay_exposure_trace(_ledger(spark, folder), as_of)
+
+
+def first_block_per_party(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return RP.first_block_per_party(_ledger(spark, folder), as_of)
