@@ -17,6 +17,7 @@ from tradecredit.functions import expressions as X
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
+from tradecredit.operators import sketches as S
 from tradecredit.sources.ledger import Ledger
 from tradecredit.sources.schemas import DOCUMENT_TABLES, MONEY, PARTY_COLUMN, TOTAL
 
@@ -300,49 +301,47 @@ def version_stats(ledger: Ledger) -> DataFrame:
     return out
 
 
-def validate_ledger(ledger: Ledger) -> DataFrame:
-    """Current documents with every gate-relevant rule they break.
+VALIDATED_TABLES = ("sales_orders", "delivery_notes", "sales_invoices", "purchase_orders", "purchase_invoices")
+
+
+def document_problems(ledger: Ledger, table: str) -> DataFrame:
+    """Current documents of ``table`` with a ``problems`` list of the rules they break.
 
     Rules: ``unknown_party`` (link null, empty or not exactly a master id),
     ``no_company``, ``bad_percent`` (delivered/billed percentage outside
-    0..100) and ``bad_outstanding`` (a non-return invoice whose outstanding
-    amount is negative or above its grand total). Returns one row per document
-    with all its problems, or with an empty list when it breaks none.
+    0..100; null passes) and ``bad_outstanding`` (a non-return invoice whose
+    outstanding amount is negative or above its grand total). Names are
+    sorted; a document breaking nothing has an empty list. The full current
+    row is kept, so passing and failing documents can be written as they are.
     """
-    parts = []
-    for t in ("sales_orders", "delivery_notes", "sales_invoices", "purchase_orders", "purchase_invoices"):
-        df = ledger.current(t)
-        side = "supplier" if t.startswith("purchase") else "customer"
-        pct = {"sales_orders": "per_delivered", "delivery_notes": "per_billed"}.get(t)
-        bad_pct = (~F.col(pct).between(0, 100)) if pct else F.lit(False)
-        if t.endswith("invoices"):
-            bad_out = (F.col("is_return") == 0) & (
-                (F.col("outstanding_amount") < 0) | (F.col("outstanding_amount") > F.col("grand_total"))
-            )
-        else:
-            bad_out = F.lit(False)
-        parts.append(
-            df.select(
-                F.lit(t).alias("doc_table"),
-                "doc_id",
-                F.lit(side).alias("side"),
-                F.col(PARTY_COLUMN[t]).alias("party"),
-                F.col("company").isNull().alias("no_company"),
-                F.coalesce(bad_pct, F.lit(False)).alias("bad_percent"),
-                F.coalesce(bad_out, F.lit(False)).alias("bad_outstanding"),
-            )
-        )
-    docs = parts[0]
-    for p in parts[1:]:
-        docs = docs.unionByName(p)
-    masters = ledger.customers.select(F.lit("customer").alias("side"), F.col("customer_id").alias("party")).unionByName(
-        ledger.suppliers.select(F.lit("supplier").alias("side"), F.col("supplier_id").alias("party"))
-    ).withColumn("known", F.lit(True))
-    joined = docs.join(masters, ["side", "party"], "left")
-    unknown = X.blank(F.col("party")) | F.col("known").isNull()
-    rules = {"bad_outstanding": F.col("bad_outstanding"), "bad_percent": F.col("bad_percent"), "no_company": F.col("no_company"), "unknown_party": unknown}
-    problems = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in sorted(rules.items())]))
-    return joined.select("doc_table", "doc_id", problems.alias("problems"))
+    df = ledger.current(table)
+    party = PARTY_COLUMN[table]
+    if table.startswith("purchase"):
+        ids = ledger.suppliers.select(F.col("supplier_id").alias("_known_id"))
+    else:
+        ids = ledger.customers.select(F.col("customer_id").alias("_known_id"))
+    joined = df.join(ids, F.col(party) == F.col("_known_id"), "left")
+    pct = {"sales_orders": "per_delivered", "delivery_notes": "per_billed"}.get(table)
+    rules = {
+        "bad_outstanding": (F.col("is_return") == 0)
+        & ((F.col("outstanding_amount") < 0) | (F.col("outstanding_amount") > F.col("grand_total")))
+        if table.endswith("invoices")
+        else F.lit(False),
+        "bad_percent": ~F.col(pct).between(0, 100) if pct else F.lit(False),
+        "no_company": F.col("company").isNull(),
+        "unknown_party": X.blank(F.col(party)) | F.col("_known_id").isNull(),
+    }
+    problems = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in sorted(rules.items())]))
+    return joined.withColumn("problems", problems).drop("_known_id")
+
+
+def validate_ledger(ledger: Ledger) -> DataFrame:
+    """Failing current documents of the five document tables, with every rule they break."""
+    out = None
+    for t in VALIDATED_TABLES:
+        part = document_problems(ledger, t).filter(F.size("problems") > 0).select(F.lit(t).alias("doc_table"), "doc_id", "problems")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # --- screening summaries -------------------------------------------------------
@@ -455,3 +454,51 @@ def customer_overdue_risk(ledger: Ledger, as_of: date, prior_weight: float = 5.0
     )
     band = F.when(F.col("risk_score") >= 0.5, "high").when(F.col("risk_score") >= 0.25, "medium").otherwise("low")
     return out.withColumn("risk_band", band)
+
+
+def approx_heavy_parties(submissions: DataFrame, share: float = 0.01) -> DataFrame:
+    """Parties holding at least ``share`` of submissions, from one-pass summaries."""
+    return S.heavy_parties(submissions, share)
+
+
+def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFrame:
+    """Submissions that arrived more than ``lag_seconds`` after they were made.
+
+    ``overtaken`` counts submissions of the same party made later but
+    received earlier. With A = rows of the party received before this one,
+    B = rows submitted at or before it and C = rows submitted at or before it
+    but received at or after it:  overtaken = A − B + C.  A and B are
+    ranks by window; every row counted in C is itself late (it was made no
+    later and arrived no earlier than a late row), so C is an exact sorted
+    count over late rows only.
+    """
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1_000_000)).cast("bigint")
+    subs = submissions.withColumn("delay_seconds", delay)
+    late_flag = F.col("delay_seconds") > lag_seconds
+    party = F.col("party_id").isNotNull()
+    by_rec = Window.partitionBy("party_id").orderBy("received_at")
+    by_sub = Window.partitionBy("party_id").orderBy("submitted_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = subs.filter(party).select(
+        "event_id",
+        (F.rank().over(by_rec) - 1).alias("received_before"),
+        F.count(F.lit(1)).over(by_sub).alias("submitted_by"),
+        late_flag.alias("late"),
+    ).filter("late")
+    late_rows = subs.filter(late_flag & party).select("event_id", "party_id", "submitted_at", "received_at")
+    dominance = (
+        late_rows.repartition("party_id")
+        .sortWithinPartitions("party_id", F.col("submitted_at").asc(), F.col("received_at").desc())
+        .mapInArrow(S.late_dominance, "event_id long, late_later_arrivals long")
+    )
+    counts = ranked.join(dominance, "event_id").select(
+        "event_id", (F.col("received_before") - F.col("submitted_by") + F.col("late_later_arrivals")).alias("overtaken")
+    )
+    out = subs.filter(late_flag).join(counts, "event_id", "left")
+    return out.select(
+        "event_id",
+        "party_id",
+        "submitted_at",
+        "received_at",
+        "delay_seconds",
+        F.coalesce(F.col("overtaken"), F.lit(0)).cast("bigint").alias("overtaken"),
+    )

@@ -111,15 +111,26 @@ def party_facts(ledger: Ledger, as_of: date) -> DataFrame:
     return customers.unionByName(suppliers)
 
 
-def with_facts(submissions: DataFrame, ledger: Ledger, as_of: date) -> DataFrame:
+def snapshot(ledger: Ledger, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The two lookup tables screening joins to: party facts and users' bypass roles."""
+    return party_facts(ledger, as_of), L.controller_users(ledger.raw("user_roles"), ledger.raw("account_settings"))
+
+
+def with_facts(
+    submissions: DataFrame,
+    ledger: Ledger | None,
+    as_of: date | None,
+    lookups: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Submissions joined to their party's facts and the user's bypass roles.
 
     Both joins are left joins on equality keys. With adaptive execution on,
     Spark broadcasts a side that turns out small at run time and otherwise
     sort-merges, splitting partitions of a party that dominates the input.
+    ``lookups`` passes an already materialised :func:`snapshot` (streams use
+    it so the ledger is not re-aggregated every micro-batch).
     """
-    facts = party_facts(ledger, as_of)
-    users = L.controller_users(ledger.raw("user_roles"), ledger.raw("account_settings"))
+    facts, users = lookups if lookups is not None else snapshot(ledger, as_of)
     subs = submissions.withColumn("side", side_of(F.col("doc_type")))
     joined = subs.join(facts, ["side", "party_id"], "left").join(users, "user_id", "left")
     return joined.select(

@@ -289,3 +289,11 @@ def replay_exposure_trace(spark: SparkSession, folder: str, as_of: date = SNAPSH
 
 def first_block_per_party(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     return RP.first_block_per_party(_ledger(spark, folder), as_of)
+
+
+def approx_heavy_parties(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_heavy_parties(_ledger(spark, folder).submissions)
+
+
+def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    return A.late_submissions(_ledger(spark, folder).submissions)
