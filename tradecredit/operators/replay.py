@@ -42,6 +42,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tradecredit.functions import expressions as X
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
+from tradecredit.operators import scan as SC
 from tradecredit.sources.ledger import Ledger
 from tradecredit.sources.schemas import MONEY, TOTAL
 
@@ -202,17 +203,28 @@ def replay_rows(
     party and company when it was judged (sales documents).
     """
     facts = G.with_facts(ledger.submissions, ledger, as_of)
-    rows = fold_inputs(facts, gates)
+    doc = F.col("doc_type")
+    lane = (
+        F.when(F.col("fold_side") == "customer", F.lit("c"))
+        .when(doc == G.PURCHASE_ORDER, F.lit("po"))
+        .when(doc == G.PURCHASE_INVOICE, F.lit("pi"))
+    )
+    rows = fold_inputs(facts, gates).withColumn("fold_lane", lane)
     moving = rows.filter(F.col("fold_side").isNotNull())
     still = rows.filter(F.col("fold_side").isNull()).withColumns(
         {"added": X.zero_total(), "billed": X.zero_total(), "has_orders": F.lit(False), "has_billing": F.lit(False)}
     )
-    schema = StructType(moving.schema.fields + FOLD_FIELDS)
-    folded = (
-        moving.repartition("fold_side", "party_id")
-        .sortWithinPartitions("fold_side", "party_id", *order)
-        .mapInArrow(lambda it: fold_batches(it, ("fold_side", "party_id")), schema)
-    )
+    chunks = int(ledger.submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    states = SC.parallel_fold(moving, order, chunks)
+    lane_col = F.col("fold_lane")
+    folded = moving.join(states, "event_id").withColumns(
+        {
+            "added": F.when(lane_col.isin("c", "po"), F.col("fold_s")).otherwise(X.zero_total()),
+            "billed": F.when(lane_col == "pi", F.col("fold_s")).otherwise(X.zero_total()),
+            "has_orders": (lane_col == "po") & F.col("fold_h"),
+            "has_billing": (lane_col == "pi") & F.col("fold_h"),
+        }
+    ).drop("fold_s", "fold_h")
     out = apply_fold(folded.unionByName(still))
     out = G.decide(out, gates)
     return out.withColumn("available_before", G.available_credit_col())
