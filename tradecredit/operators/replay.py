@@ -215,9 +215,8 @@ def replay_rows(
         {"added": X.zero_total(), "billed": X.zero_total(), "has_orders": F.lit(False), "has_billing": F.lit(False)}
     )
     chunks = int(ledger.submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    states = SC.parallel_fold(moving, order, chunks)
     lane_col = F.col("fold_lane")
-    folded = moving.join(states, "event_id").withColumns(
+    folded = SC.parallel_fold(moving, order, chunks).withColumns(
         {
             "added": F.when(lane_col.isin("c", "po"), F.col("fold_s")).otherwise(X.zero_total()),
             "billed": F.when(lane_col == "pi", F.col("fold_s")).otherwise(X.zero_total()),

@@ -10,19 +10,25 @@ piece is an interval of incoming ``s`` that is shifted by a constant and
 sets ``h``.
 
 A party that holds a large share of all documents must not be walked by one
-task, so the fold runs in three stages:
-
-1. rows are range-partitioned by (lane key, order); a busy lane spans many
-   partitions (*chunks*). Each chunk computes, per lane, its transfer
-   function, exactly, on the 0.0001 grid of the amounts;
-2. per lane, the transfer functions of its chunks are applied in chunk
-   order to the initial state, which gives each chunk's incoming state.
-   This stage reads only the small function summaries;
-3. each chunk replays its rows from its incoming state, in parallel.
+task. So:
+
+1. Rows are range-partitioned by (lane key, order) into *chunks*. A busy lane
+   spans many chunks. Inside a chunk only the *first* lane segment can
+   continue from an earlier chunk; every other segment starts from zero.
+   Each chunk therefore computes one transfer function, for its first
+   segment, exactly on the 0.0001 grid of the amounts, and one constant, the
+   end state of its last segment. The function is limited to the states the
+   lane can be in on entry: between the sums of negative and of positive
+   additions of its earlier rows. That keeps it at one piece for a party
+   whose every document is blocked.
+2. Per lane key, the chunk summaries (at most two per chunk) are chained in
+   chunk order, which gives each chunk's incoming state.
+3. The incoming states, at most two rows per chunk, are broadcast to the
+   chunks, and every chunk replays its rows in parallel, in place.
 
 A transfer function can in principle grow one piece per row. Past
-``MAX_PIECES`` the lane is walked by one task instead. That result is just
-as exact, so no row or candidate is ever dropped.
+``MAX_PIECES`` pieces, that lane is walked by one task from its start. That
+walk is just as exact, so no row is ever dropped.
 """
 
 from __future__ import annotations
@@ -34,9 +40,9 @@ from typing import Iterable, Iterator
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
 
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,9 +50,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Row modes (same meaning as in :mod:`tradecredit.operators.replay`).
 STATIC, CREDIT, INVOICE, ORDERS, BILLING = 0, 1, 2, 3, 4
 
-MAX_PIECES = 4096
+MAX_PIECES = 512
 INF = float("inf")
-SCALE = 10_000
 KEY = ("fold_side", "party_id", "fold_lane")
 INPUT = ("fold_mode", "fold_amount", "fold_available", "fold_base", "fold_limit", "fold_ok")
 
@@ -85,54 +90,54 @@ def effect(mode, a, allowed, s, h):
 def apply_row(pieces: list, mode, a, avail, base, limit, ok) -> list:
     """Compose one row after a piecewise function ``[(lo, hi, shift, h)]``.
 
-    A piece maps incoming ``s`` in ``[lo, hi)`` to ``(s + shift, h)``.
+    A piece maps incoming ``s`` in ``[lo, hi)`` to ``(s + shift, h)``;
+    pieces are sorted and disjoint.
     """
-    out = []
+    out: list = []
 
-    def split(lo, hi, c, h, x):
-        # Incoming s below x is allowed (shift by a, history set for supplier lanes).
-        gives_history = mode in (ORDERS, BILLING)
-        if lo < min(hi, x):
-            out.append((lo, min(hi, x), c + a, True if gives_history else h))
-        if max(lo, x) < hi:
-            out.append((max(lo, x), hi, c, h))
+    def push(lo, hi, c, h):
+        if lo >= hi:
+            return
+        if out and out[-1][1] == lo and out[-1][2] == c and out[-1][3] == h:
+            out[-1] = (out[-1][0], hi, c, h)
+        else:
+            out.append((lo, hi, c, h))
 
+    sets_history = mode in (ORDERS, BILLING)
     for lo, hi, c, h in pieces:
         if mode == CREDIT:
             if ok:
-                split(lo, hi, c, h, avail - a - c + 1)
+                # Allowed while s + c <= avail - a, i.e. s < avail - a - c + 1 on the grid.
+                x = avail - a - c + 1
+                push(lo, min(hi, x), c + a, h)
+                push(max(lo, x), hi, c, h)
             else:
-                out.append((lo, hi, c, h))
+                push(lo, hi, c, h)
         elif mode == INVOICE:
-            out.append((lo, hi, c + a if (ok and a > 0) else c, h))
-        elif mode in (ORDERS, BILLING):
+            push(lo, hi, c + a if (ok and a > 0) else c, h)
+        elif sets_history:
             if ok is not None:
-                out.append((lo, hi, c + a, True) if ok else (lo, hi, c, h))
+                push(lo, hi, c + a, True) if ok else push(lo, hi, c, h)
             elif base is None and not h:
-                out.append((lo, hi, c + a, True))
+                push(lo, hi, c + a, True)
             else:
-                split(lo, hi, c, h, limit - (base or 0) - c)
-        else:
-            out.append((lo, hi, c, h))
-    merged: list = []
-    for p in sorted(out, key=lambda p: p[0]):
-        if merged and merged[-1][1] == p[0] and merged[-1][2:] == p[2:]:
-            merged[-1] = (merged[-1][0], p[1], p[2], p[3])
+                x = limit - (base or 0) - c
+                push(lo, min(hi, x), c + a, True)
+                push(max(lo, x), hi, c, h)
         else:
-            merged.append(p)
-    return merged
+            push(lo, hi, c, h)
+    return out
 
 
 def evaluate(pieces: list, s: int):
     for lo, hi, c, h in pieces:
         if lo <= s < hi:
             return s + c, h
-    raise ValueError("transfer function does not cover the state")
+    raise ValueError("state outside the transfer function's domain")
 
 
 def _rows(batch: pa.RecordBatch, names) -> list:
-    cols = [batch.column(n).to_pylist() for n in names]
-    return list(zip(*cols))
+    return list(zip(*[batch.column(n).to_pylist() for n in names]))
 
 
 def _text(v) -> str:
@@ -143,139 +148,182 @@ def _num(t: str):
     return INF if t == "inf" else -INF if t == "-inf" else int(t)
 
 
-FUNCTION = StructType(
+SUMMARY = StructType(
     [StructField(k, StringType()) for k in KEY]
     + [
         StructField("fold_chunk", IntegerType()),
+        StructField("kind", StringType()),
         StructField("h_in", BooleanType()),
         StructField("lo", StringType()),
         StructField("hi", StringType()),
         StructField("shift", StringType()),
         StructField("h_out", BooleanType()),
-        StructField("overflow", BooleanType()),
     ]
 )
+_SUMMARY_TYPES = [pa.string()] * 3 + [pa.int32(), pa.string(), pa.bool_(), pa.string(), pa.string(), pa.string(), pa.bool_()]
+
 
+def chunk_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stage 1, per chunk: the first segment's transfer function and the last segment's end state.
 
-def transfer_functions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per lane key within one chunk, the transfer function of its rows (stage 1)."""
-    names = (*KEY, "fold_chunk", *INPUT)
+    Summary rows have ``kind`` ``fn`` (one row per piece and incoming
+    ``h``), ``overflow`` (the function grew past ``MAX_PIECES``) or
+    ``const`` (end state of a segment that started in this chunk).
+    """
+    names = (*KEY, "fold_chunk", "dom_lo", "dom_hi", *INPUT)
     out: list = []
-    key = None
-    lists: dict = {}
+    seg = None
+    first = True
     chunk = None
+    lists: dict = {}
     overflow = False
+    s, h = 0, False
 
-    def flush():
-        if key is None:
+    def close(last: bool):
+        # Only the first segment can come from an earlier chunk, and only the
+        # last can go on into the next one; middle segments need no summary.
+        if seg is None:
             return
-        for h_in, pieces in lists.items():
+        if first:
             if overflow:
-                out.append((*key, chunk, h_in, None, None, None, None, True))
+                out.append((*seg, chunk, "overflow", None, None, None, None, None))
             else:
-                for lo, hi, c, h in pieces:
-                    out.append((*key, chunk, h_in, _text(lo), _text(hi), str(c), h, False))
+                for h_in, pieces in lists.items():
+                    for lo, hi, c, ho in pieces:
+                        out.append((*seg, chunk, "fn", h_in, _text(lo), _text(hi), str(c), ho))
+        elif last:
+            out.append((*seg, chunk, "const", None, None, None, str(s), h))
 
     for batch in batches:
         for r in _rows(batch, names):
             k = r[:3]
-            if k != key:
-                flush()
-                key, chunk, overflow = k, r[3], False
-                lists = {False: [(-INF, INF, 0, False)], True: [(-INF, INF, 0, True)]}
-            if overflow:
-                continue
-            mode, a, avail, base, limit, ok = r[4], _int(r[5]), _int(r[6]), _int(r[7]), _int(r[8]), r[9]
-            for h_in in (False, True):
-                lists[h_in] = apply_row(lists[h_in], mode, a, avail, base, limit, ok)
-                if len(lists[h_in]) > MAX_PIECES:
-                    overflow = True
-    flush()
-    cols = list(zip(*out)) if out else [[] for _ in FUNCTION.fields]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(c), type=t) for c, t in zip(cols, [pa.string()] * 3 + [pa.int32(), pa.bool_(), pa.string(), pa.string(), pa.string(), pa.bool_(), pa.bool_()])],
-        names=FUNCTION.fieldNames(),
-    )
+            if k != seg:
+                close(last=False)
+                first = seg is None
+                seg, chunk, overflow = k, r[3], False
+                s, h = 0, False
+                if first:
+                    lo = _int(r[4]) if r[4] is not None else 0
+                    hi = (_int(r[5]) if r[5] is not None else 0) + 1
+                    ins = (False, True) if r[2] != "c" else (False,)
+                    lists = {h_in: [(lo, hi, 0, h_in)] for h_in in ins}
+            mode, a, avail, base, limit, ok = r[6], _int(r[7]), _int(r[8]), _int(r[9]), _int(r[10]), r[11]
+            if first:
+                if not overflow:
+                    for h_in in lists:
+                        lists[h_in] = apply_row(lists[h_in], mode, a, avail, base, limit, ok)
+                        if len(lists[h_in]) > MAX_PIECES:
+                            overflow = True
+            else:
+                s, h = effect(mode, a, allowed_at(mode, a, avail, base, limit, ok, s, h), s, h)
+    close(last=True)
+    cols = list(zip(*out)) if out else [[] for _ in _SUMMARY_TYPES]
+    yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t) for c, t in zip(cols, _SUMMARY_TYPES)], names=SUMMARY.fieldNames())
 
 
 INCOMING = StructType(
     [StructField(k, StringType()) for k in KEY]
-    + [StructField("fold_chunk", IntegerType()), StructField("in_s", StringType()), StructField("in_h", BooleanType())]
+    + [
+        StructField("fold_chunk", IntegerType()),
+        StructField("in_s", StringType()),
+        StructField("in_h", BooleanType()),
+        StructField("in_overflow", BooleanType()),
+    ]
 )
 
 
 def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Incoming state of each chunk of one lane key (stage 2)."""
+    """Stage 2, per lane key: the state each of its chunks is entered with."""
     key = tuple(pdf.iloc[0][k] for k in KEY)
-    chunks = sorted(pdf["fold_chunk"].unique())
-    overflow = bool(pdf["overflow"].any())
+    overflow = bool((pdf["kind"] == "overflow").any())
     rows = []
     s, h = 0, False
-    for ch in chunks:
+    for ch in sorted(pdf["fold_chunk"].unique()):
+        part = pdf[pdf["fold_chunk"] == ch]
+        rows.append((*key, int(ch), None if overflow else str(s), None if overflow else h, overflow))
         if overflow:
-            rows.append((*key, int(ch), None, None))
             continue
-        rows.append((*key, int(ch), str(s), h))
-        part = pdf[(pdf["fold_chunk"] == ch) & (pdf["h_in"] == h)]
-        pieces = [(_num(lo), _num(hi), int(c), bool(ho)) for lo, hi, c, ho in zip(part["lo"], part["hi"], part["shift"], part["h_out"])]
-        s, h = evaluate(pieces, s)
+        if (part["kind"] == "const").any():
+            c = part[part["kind"] == "const"].iloc[0]
+            s, h = int(c["shift"]), bool(c["h_out"])
+        else:
+            fn = part[(part["kind"] == "fn") & (part["h_in"] == (h if key[2] != "c" else False))]
+            pieces = [(_num(lo), _num(hi), int(c), bool(ho)) for lo, hi, c, ho in zip(fn["lo"], fn["hi"], fn["shift"], fn["h_out"])]
+            s, h = evaluate(pieces, s)
     return pd.DataFrame(rows, columns=INCOMING.fieldNames())
 
 
-def replay_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk each (chunk, lane key) run from its incoming state; emit the state before each row (stage 3)."""
+def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stage 3: walk each (chunk, lane key) run from its incoming state; emit the state before each row."""
     names = ("fold_chunk", *KEY, "in_s", "in_h", *INPUT)
     seg = None
     s, h = 0, False
     for batch in batches:
         before_s, before_h = [], []
         for r in _rows(batch, names):
-            k = r[:4]
-            if k != seg:
-                seg = k
-                s, h = (int(r[4]) if r[4] is not None else 0), bool(r[5])
+            if r[:4] != seg:
+                seg = r[:4]
+                s, h = (int(r[4]), bool(r[5])) if r[4] is not None else (0, False)
             before_s.append(Decimal(s).scaleb(-4))
             before_h.append(h)
             mode, a, avail, base, limit, ok = r[6], _int(r[7]), _int(r[8]), _int(r[9]), _int(r[10]), r[11]
             s, h = effect(mode, a, allowed_at(mode, a, avail, base, limit, ok, s, h), s, h)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("event_id"), pa.array(before_s, pa.decimal128(38, 4)), pa.array(before_h, pa.bool_())],
-            names=["event_id", "fold_s", "fold_h"],
+            [*batch.columns, pa.array(before_s, pa.decimal128(38, 4)), pa.array(before_h, pa.bool_())],
+            names=[*batch.schema.names, "fold_s", "fold_h"],
         )
 
 
-STATE_BEFORE = "event_id long, fold_s decimal(38,4), fold_h boolean"
+STATE_FIELDS = [StructField("fold_s", DecimalType(38, 4)), StructField("fold_h", BooleanType())]
+HELPER_COLUMNS = ("fold_chunk", "in_s", "in_h", "in_overflow")
 
 
 def parallel_fold(rows: DataFrame, order: tuple[str, ...], chunks: int) -> DataFrame:
-    """``(event_id, fold_s, fold_h)``: each row's lane state just before it is judged.
+    """``rows`` plus ``fold_s, fold_h``: each row's lane state just before it is judged.
 
     ``rows`` carries ``event_id``, the lane key, the ``order`` columns and
-    the fold inputs. The range-partitioned rows are checkpointed once, so
-    all three stages see the same chunks.
+    the fold inputs; every other column is passed through. The
+    range-partitioned rows are checkpointed once, so every stage sees the
+    same chunks and the input plan runs once. The tables broadcast here have
+    at most two rows per chunk, whatever the data size.
     """
-    small = rows.select("event_id", *KEY, *[c for c in order if c != "event_id"], *INPUT)
     ranged = (
-        small.repartitionByRange(chunks, *KEY, *order)
+        rows.repartitionByRange(chunks, *KEY, *order)
         .withColumn("fold_chunk", F.spark_partition_id())
         .sortWithinPartitions(*KEY, *order)
         .checkpoint(eager=True)
     )
-    functions = ranged.mapInArrow(transfer_functions, FUNCTION)
-    incoming = functions.groupBy(*KEY).applyInPandas(chain, INCOMING)
-    joined = ranged.join(incoming, [*KEY, "fold_chunk"], "left")
-    exact = joined.filter(F.col("in_s").isNotNull())
-    walked = (
-        exact.repartition(chunks, "fold_chunk")
-        .sortWithinPartitions("fold_chunk", *KEY, *order)
-        .mapInArrow(replay_chunks, STATE_BEFORE)
+    # Entry range of each chunk's first lane: sums of negative and positive
+    # additions of that lane's rows in earlier chunks.
+    adds = F.when(F.col("fold_mode") == INVOICE, F.greatest(F.col("fold_amount"), F.lit(0))).otherwise(F.col("fold_amount"))
+    first = ranged.groupBy("fold_chunk").agg(F.min(F.struct(*KEY)).alias("k")).select(
+        "fold_chunk", *[F.col("k")[c].alias(c) for c in KEY]
+    )
+    first_keys = first.select(*KEY).distinct()
+    per_chunk = (
+        ranged.join(F.broadcast(first_keys), list(KEY))
+        .groupBy(*KEY, "fold_chunk")
+        .agg(F.sum(F.least(adds, F.lit(0))).alias("neg"), F.sum(F.greatest(adds, F.lit(0))).alias("pos"))
     )
-    # Lanes whose transfer functions grew too large: one task per lane, from the initial state.
+    before = Window.partitionBy(*KEY).orderBy("fold_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = per_chunk.select(
+        *KEY,
+        "fold_chunk",
+        F.coalesce(F.sum("neg").over(before), F.lit(0)).alias("dom_lo"),
+        F.coalesce(F.sum("pos").over(before), F.lit(0)).alias("dom_hi"),
+    ).join(first, [*KEY, "fold_chunk"]).select("fold_chunk", "dom_lo", "dom_hi")
+    with_bounds = ranged.select(*KEY, *order, "fold_chunk", *INPUT).join(F.broadcast(bounds), "fold_chunk", "left")
+    summaries = with_bounds.mapInArrow(chunk_summaries, SUMMARY)
+    incoming = summaries.groupBy(*KEY).applyInPandas(chain, INCOMING)
+    joined = ranged.join(F.broadcast(incoming), [*KEY, "fold_chunk"], "left")
+    out_schema = StructType(joined.schema.fields + STATE_FIELDS)
+    exact = joined.filter(~F.coalesce(F.col("in_overflow"), F.lit(False))).mapInArrow(walk, out_schema)
+    # Lanes whose transfer function grew too large: one task per lane, from its start.
     sequential = (
-        joined.filter(F.col("in_s").isNull())
-        .withColumn("fold_chunk", F.lit(0))
+        joined.filter(F.col("in_overflow"))
+        .withColumns({"fold_chunk": F.lit(0), "in_s": F.lit(None).cast("string")})
         .repartition(chunks, *KEY)
         .sortWithinPartitions(*KEY, *order)
-        .mapInArrow(replay_chunks, STATE_BEFORE)
+        .mapInArrow(walk, out_schema)
     )
-    return walked.unionByName(sequential)
+    return exact.unionByName(sequential).drop(*HELPER_COLUMNS)
