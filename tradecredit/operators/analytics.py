@@ -17,6 +17,7 @@ from tradecredit.functions import expressions as X
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
+from tradecredit.operators import ranks as RK
 from tradecredit.operators import sketches as S
 from tradecredit.sources.ledger import Ledger
 from tradecredit.sources.schemas import DOCUMENT_TABLES, MONEY, PARTY_COLUMN, TOTAL
@@ -476,14 +477,11 @@ def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFra
     subs = submissions.withColumn("delay_seconds", delay)
     late_flag = F.col("delay_seconds") > lag_seconds
     party = F.col("party_id").isNotNull()
-    by_rec = Window.partitionBy("party_id").orderBy("received_at")
-    by_sub = Window.partitionBy("party_id").orderBy("submitted_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = subs.filter(party).select(
-        "event_id",
-        (F.rank().over(by_rec) - 1).alias("received_before"),
-        F.count(F.lit(1)).over(by_sub).alias("submitted_by"),
-        late_flag.alias("late"),
-    ).filter("late")
+    chunks = int(submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = subs.filter(party).select("event_id", "party_id", "submitted_at", "received_at", late_flag.alias("late"))
+    a = RK.count_before(keyed, "party_id", "received_at", "received_before", chunks, inclusive=False)
+    b = RK.count_before(keyed.select("event_id", "party_id", "submitted_at"), "party_id", "submitted_at", "submitted_by", chunks, inclusive=True)
+    ranked = a.filter("late").select("event_id", "received_before").join(b.select("event_id", "submitted_by"), "event_id")
     late_rows = subs.filter(late_flag & party).select("event_id", "party_id", "submitted_at", "received_at")
     dominance = (
         late_rows.repartition("party_id")
