@@ -191,7 +191,7 @@ def available_credit_col() -> Column:
 def sales_credit_outcome(available: Column) -> Outcome:
     """Sales order and delivery note: credit test, then party check, then overdue limit."""
     amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
-    breach = E.breached_overdue_row(F.col("overdue_limits"), F.col("company"), F.col("overdue_amount"))
+    breach = F.col("_g_breach")
     return (
         Outcome()
         .step(X.blank(F.col("party_id")), True, "no_party")
@@ -210,13 +210,13 @@ def sales_invoice_outcome(skip_roles: bool = False) -> Outcome:
     o = (
         Outcome()
         .step(X.blank(F.col("party_id")) | ~F.col("known"), False, "unknown_party")
-        .step(L.row_count(F.col("overdue_limits")) == 0, True, "no_limit")
+        .step(F.col("_g_limit_rows") == 0, True, "no_limit")
     )
     if not skip_roles:
         o.step(F.col("is_overdue_controller"), True, "bypass")
     return (
         o.step(F.col("status_overdue").isNull(), True, "no_history")
-        .step(F.col("status_overdue") >= lowest_overdue_limit(), False, "overdue_limit", F.col("status_overdue"), lowest_overdue_limit())
+        .step(F.col("status_overdue") >= F.col("_g_lowest"), False, "overdue_limit", F.col("status_overdue"), F.col("_g_lowest"))
     )
 
 
@@ -235,8 +235,18 @@ def supplier_outcome(limit: str, total: str, role: str, reason: str, skip_roles:
     )
 
 
+def lookups() -> dict[str, Column]:
+    """Array lookups the decision chains read, computed once per row as helper columns."""
+    return {
+        "_g_climit": credit_limit_of_company(),
+        "_g_breach": E.breached_overdue_row(F.col("overdue_limits"), F.col("company"), F.col("overdue_amount")),
+        "_g_lowest": lowest_overdue_limit(),
+        "_g_limit_rows": L.row_count(F.col("overdue_limits")),
+    }
+
+
 def gate_outcomes(skip_roles: bool = False, available: Column | None = None) -> dict[str, Outcome]:
-    avail = available if available is not None else available_credit_col()
+    avail = available if available is not None else X.total(F.col("_g_climit") - F.col("exposure"))
     return {
         SALES_ORDER: sales_credit_outcome(avail),
         DELIVERY_NOTE: sales_credit_outcome(avail),
@@ -280,6 +290,7 @@ def decide(
     would decide without the role); ``prefix`` is put before the names of the
     added columns.
     """
+    df = df.withColumns(lookups())
     outcomes = {g: o.columns() for g, o in gate_outcomes(skip_roles, available).items()}
     cols: dict[str, Column] = {}
     for name in ("allowed", "reason", "measured", "threshold"):
@@ -298,7 +309,7 @@ def decide(
     return out.withColumn(
         prefix + "message",
         F.when(~p("allowed"), message_col(F.col("doc_type"), p("reason"), p("measured"), p("threshold"))),
-    )
+    ).drop(*lookups())
 
 
 def screen(
@@ -319,8 +330,12 @@ def screen(
 
 
 def gate(ledger: Ledger, as_of: date, doc_type: str) -> DataFrame:
-    """Decisions of one gate for the submissions of its document type."""
-    subs = ledger.submissions.filter(F.col("doc_type") == doc_type)
+    """Decisions of one gate for the submissions of its document type.
+
+    Copies of an event are identical, so the type filter goes before the
+    de-duplication and reaches the Parquet scan.
+    """
+    subs = ledger.raw("submissions").filter(F.col("doc_type") == doc_type).dropDuplicates(["event_id"])
     return screen(ledger, as_of, (doc_type,), subs)
 
 
