@@ -18,26 +18,25 @@ snapshot. This is a fold, not a running sum: with 100 available, orders of
 
 Plan: Spark joins every submission to its party's snapshot facts and
 computes every part of the decision that does not depend on earlier
-documents. Rows are then hash-partitioned by party and sorted within
-partitions, and a small Arrow-batched fold (:func:`fold`) walks each party's
-rows carrying four running figures, streaming batch by batch with constant
-memory. The resulting figures are fed back into the same ``when`` chains the
-snapshot screening uses (:func:`tradecredit.operators.gates.decide`), so the
-gate rules exist once.
+documents. The running figures are then folded in order by the exact
+parallel scan of :mod:`tradecredit.operators.scan`, which splits a busy
+party across many tasks. The resulting figures are fed back into the same
+``when`` chains the snapshot screening uses
+(:func:`tradecredit.operators.gates.decide`), so the gate rules exist once.
+:func:`step` is the same rule for one row and one party's running figures;
+the stream uses it inside its per-party state.
 """
 
 from __future__ import annotations
 
-from datetime import date
 import sys
+from datetime import date
 from decimal import Decimal
-from typing import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField
 
 from tradecredit.functions import expressions as X
 from tradecredit.operators import exposure as E
@@ -137,41 +136,6 @@ def step(mode: int, amount: Decimal, available, base, limit, ok: bool, state: li
     return allowed
 
 
-def fold_batches(batches: Iterable[pa.RecordBatch], key_cols: tuple[str, str]) -> Iterator[pa.RecordBatch]:
-    """Walk rows sorted by party key then order, carrying state across batches.
-
-    Rows of one party are contiguous, so state resets when the key changes;
-    a party spanning several Arrow batches keeps its state between them.
-    """
-    key = None
-    state: list = [Decimal(0), Decimal(0), False, False]
-    for batch in batches:
-        cols = {n: batch.column(n).to_pylist() for n in (*key_cols, "fold_mode", "fold_amount", "fold_available", "fold_base", "fold_limit", "fold_ok")}
-        added, billed, has_orders, has_billing = [], [], [], []
-        for i in range(batch.num_rows):
-            k = (cols[key_cols[0]][i], cols[key_cols[1]][i])
-            if k != key:
-                key, state = k, [Decimal(0), Decimal(0), False, False]
-            added.append(state[0])
-            billed.append(state[1])
-            has_orders.append(state[2])
-            has_billing.append(state[3])
-            step(
-                cols["fold_mode"][i],
-                cols["fold_amount"][i],
-                cols["fold_available"][i],
-                cols["fold_base"][i],
-                cols["fold_limit"][i],
-                cols["fold_ok"][i],
-                state,
-            )
-        dec = pa.decimal128(38, 4)
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(added, dec), pa.array(billed, dec), pa.array(has_orders, pa.bool_()), pa.array(has_billing, pa.bool_())],
-            names=[*batch.schema.names, "added", "billed", "has_orders", "has_billing"],
-        )
-
-
 def apply_fold(rows: DataFrame) -> DataFrame:
     """Recompute each decision with the figures as they stood when the row was judged."""
     customer = F.col("fold_side") == "customer"

@@ -14,6 +14,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradecredit.operators import analytics as A
 from tradecredit.operators import exposure as E
@@ -64,7 +65,7 @@ def write_rejections(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DA
     out = out or output_dir(spark, "screen_submissions", folder)
     screen_submissions(spark, folder, as_of, out)
     cols = [c for c in G.DECISION_COLUMNS if c != "allowed"]
-    schema = schemas.DECISION.__class__([f for f in schemas.DECISION.fields if f.name != "allowed"])
+    schema = StructType([f for f in schemas.DECISION.fields if f.name != "allowed"])
     return spark.read.schema(schema).parquet(f"{out}/rejections").select(*cols)
 
 
