@@ -252,20 +252,19 @@ def orphan_references(ledger: Ledger) -> DataFrame:
         .groupBy("side", norm(F.col("id")).alias("key"))
         .agg(F.collect_set("id").alias("ids"))
     )
-    joined = allv.withColumn("key", norm(F.col("link"))).join(masters, ["side", "key"], "left")
+    # Null and empty links are classed without a join, so a large share of
+    # blank links never lands on one join partition.
+    blank = allv.filter(X.blank(F.col("link"))).select(
+        "source", F.when(F.col("link").isNull(), F.lit("null")).otherwise(F.lit("empty")).alias("fault")
+    )
+    joined = allv.filter(~X.blank(F.col("link"))).withColumn("key", norm(F.col("link"))).join(masters, ["side", "key"], "left")
     fault = (
-        F.when(F.col("link").isNull(), F.lit("null"))
-        .when(F.col("link") == "", F.lit("empty"))
-        .when(F.coalesce(F.array_contains(F.col("ids"), F.col("link")), F.lit(False)), F.lit(None))
+        F.when(F.coalesce(F.array_contains(F.col("ids"), F.col("link")), F.lit(False)), F.lit(None))
         .when(F.col("ids").isNotNull(), F.lit("near"))
         .otherwise(F.lit("unknown"))
     )
-    return (
-        joined.select("source", fault.alias("fault"))
-        .filter(F.col("fault").isNotNull())
-        .groupBy("source", "fault")
-        .agg(F.count(F.lit(1)).alias("links"))
-    )
+    linked = joined.select("source", fault.alias("fault")).filter(F.col("fault").isNotNull())
+    return linked.unionByName(blank).groupBy("source", "fault").agg(F.count(F.lit(1)).alias("links"))
 
 
 def version_stats(ledger: Ledger) -> DataFrame:

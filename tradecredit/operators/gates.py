@@ -121,6 +121,7 @@ def with_facts(
     ledger: Ledger | None,
     as_of: date | None,
     lookups: tuple[DataFrame, DataFrame] | None = None,
+    split_blank: bool = True,
 ) -> DataFrame:
     """Submissions joined to their party's facts and the user's bypass roles.
 
@@ -128,11 +129,28 @@ def with_facts(
     Spark broadcasts a side that turns out small at run time and otherwise
     sort-merges, splitting partitions of a party that dominates the input.
     ``lookups`` passes an already materialised :func:`snapshot` (streams use
-    it so the ledger is not re-aggregated every micro-batch).
+    it so the ledger is not re-aggregated every micro-batch). ``split_blank``
+    keeps rows without a party out of the party join; a stream turns it off,
+    because its input may feed only one branch after a stateful step.
     """
     facts, users = lookups if lookups is not None else snapshot(ledger, as_of)
     subs = submissions.withColumn("side", side_of(F.col("doc_type")))
-    joined = subs.join(facts, ["side", "party_id"], "left").join(users, "user_id", "left")
+    # Blank parties and ungated types decide without party facts; keeping them
+    # out of the join means a large share of blank links never piles onto one
+    # join partition.
+    if not split_blank:
+        return _select_facts(subs, subs.join(facts, ["side", "party_id"], "left").join(users, "user_id", "left"))
+    keyed = ~X.blank(F.col("party_id")) & F.col("side").isNotNull()
+    with_party = subs.filter(keyed).join(facts, ["side", "party_id"], "left")
+    no_party = subs.filter(~keyed)
+    for f in facts.schema.fields:
+        if f.name not in ("side", "party_id"):
+            no_party = no_party.withColumn(f.name, F.lit(None).cast(f.dataType))
+    joined = with_party.unionByName(no_party).join(users, "user_id", "left")
+    return _select_facts(subs, joined)
+
+
+def _select_facts(subs: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(
         *subs.columns,
         F.coalesce(F.col("known"), F.lit(False)).alias("known"),

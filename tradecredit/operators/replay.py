@@ -232,10 +232,18 @@ def first_block_per_party(ledger: Ledger, as_of: date) -> DataFrame:
     first = r.filter(~F.col("allowed")).groupBy("party_id").agg(
         F.min(F.struct("pos", "event_id", "submitted_at", "reason")).alias("first")
     )
-    counted = r.filter(F.col("allowed")).select("party_id", "pos").join(first, "party_id", "right")
-    before = counted.groupBy("party_id").agg(
-        F.first("first").alias("first"),
-        F.count_if(F.col("pos") < F.col("first.pos")).alias("allowed_before"),
+    # Inner join, so adaptive execution may split a busy party's allowed rows;
+    # parties with none allowed before their first block get 0 from the outer join.
+    counted = (
+        r.filter(F.col("allowed"))
+        .select("party_id", "pos")
+        .join(first.select("party_id", F.col("first.pos").alias("first_pos")), "party_id")
+        .filter(F.col("pos") < F.col("first_pos"))
+        .groupBy("party_id")
+        .agg(F.count(F.lit(1)).alias("allowed_before"))
+    )
+    before = first.join(counted, "party_id", "left").withColumn(
+        "allowed_before", F.coalesce(F.col("allowed_before"), F.lit(0)).cast("bigint")
     )
     return before.select(
         "party_id",

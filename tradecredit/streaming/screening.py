@@ -150,14 +150,14 @@ def screen_stream(
     The result carries the decision columns plus ``submitted_at`` and
     ``received_at``.
     """
-    facts = G.with_facts(stream, None, None, lookups)
+    facts = G.with_facts(stream, None, None, lookups, split_blank=False)
     inputs = RP.fold_inputs(facts, gates).select(*FOLD_COLUMNS)
     out_schema = StructType(inputs.schema.fields + RP.FOLD_FIELDS)
     folded = inputs.groupBy("fold_side", "party_id").applyInPandasWithState(
         fold_group, out_schema, PARTY_STATE, "append", GroupStateTimeout.NoTimeout
     )
     subs_cols = [c for c in schemas.SUBMISSIONS.fieldNames()]
-    rejoined = G.with_facts(folded.select(*subs_cols, "fold_side", *[f.name for f in RP.FOLD_FIELDS]), None, None, lookups)
+    rejoined = G.with_facts(folded.select(*subs_cols, "fold_side", *[f.name for f in RP.FOLD_FIELDS]), None, None, lookups, split_blank=False)
     decided = G.decide(RP.apply_fold(rejoined), gates)
     return decided.select(*G.DECISION_COLUMNS, "submitted_at", "received_at")
 
