@@ -88,3 +88,22 @@ def test_piecewise_function_matches_pointwise_walk():
                 ok = ok if mode == scan.ORDERS else bool(ok)
                 s, h = scan.effect(mode, a, scan.allowed_at(mode, a, avail, base, limit, ok, s, h), s, h)
             assert scan.evaluate(pieces, s0) == (s, h)
+
+
+def test_dominance_counts_across_chunks(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from tradecredit.operators.sketches import dominance_counts
+
+    rnd = random.Random(11)
+    t0 = datetime(2026, 7, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(500):
+        party = "P-hot" if rnd.random() < 0.7 else rnd.choice(["P1", "P2", "P3"])
+        sub = t0 + timedelta(minutes=rnd.randint(0, 300))
+        rec = sub + timedelta(minutes=rnd.choice([0, 0, 5, 90, 600]))
+        rows.append((i, party, sub, rec))
+    df = spark.createDataFrame(rows, "event_id long, party_id string, submitted_at timestamp, received_at timestamp")
+    got = {r.event_id: r.dominated_by for r in dominance_counts(df, chunks=12).collect()}
+    want = {e: sum(1 for _, q, s, r in rows if q == p and s <= sub and r >= rec) for e, p, sub, rec in rows}
+    assert got == want

@@ -482,11 +482,7 @@ def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFra
     b = RK.count_before(keyed.select("event_id", "party_id", "submitted_at"), "party_id", "submitted_at", "submitted_by", chunks, inclusive=True)
     ranked = a.filter("late").select("event_id", "received_before").join(b.select("event_id", "submitted_by"), "event_id")
     late_rows = subs.filter(late_flag & party).select("event_id", "party_id", "submitted_at", "received_at")
-    dominance = (
-        late_rows.repartition("party_id")
-        .sortWithinPartitions("party_id", F.col("submitted_at").asc(), F.col("received_at").desc())
-        .mapInArrow(S.late_dominance, "event_id long, late_later_arrivals long")
-    )
+    dominance = S.dominance_counts(late_rows, chunks).withColumnRenamed("dominated_by", "late_later_arrivals")
     counts = ranked.join(dominance, "event_id").select(
         "event_id", (F.col("received_before") - F.col("submitted_by") + F.col("late_later_arrivals")).alias("overtaken")
     )

@@ -7,9 +7,9 @@ of n_i rows, and summing the partition summaries in Spark undercounts by at
 most N / (k + 1) overall. Only k rows per partition are shuffled, so a party
 holding a third of all rows costs nothing extra.
 
-``late_dominance`` counts, for rows of one party sorted by submission time,
-how many earlier-submitted rows arrived at or after each row; it runs on late
-rows only (see :func:`tradecredit.operators.analytics.late_submissions`).
+``dominance_counts`` counts, per row, the rows of its party submitted no
+later and received no earlier, exactly and in parallel over range chunks
+(see :func:`tradecredit.operators.analytics.late_submissions`).
 """
 
 from __future__ import annotations
@@ -75,22 +75,134 @@ def heavy_parties(submissions: DataFrame, share: float = 0.01, k: int = 2000) ->
     return out.filter(F.col("est") >= (F.lit(share - err) * F.col("n"))).select("party_id", F.col("est").cast("bigint").alias("est_count"))
 
 
-def late_dominance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows sorted by (party, submitted_at asc, received_at desc), count per row
-    the rows of its party already seen whose ``received_at`` is at or after its own
-    (the row itself included)."""
+def _local_dominance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within one chunk (rows sorted by party, submitted_at): per row, the rows of its
+    party in this chunk submitted at or before it and received at or after it."""
     key = object()
     seen: list = []
-    for batch in batches:
-        parties = batch.column("party_id").to_pylist()
-        rec = batch.column("received_at").cast(pa.int64()).to_pylist()
-        counts = []
-        for p, r in zip(parties, rec):
-            if p != key:
-                key, seen = p, []
+    pending: list = []
+
+    def flush(out_ids, out_counts):
+        # Rows with equal submitted_at all see each other: insert the group, then count.
+        for _, r, _ in pending:
             insort(seen, r)
-            counts.append(len(seen) - bisect_left(seen, r))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("event_id"), pa.array(counts, pa.int64())],
-            schema=pa.schema([("event_id", pa.int64()), ("late_later_arrivals", pa.int64())]),
-        )
+        for e, r, _ in pending:
+            out_ids.append(e)
+            out_counts.append(len(seen) - bisect_left(seen, r))
+        pending.clear()
+
+    ids: list = []
+    counts: list = []
+    for batch in batches:
+        for e, p, s, r in zip(
+            batch.column("event_id").to_pylist(),
+            batch.column("party_id").to_pylist(),
+            batch.column("submitted_at").cast(pa.int64()).to_pylist(),
+            batch.column("received_at").cast(pa.int64()).to_pylist(),
+        ):
+            if p != key or (pending and pending[0][2] != s):
+                flush(ids, counts)
+                if p != key:
+                    key, seen = p, []
+            pending.append((e, r, s))
+        # A group of equal submission times may go on in the next batch; it is
+        # counted when it closes.
+        yield _counts_batch(ids, counts, "local")
+        ids, counts = [], []
+    flush(ids, counts)
+    yield _counts_batch(ids, counts, "local")
+
+
+def _counts_batch(ids: list, counts: list, name: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64())], names=["event_id", name])
+
+
+def _cross_dominance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within one block (rows sorted by party, received_at descending): per row, the
+    rows of its party in earlier submission chunks received at or after it. The
+    count starts from the histogram of the party's earlier blocks."""
+    key = None
+    tree: dict = {}
+    pending: list = []
+
+    def add(q, n):
+        q += 1
+        while q < 1 << 20:
+            tree[q] = tree.get(q, 0) + n
+            q += q & -q
+
+    def below(q):
+        total = 0
+        while q > 0:
+            total += tree.get(q, 0)
+            q -= q & -q
+        return total
+
+    def flush(out_ids, out_counts):
+        for _, q, _ in pending:
+            add(q, 1)
+        for e, q, _ in pending:
+            out_ids.append(e)
+            out_counts.append(below(q))
+        pending.clear()
+
+    ids: list = []
+    counts: list = []
+    for batch in batches:
+        cols = [batch.column(n).to_pylist() for n in ("event_id", "block", "party_id", "received_us", "sub_chunk", "start_chunks", "start_counts")]
+        for e, b, p, r, q, starts, ns in zip(*cols):
+            if (b, p) != key or (pending and pending[0][2] != r):
+                flush(ids, counts)
+                if (b, p) != key:
+                    key, tree = (b, p), {}
+                    for sq, sn in zip(starts or [], ns or []):
+                        add(sq, sn)
+            pending.append((e, q, r))
+        yield _counts_batch(ids, counts, "cross")
+        ids, counts = [], []
+    flush(ids, counts)
+    yield _counts_batch(ids, counts, "cross")
+
+
+def dominance_counts(rows: DataFrame, chunks: int) -> DataFrame:
+    """``(event_id, dominated_by)``: per row, the rows of the same ``party_id`` with
+    ``submitted_at`` at or before its own and ``received_at`` at or after its own
+    (itself included), exactly, without gathering a party into one task.
+
+    Rows are range-chunked by (party, submitted_at); each chunk counts its own
+    pairs. Pairs across chunks are counted in a second range split by (party,
+    received_at descending), walking each block with a Fenwick tree over chunk
+    numbers that starts from the party's histogram in earlier blocks. Both
+    histograms are bounded by the number of chunks.
+    """
+    by_sub = (
+        rows.select("event_id", "party_id", "submitted_at", "received_at")
+        .repartitionByRange(chunks, "party_id", "submitted_at")
+        .withColumn("sub_chunk", F.spark_partition_id())
+        .sortWithinPartitions("party_id", "submitted_at", F.col("received_at").desc())
+        .checkpoint(eager=True)
+    )
+    local = by_sub.mapInArrow(_local_dominance, "event_id long, local long")
+    by_rec = (
+        by_sub.select("event_id", "party_id", F.unix_micros("received_at").alias("received_us"), "sub_chunk")
+        .repartitionByRange(chunks, "party_id", F.col("received_us").desc())
+        .withColumn("block", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    hist = by_rec.groupBy("party_id", "block", "sub_chunk").agg(F.count(F.lit(1)).alias("n"))
+    blocks = hist.select("party_id", "block").distinct()
+    earlier = (
+        blocks.join(hist.withColumnRenamed("block", "b2"), "party_id")
+        .filter(F.col("b2") < F.col("block"))
+        .groupBy("party_id", "block", "sub_chunk")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("party_id", "block")
+        .agg(F.collect_list("sub_chunk").alias("start_chunks"), F.collect_list("n").alias("start_counts"))
+    )
+    walked = (
+        by_rec.join(F.broadcast(earlier), ["party_id", "block"], "left")
+        .repartition(chunks, "block")
+        .sortWithinPartitions("block", "party_id", F.col("received_us").desc())
+        .mapInArrow(_cross_dominance, "event_id long, cross long")
+    )
+    return local.join(walked, "event_id").select("event_id", (F.col("local") + F.col("cross")).alias("dominated_by"))
