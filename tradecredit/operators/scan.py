@@ -50,7 +50,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Row modes (same meaning as in :mod:`tradecredit.operators.replay`).
 STATIC, CREDIT, INVOICE, ORDERS, BILLING = 0, 1, 2, 3, 4
 
-MAX_PIECES = 512
+MAX_PIECES = 64
 INF = float("inf")
 KEY = ("fold_side", "party_id", "fold_lane")
 INPUT = ("fold_mode", "fold_amount", "fold_available", "fold_base", "fold_limit", "fold_ok")
