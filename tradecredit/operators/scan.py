@@ -26,9 +26,13 @@ task. So:
 3. The incoming states, at most two rows per chunk, are broadcast to the
    chunks, and every chunk replays its rows in parallel, in place.
 
-A transfer function can in principle grow one piece per row. Past
-``MAX_PIECES`` pieces, that lane is walked by one task from its start. That
-walk is just as exact, so no row is ever dropped.
+A transfer function can in principle grow one piece per row. This happens
+when a busy customer's exposure hovers at its limit, where every decision
+depends on all the earlier ones. Past ``MAX_PIECES`` pieces, that chunk's
+end state is instead found by walking the chunk once its entry state is
+known. Such chunks are resolved in rounds, one chunk per lane per round,
+and each round is checkpointed. No task holds more than one chunk, and no
+row is dropped.
 """
 
 from __future__ import annotations
@@ -44,6 +48,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
 
+from tradecredit.session import new_run_dir
+
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -227,32 +233,64 @@ INCOMING = StructType(
         StructField("fold_chunk", IntegerType()),
         StructField("in_s", StringType()),
         StructField("in_h", BooleanType()),
-        StructField("in_overflow", BooleanType()),
+        StructField("needs_walk", BooleanType()),
     ]
 )
 
 
 def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stage 2, per lane key: the state each of its chunks is entered with."""
+    """Stage 2, per lane key: the state each of its chunks is entered with.
+
+    The chain stops at a chunk whose function overflowed and whose end state
+    is not known yet: that chunk is marked ``needs_walk`` and later chunks
+    get no state until a walk of it supplies its end state.
+    """
     key = tuple(pdf.iloc[0][k] for k in KEY)
-    overflow = bool((pdf["kind"] == "overflow").any())
     rows = []
     s, h = 0, False
+    known = True
     for ch in sorted(pdf["fold_chunk"].unique()):
         part = pdf[pdf["fold_chunk"] == ch]
-        rows.append((*key, int(ch), None if overflow else str(s), None if overflow else h, overflow))
-        if overflow:
-            continue
-        if (part["kind"] == "const").any():
+        kinds = set(part["kind"])
+        if not known:
+            rows.append((*key, int(ch), None, None, False))
+        elif "const" in kinds:
+            rows.append((*key, int(ch), str(s), h, False))
             c = part[part["kind"] == "const"].iloc[0]
             s, h = int(c["shift"]), bool(c["h_out"])
+        elif "overflow" in kinds:
+            rows.append((*key, int(ch), str(s), h, True))
+            known = False
         else:
+            rows.append((*key, int(ch), str(s), h, False))
             fn = part[(part["kind"] == "fn") & (part["h_in"] == (h if key[2] != "c" else False))]
             pieces = [(_num(lo), _num(hi), int(c), bool(ho)) for lo, hi, c, ho in zip(fn["lo"], fn["hi"], fn["shift"], fn["h_out"])]
             s, h = evaluate(pieces, s)
     return pd.DataFrame(rows, columns=INCOMING.fieldNames())
 
 
+def end_states(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk each (chunk, lane key) run from its known incoming state and emit its end
+    state as a ``const`` summary row."""
+    names = ("fold_chunk", *KEY, "in_s", "in_h", *INPUT)
+    out: list = []
+    seg = None
+    s, h = 0, False
+    for batch in batches:
+        for r in _rows(batch, names):
+            if r[:4] != seg:
+                if seg is not None:
+                    out.append((*seg[1:], seg[0], "const", None, None, None, str(s), h))
+                seg = r[:4]
+                s, h = int(r[4]), bool(r[5])
+            mode, a, avail, base, limit, ok = r[6], _int(r[7]), _int(r[8]), _int(r[9]), _int(r[10]), r[11]
+            s, h = effect(mode, a, allowed_at(mode, a, avail, base, limit, ok, s, h), s, h)
+    if seg is not None:
+        out.append((*seg[1:], seg[0], "const", None, None, None, str(s), h))
+    cols = list(zip(*out)) if out else [[] for _ in _SUMMARY_TYPES]
+    yield pa.RecordBatch.from_arrays([pa.array(list(c), type=t) for c, t in zip(cols, _SUMMARY_TYPES)], names=SUMMARY.fieldNames())
+
+
 def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stage 3: walk each (chunk, lane key) run from its incoming state; emit the state before each row."""
     names = ("fold_chunk", *KEY, "in_s", "in_h", *INPUT)
@@ -275,7 +313,7 @@ def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 STATE_FIELDS = [StructField("fold_s", DecimalType(38, 4)), StructField("fold_h", BooleanType())]
-HELPER_COLUMNS = ("fold_chunk", "in_s", "in_h", "in_overflow")
+HELPER_COLUMNS = ("fold_chunk", "in_s", "in_h", "needs_walk")
 
 
 def parallel_fold(rows: DataFrame, order: tuple[str, ...], chunks: int) -> DataFrame:
@@ -313,17 +351,29 @@ def parallel_fold(rows: DataFrame, order: tuple[str, ...], chunks: int) -> DataF
         F.coalesce(F.sum("pos").over(before), F.lit(0)).alias("dom_hi"),
     ).join(first, [*KEY, "fold_chunk"]).select("fold_chunk", "dom_lo", "dom_hi")
     with_bounds = ranged.select(*KEY, *order, "fold_chunk", *INPUT).join(F.broadcast(bounds), "fold_chunk", "left")
-    summaries = with_bounds.mapInArrow(chunk_summaries, SUMMARY)
-    incoming = summaries.groupBy(*KEY).applyInPandas(chain, INCOMING)
+    summaries = with_bounds.mapInArrow(chunk_summaries, SUMMARY).checkpoint(eager=True)
+    incoming = summaries.groupBy(*KEY).applyInPandas(chain, INCOMING).checkpoint(eager=True)
+    todo = incoming.filter("needs_walk")
+    if not todo.isEmpty():
+        # Lanes whose functions grew past MAX_PIECES are resolved in rounds: each
+        # round walks, from its now known entry state, the first unresolved chunk
+        # of every such lane and feeds its end state back into the chain. Only
+        # those lanes' rows are kept, partitioned by chunk, so a round reads just
+        # its chunks; no task ever holds more than one chunk.
+        lanes = summaries.filter(F.col("kind") == "overflow").select(*KEY).distinct()
+        path = f"{new_run_dir(rows.sparkSession, 'replay-chunks')}/rows"
+        ranged.join(F.broadcast(lanes), list(KEY)).write.partitionBy("fold_chunk").parquet(path)
+        stored = rows.sparkSession.read.parquet(path)
+        while not todo.isEmpty():
+            ends = (
+                stored.join(F.broadcast(todo.select(*KEY, "fold_chunk", "in_s", "in_h")), [*KEY, "fold_chunk"])
+                .repartition(chunks, "fold_chunk")
+                .sortWithinPartitions("fold_chunk", *KEY, *order)
+                .mapInArrow(end_states, SUMMARY)
+            )
+            summaries = summaries.unionByName(ends).checkpoint(eager=True)
+            incoming = summaries.groupBy(*KEY).applyInPandas(chain, INCOMING).checkpoint(eager=True)
+            todo = incoming.filter("needs_walk")
     joined = ranged.join(F.broadcast(incoming), [*KEY, "fold_chunk"], "left")
     out_schema = StructType(joined.schema.fields + STATE_FIELDS)
-    exact = joined.filter(~F.coalesce(F.col("in_overflow"), F.lit(False))).mapInArrow(walk, out_schema)
-    # Lanes whose transfer function grew too large: one task per lane, from its start.
-    sequential = (
-        joined.filter(F.col("in_overflow"))
-        .withColumns({"fold_chunk": F.lit(0), "in_s": F.lit(None).cast("string")})
-        .repartition(chunks, *KEY)
-        .sortWithinPartitions(*KEY, *order)
-        .mapInArrow(walk, out_schema)
-    )
-    return exact.unionByName(sequential).drop(*HELPER_COLUMNS)
+    return joined.mapInArrow(walk, out_schema).drop(*HELPER_COLUMNS)
