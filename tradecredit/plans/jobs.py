@@ -297,3 +297,38 @@ def approx_heavy_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return A.late_submissions(_ledger(spark, folder).submissions)
+
+
+def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Current versions of the six document tables in one shape, with the columns the gates read."""
+    led = _ledger(spark, folder)
+    none = {"string": F.lit(None).cast("string"), "money": F.lit(None).cast("decimal(18,4)"), "double": F.lit(None).cast("double"), "date": F.lit(None).cast("date")}
+    shapes = {
+        "sales_orders": dict(party="customer_id", amount="grand_total", done="per_delivered"),
+        "delivery_notes": dict(party="customer_id", amount="grand_total", done="per_billed"),
+        "sales_invoices": dict(party="customer_id", amount="grand_total", outstanding="outstanding_amount", due="due_date"),
+        "payment_entries": dict(party="party_id", amount="paid_amount", unallocated="unallocated_amount", ptype="party_type", pay="payment_type"),
+        "purchase_orders": dict(party="supplier_id", amount="grand_total"),
+        "purchase_invoices": dict(party="supplier_id", amount="grand_total", outstanding="outstanding_amount", due="due_date"),
+    }
+    out = None
+    for t, m in shapes.items():
+        df = led.current(t)
+        part = df.select(
+            F.lit(t).alias("doc_table"),
+            "doc_id",
+            F.col(m["party"]).alias("party_id"),
+            F.col("party_type") if "ptype" in m else none["string"].alias("party_type"),
+            "company",
+            "docstatus",
+            F.col("status") if "status" in df.columns else none["string"].alias("status"),
+            F.col(m["amount"]).alias("amount"),
+            F.col(m["outstanding"]).alias("outstanding_amount") if "outstanding" in m else none["money"].alias("outstanding_amount"),
+            F.col(m["unallocated"]).alias("unallocated_amount") if "unallocated" in m else none["money"].alias("unallocated_amount"),
+            F.col(m["pay"]).alias("payment_type") if "pay" in m else none["string"].alias("payment_type"),
+            F.col(m["done"]).alias("per_done") if "done" in m else none["double"].alias("per_done"),
+            F.col(m["due"]).alias("due_date") if "due" in m else none["date"].alias("due_date"),
+            "modified",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
