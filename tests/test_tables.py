@@ -20,8 +20,11 @@ def test_screening_rerun_replaces_decisions(spark, data_dir):
     first = tables.screen_submissions(spark, folder(data_dir), out=out).count()
     second = tables.screen_submissions(spark, folder(data_dir), out=out)
     assert second.count() == first == second.select("event_id").distinct().count()
-    rejections = spark.read.parquet(f"{out}/rejections")
+    runs = sorted(p for p in os.listdir(out) if p.startswith("run="))
+    assert len(runs) == 2
+    rejections = spark.read.parquet(f"{out}/{runs[-1]}/rejections")
     assert rejections.count() == second.filter(~F.col("allowed")).count()
+    assert tables.write_rejections(spark, folder(data_dir), out=out).count() == rejections.count()
     assert {r.reason for r in rejections.select("reason").distinct().collect()} <= {"credit_limit", "overdue_limit", "billing_limit", "unknown_party"}
 
 
@@ -30,7 +33,8 @@ def test_ingest_rerun_overwrites_and_keeps_one_row_per_document(spark, data_dir)
     a = sorted(tables.ingest_ledger(spark, folder(data_dir), out=out).collect())
     b = sorted(tables.ingest_ledger(spark, folder(data_dir), out=out).collect())
     assert a == b
-    so = spark.read.parquet(f"{out}/sales_orders")
+    newest = sorted(p for p in os.listdir(out) if p.startswith("run="))[-1]
+    so = spark.read.parquet(f"{out}/{newest}/sales_orders")
     assert so.count() == so.select("doc_id").distinct().count()
 
 
@@ -53,7 +57,7 @@ def test_export_rerun_replaces_only_its_date(spark, data_dir):
     first = tables.publish_credit_positions(spark, folder(data_dir), as_of=date(2026, 6, 1), out=out).count()
     tables.publish_credit_positions(spark, folder(data_dir), as_of=date(2026, 7, 1), out=out)
     again = tables.publish_credit_positions(spark, folder(data_dir), as_of=date(2026, 7, 1), out=out)
-    stored = spark.read.parquet(out)
+    stored = tables.read_credit_positions(spark, out)
     assert stored.filter(F.col("snapshot_date") == date(2026, 6, 1)).count() == first
     assert stored.filter(F.col("snapshot_date") == date(2026, 7, 1)).count() == again.count()
     assert again.count() == again.select("customer_id", "company").distinct().count()
@@ -63,8 +67,9 @@ def test_validation_splits_every_current_document(spark, data_dir):
     out = tempfile.mkdtemp(prefix="validate-")
     failing = tables.validate_ledger(spark, folder(data_dir), out=out)
     led = Ledger.load(spark, folder(data_dir))
+    run = sorted(p for p in os.listdir(out) if p.startswith("run="))[-1]
     for t in ("sales_orders", "purchase_invoices"):
-        clean = spark.read.parquet(f"{out}/clean/{t}").count()
+        clean = spark.read.parquet(f"{out}/{run}/clean/{t}").count()
         bad = failing.filter(F.col("doc_table") == t).count()
         assert clean + bad == led.current(t).count()
     assert failing.filter(F.size("problems") == 0).count() == 0

@@ -2,14 +2,18 @@
 validation results and the daily credit-position export.
 
 Every job writes under an output folder (by default a folder derived from the
-input folder under the session's shared ``spark.checkpoint.dir``), overwrites
-what an earlier run of the same job wrote there, and returns the written
-result read back, so the returned DataFrame does not recompute the job.
+input folder under the session's shared ``spark.checkpoint.dir``). Each run
+writes a new, time-ordered run folder ``run=<UTC time>-<id>`` inside it and
+never deletes or overwrites earlier output: the current table is the newest
+run, so a rerun replaces the table for its readers without duplicates, and a
+reader never sees a half-written table. Jobs return their written result read
+back, so the returned DataFrame does not recompute the job.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +41,12 @@ def output_dir(spark: SparkSession, job: str, folder: str) -> str:
     return f"{work_root(spark)}/tables/{job}/{tag}"
 
 
+def new_run(out: str) -> str:
+    """A fresh run folder inside ``out``; names sort in time order."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{out.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 # --- screening -------------------------------------------------------------------
 
 
@@ -52,21 +62,24 @@ def screen_submissions(
     Writes ``decisions`` (one row per event_id) and ``rejections`` (blocked
     decisions, partitioned by reason). A rerun replaces both.
     """
-    out = out or output_dir(spark, "screen_submissions", folder)
+    return _screen(spark, folder, as_of, out, gates)[0]
+
+
+def _screen(spark, folder, as_of, out, gates=G.ALL_GATES) -> tuple[DataFrame, str]:
+    run = new_run(out or output_dir(spark, "screen_submissions", folder))
     decisions = G.screen(Ledger.load(spark, folder), as_of, gates)
-    decisions.write.mode("overwrite").parquet(f"{out}/decisions")
-    written = spark.read.parquet(f"{out}/decisions")
-    G.rejections(written).write.mode("overwrite").partitionBy("reason").parquet(f"{out}/rejections")
-    return written
+    decisions.write.parquet(f"{run}/decisions")
+    written = spark.read.parquet(f"{run}/decisions")
+    G.rejections(written).write.partitionBy("reason").parquet(f"{run}/rejections")
+    return written, run
 
 
 def write_rejections(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, out: str | None = None) -> DataFrame:
     """Publish the blocked documents of a screening run, partitioned by reason."""
-    out = out or output_dir(spark, "screen_submissions", folder)
-    screen_submissions(spark, folder, as_of, out)
+    run = _screen(spark, folder, as_of, out)[1]
     cols = [c for c in G.DECISION_COLUMNS if c != "allowed"]
     schema = StructType([f for f in schemas.DECISION.fields if f.name != "allowed"])
-    return spark.read.schema(schema).parquet(f"{out}/rejections").select(*cols)
+    return spark.read.schema(schema).parquet(f"{run}/rejections").select(*cols)
 
 
 # --- current-state ledger ----------------------------------------------------------
@@ -80,7 +93,7 @@ def ingest_ledger(spark: SparkSession, folder: str, out: str | None = None) -> D
     written with exact copies merged. Returns per table the rows read, the
     rows left after merging exact copies and the rows written.
     """
-    out = out or output_dir(spark, "ingest_ledger", folder)
+    out = new_run(out or output_dir(spark, "ingest_ledger", folder))
     stats = None
     for name in [n for n in schemas.TABLES if n != "submissions"]:
         raw = read_table(spark, folder, name)
@@ -90,7 +103,7 @@ def ingest_ledger(spark: SparkSession, folder: str, out: str | None = None) -> D
             current = raw.dropDuplicates(["doc_id", "idx"])
         else:
             current = raw.distinct()
-        current.write.mode("overwrite").parquet(f"{out}/{name}")
+        current.write.parquet(f"{out}/{name}")
         copies = raw.groupBy(*raw.columns).count()
         row = copies.agg(
             F.lit(name).alias("table_name"),
@@ -138,14 +151,14 @@ def merge_ledger_versions(
     after merging the later versions as a new table version, and returns
     the merged state.
     """
-    out = out or output_dir(spark, "merge_ledger_versions", folder)
+    out = new_run(out or output_dir(spark, "merge_ledger_versions", folder))
     versions = _versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
     cut = F.lit(cutoff)
     initial = latest_versions(versions.filter(F.col("modified") < cut), ("doc_table", "doc_id")).select(*VERSION_COLUMNS)
-    initial.write.mode("overwrite").partitionBy("doc_table").parquet(f"{out}/state_initial")
+    initial.write.partitionBy("doc_table").parquet(f"{out}/state_initial")
     state = spark.read.parquet(f"{out}/state_initial")
     batch = versions.filter(F.col("modified") >= cut)
-    merge_versions(state, batch).write.mode("overwrite").partitionBy("doc_table").parquet(f"{out}/state_merged")
+    merge_versions(state, batch).write.partitionBy("doc_table").parquet(f"{out}/state_merged")
     return spark.read.parquet(f"{out}/state_merged").select(*VERSION_COLUMNS)
 
 
@@ -161,13 +174,13 @@ def validate_ledger(spark: SparkSession, folder: str, out: str | None = None) ->
     Per document table, failing rows (with their ``problems``) go to
     ``quarantine/<table>`` and passing rows to ``clean/<table>``.
     """
-    out = out or output_dir(spark, "validate_ledger", folder)
+    out = new_run(out or output_dir(spark, "validate_ledger", folder))
     led = Ledger.load(spark, folder)
     result = None
     for t in A.VALIDATED_TABLES:
         checked = A.document_problems(led, t)
-        checked.filter(F.size("problems") > 0).write.mode("overwrite").parquet(f"{out}/quarantine/{t}")
-        checked.filter(F.size("problems") == 0).drop("problems").write.mode("overwrite").parquet(f"{out}/clean/{t}")
+        checked.filter(F.size("problems") > 0).write.parquet(f"{out}/quarantine/{t}")
+        checked.filter(F.size("problems") == 0).drop("problems").write.parquet(f"{out}/clean/{t}")
         part = spark.read.parquet(f"{out}/quarantine/{t}").select(F.lit(t).alias("doc_table"), "doc_id", "problems")
         result = part if result is None else result.unionByName(part)
     return result
@@ -198,16 +211,21 @@ def credit_positions(ledger: Ledger, as_of: date) -> DataFrame:
 def publish_credit_positions(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, out: str | None = None) -> DataFrame:
     """Write the day's credit positions to a folder partitioned by date and company.
 
-    Partitions are overwritten dynamically: rerunning a date replaces that
-    date's partitions and leaves other dates alone.
+    A run writes ``snapshot_date=<date>/run=<id>/company=<company>``; the
+    newest run of a date is that date's current partition (see
+    :func:`read_credit_positions`), so rerunning a date replaces that date
+    only and leaves other dates alone.
     """
-    out = out or output_dir(spark, "publish_credit_positions", folder)
+    out = (out or output_dir(spark, "publish_credit_positions", folder)).rstrip("/")
     positions = credit_positions(Ledger.load(spark, folder), as_of)
-    (
-        positions.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date", "company")
-        .parquet(out)
-    )
-    back = spark.read.schema(positions.schema).parquet(out).filter(F.col("snapshot_date") == F.lit(as_of))
+    run = new_run(f"{out}/snapshot_date={as_of.isoformat()}")
+    positions.drop("snapshot_date").write.partitionBy("company").parquet(run)
+    back = spark.read.parquet(run).withColumn("snapshot_date", F.lit(as_of))
     return back.select("snapshot_date", "customer_id", "company", "available_credit", "overdue_amount", "breached", "breached_limit")
+
+
+def read_credit_positions(spark: SparkSession, out: str) -> DataFrame:
+    """The published positions of every date, each from its newest run."""
+    stored = spark.read.option("basePath", out).parquet(out)
+    newest = stored.groupBy("snapshot_date").agg(F.max("run").alias("run"))
+    return stored.join(newest, ["snapshot_date", "run"]).drop("run")
