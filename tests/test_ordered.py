@@ -29,7 +29,7 @@ def folder(request, data_dir):
 
 
 def snapshot_facts(folder):
-    """Per-event snapshot figures from the reference SQL, as dicts."""
+    """Per-event snapshot figures from the screening SQL check, as dicts."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for f in glob.glob(f"{folder}/*.parquet"):

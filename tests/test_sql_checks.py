@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with an SQL check returns the same rows as DuckDB running that SQL."""
 
 import decimal
 import glob
@@ -53,7 +53,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, folder, duck, name):
+def test_job_matches_its_sql_check(spark, folder, duck, name):
     df = job(name)(spark, folder)
     cur = duck.execute(ORACLES[name])
     assert df.columns == [d[0] for d in cur.description]

@@ -43,7 +43,7 @@ PURCHASE_ORDER = "Purchase Order"
 PURCHASE_INVOICE = "Purchase Invoice"
 
 ALL_GATES = (SALES_ORDER, DELIVERY_NOTE, SALES_INVOICE, PURCHASE_ORDER, PURCHASE_INVOICE)
-# The two gates the original control registers out of the box.
+# The gates of the default registration: the two purchase gates.
 SHIPPED_GATES = (PURCHASE_ORDER, PURCHASE_INVOICE)
 
 CUSTOMER_SIDE = (SALES_ORDER, DELIVERY_NOTE, SALES_INVOICE)

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the raw tables.
+"""SQL checks for the jobs, in DuckDB's dialect, over the raw tables.
 
 Each ``sql/<job>.sql`` file states what the job of that name returns, in a
 different shape from the Spark plan (correlated subqueries and a ``QUALIFY``
@@ -37,5 +37,5 @@ def compose(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """SQL text per job name, for every job that has a reference query."""
+    """SQL text per job name, for every job that has an SQL check."""
     return {p.stem: compose(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in SHARED}
