@@ -4,10 +4,11 @@ One row per customer having an invoice the host marked Overdue, with the
 customer's credit and overdue limits, the value of its submitted sales
 orders, its overdue total and what is left under each limit.
 
-The original report joins the customer to *both* limit tables and to the
-overdue invoices in one flat join, so its overdue total is multiplied by the
-number of credit-limit rows and by the number of overdue-limit rows. That
-factor is kept by default; ``count_once=True`` drops it. Every input is
+By definition the report's overdue total is the invoices' grand total
+multiplied by the number of credit-limit rows and by the number of
+overdue-limit rows, the figure a flat join of the customer to both limit
+tables and its overdue invoices produces. That factor is kept by default;
+``count_once=True`` drops it. Every input is
 reduced to one row per customer (or customer and company) before joining, so
 no join multiplies rows.
 """
