@@ -40,8 +40,12 @@ def snapshot_facts(folder):
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
-def brute_force_replay(facts, order):
-    """Judge rows one by one in order, per party, with the gate rules written out plainly."""
+def brute_force_replay(facts, order, carry=True, trace=None):
+    """Judge rows one by one in order, per party, with the gate rules written out plainly.
+
+    ``carry=False`` never adds allowed documents (the snapshot decision).
+    ``trace`` collects each sales order's or delivery's available credit before it.
+    """
     state = {}
     out = {}
     for r in sorted(facts, key=order):
@@ -50,6 +54,10 @@ def brute_force_replay(facts, order):
         side = "c" if t in ("Sales Order", "Delivery Note", "Sales Invoice") else "s" if t in ("Purchase Order", "Purchase Invoice") else None
         st = state.setdefault((side, p), {"e": Decimal(0), "po": Decimal(0), "hpo": False, "pi": Decimal(0), "hpi": False})
         amt = r["amount"] if r["amount"] is not None else Decimal(0)
+        if not carry:
+            st = {"e": Decimal(0), "po": Decimal(0), "hpo": False, "pi": Decimal(0), "hpi": False}
+        if trace is not None and t in ("Sales Order", "Delivery Note") and not blank:
+            trace[r["event_id"]] = r["climit"] - (r["exposure"] + st["e"])
         if t in ("Sales Order", "Delivery Note"):
             if blank:
                 reason = "no_party"
@@ -109,6 +117,33 @@ def test_replay_matches_brute_force_fold(spark, folder):
     assert got == expected
 
 
+def test_replay_reports_match_brute_force(spark, folder):
+    facts = snapshot_facts(folder)
+    def key(r):
+        return (r["submitted_at"], r["doc_type"], r["doc_id"], r["event_id"])
+
+    trace = {}
+    replayed = brute_force_replay(facts, key, trace=trace)
+    snapshot = brute_force_replay(facts, key, carry=False)
+    led = Ledger.load(spark, folder)
+    got = {r.event_id: (r.snapshot_reason, r.replay_reason) for r in RP.replay_vs_snapshot(led, AS_OF).collect()}
+    assert got == {e: (snapshot[e], replayed[e]) for e in replayed if snapshot[e] != replayed[e]}
+    got = {r.event_id: r.available_before for r in RP.replay_exposure_trace(led, AS_OF).collect()}
+    assert got == trace
+    blocking = {"credit_limit", "overdue_limit", "billing_limit", "unknown_party"}
+    first, passed = {}, {}
+    for r in sorted(facts, key=key):
+        p = r["party_id"]
+        if p is None or p == "" or p in first:
+            continue
+        if replayed[r["event_id"]] in blocking:
+            first[p] = (r["event_id"], replayed[r["event_id"]], passed.get(p, 0))
+        else:
+            passed[p] = passed.get(p, 0) + 1
+    got = {r.party_id: (r.first_blocked_event, r.reason, r.allowed_before) for r in RP.first_block_per_party(led, AS_OF).collect()}
+    assert got == first
+
+
 def test_single_submission_parties_get_the_snapshot_decision(spark, folder):
     led = Ledger.load(spark, folder)
     rows = RP.replay_rows(led, AS_OF)
