@@ -283,3 +283,22 @@ def test_replay_gives_suppliers_history(spark):
     subs = [{"doc_type": "Purchase Order", "party_id": "S1", "amount": a} for a in (80, 80, 1)]
     led = ledger(spark, submissions=subs, **rows)
     assert [r.reason for r in RP.replay(led, AS_OF).orderBy("event_id").collect()] == ["no_history", "within_limit", "credit_limit"]
+
+
+def test_overdue_risk_score_by_hand(spark):
+    from tradecredit.operators.analytics import customer_overdue_risk
+
+    rows = dict(
+        sales_invoices=[
+            {"customer_id": "C1", "grand_total": 100, "outstanding_amount": 100, "due_date": date(2026, 5, 2)},
+            {"customer_id": "C1", "grand_total": 100, "outstanding_amount": 100, "due_date": date(2026, 8, 1)},
+            {"customer_id": "C2", "grand_total": 100, "outstanding_amount": 0, "due_date": date(2026, 1, 1)},
+        ],
+        payment_entries=[{"party_id": "C1", "party_type": "Customer", "payment_type": "Receive", "unallocated_amount": 50, "paid_amount": 50}],
+    )
+    got = {r.customer_id: r for r in customer_overdue_risk(ledger(spark, **rows), AS_OF).collect()}
+    prior = 1 / 3
+    c1 = (0.5 * (1 + 5 * prior) / 7 + 0.3 * 0.5 + 0.2 * 60 / 180) * (1 - 0.5 * 0.5)
+    c2 = 0.5 * (5 * prior) / 6
+    assert got["C1"].risk_score == pytest.approx(c1) and got["C2"].risk_score == pytest.approx(c2)
+    assert (got["C1"].risk_band, got["C2"].risk_band) == ("medium", "low")
