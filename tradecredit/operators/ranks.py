@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradecredit.session import work_root
+
 
 def count_before(df: DataFrame, key: str, value: str, name: str, chunks: int, inclusive: bool) -> DataFrame:
     """Add ``name``: rows of the same ``key`` whose ``value`` is below this row's
     (``inclusive``: at or below, this row included)."""
     # Checkpointed so the local ranks and the chunk sizes see the same chunks.
+    work_root(df.sparkSession)
     ranged = df.repartitionByRange(chunks, key, value).withColumn("_chunk", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(key, "_chunk").orderBy(value)
     if inclusive:

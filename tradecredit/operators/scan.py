@@ -48,7 +48,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
 
-from tradecredit.session import new_run_dir
+from tradecredit.session import new_run_dir, work_root
 
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -325,6 +325,7 @@ def parallel_fold(rows: DataFrame, order: tuple[str, ...], chunks: int) -> DataF
     same chunks and the input plan runs once. The tables broadcast here have
     at most two rows per chunk, whatever the data size.
     """
+    work_root(rows.sparkSession)
     ranged = (
         rows.repartitionByRange(chunks, *KEY, *order)
         .withColumn("fold_chunk", F.spark_partition_id())

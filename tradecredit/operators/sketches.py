@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from tradecredit.session import work_root
+
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -175,6 +177,7 @@ def dominance_counts(rows: DataFrame, chunks: int) -> DataFrame:
     numbers that starts from the party's histogram in earlier blocks. Both
     histograms are bounded by the number of chunks.
     """
+    work_root(rows.sparkSession)
     by_sub = (
         rows.select("event_id", "party_id", "submitted_at", "received_at")
         .repartitionByRange(chunks, "party_id", "submitted_at")
