@@ -1,21 +1,23 @@
 """Streaming jobs run to completion over the files present, then read back.
 
-Each job keeps its checkpoints and output under a stable folder, so running
-it again (or restarting after a failure) continues from the checkpoint: it
-neither repeats nor skips input. ``max_files`` bounds the files read per
-micro-batch.
+Each job keeps its checkpoints and output under one folder, ``out``. Calling
+a job again with the same ``out`` (or restarting it after a failure)
+continues from the checkpoint: it neither repeats nor skips input. Without
+``out`` a call starts a new run folder. ``max_files`` bounds the files read
+per micro-batch.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tradecredit.operators import gates as G
-from tradecredit.plans.tables import SNAPSHOT_DATE, output_dir
+from tradecredit.plans.tables import SNAPSHOT_DATE, new_run, output_dir
 from tradecredit.sources import schemas
 from tradecredit.sources.ledger import Ledger, latest_versions, table_path
 from tradecredit.streaming import screening as S
@@ -44,7 +46,7 @@ def stream_submissions(
     ``source`` is the folder (or file) the submissions arrive in; by default
     the ledger's own submissions table.
     """
-    out = out or output_dir(spark, "stream_submissions", folder)
+    out = out or new_run(output_dir(spark, "stream_submissions", folder))
     lookups = S.write_snapshot(spark, Ledger.load(spark, folder), as_of, f"{out}/snapshot")
     stream = S.dedup_submissions(S.read_submissions(spark, source or table_path(folder, "submissions"), max_files))
     decisions = S.screen_stream(stream, lookups, gates)
@@ -69,7 +71,7 @@ def stream_dedup_submissions(
     spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Pass each submission event on exactly once into a deduplicated table."""
-    out = out or output_dir(spark, "stream_dedup_submissions", folder)
+    out = out or new_run(output_dir(spark, "stream_dedup_submissions", folder))
     stream = S.dedup_submissions(S.read_submissions(spark, source or table_path(folder, "submissions"), max_files))
     _run(
         stream.writeStream.format("parquet")
@@ -94,8 +96,8 @@ def stream_decision_counts(
     (idempotent when a batch is re-run); the current count of a window is the
     one from the latest batch that updated it.
     """
-    out = out or output_dir(spark, "stream_decision_counts", folder)
-    screened = output_dir(spark, "stream_submissions", folder) if source is None else f"{out}/screened"
+    out = out or new_run(output_dir(spark, "stream_decision_counts", folder))
+    screened = f"{out}/screened"
     stream_submissions(spark, folder, as_of, screened, source, max_files)
     decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{screened}/decisions")
     counts = S.decision_counts(decisions)
@@ -132,7 +134,7 @@ def stream_exposure_updates(
     Every batch's signed deltas are merged into the per-customer figures,
     written as a new table version; the result is the latest version.
     """
-    out = out or output_dir(spark, "stream_exposure_updates", folder)
+    out = out or new_run(output_dir(spark, "stream_exposure_updates", folder))
     streams = {}
     for t in EXPOSURE_TABLES:
         streams[t] = S.read_stream(spark, schemas.TABLES[t], (sources or {}).get(t) or table_path(folder, t), max_files)
@@ -147,7 +149,7 @@ def stream_exposure_updates(
             prev = session.read.parquet(figures)
             prev = prev.filter(F.col("version") == prev.filter(F.col("version") < batch_id).agg(F.max("version")).scalar())
             prev = prev.select(*cols)
-        except Exception:
+        except AnalysisException:
             prev = None
         merged = agg if prev is None else prev.unionByName(agg).groupBy("customer_id").agg(
             *[F.sum(c).cast(schemas.TOTAL).alias(c) for c in ["links", *S.CONTRIBUTIONS]]
