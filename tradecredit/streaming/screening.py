@@ -108,7 +108,10 @@ def _dec(v) -> Decimal:
 
 def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Judge one party's rows of a micro-batch in arrival order, carrying state."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "event_id"], kind="stable")
+    parts = list(pdfs)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(["received_at", "event_id"], kind="stable")
     side = key[0]
     if side is None:
         st = [Decimal(0), Decimal(0), False, False]
@@ -117,26 +120,25 @@ def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         st = [Decimal(a), Decimal(b), bool(ho), bool(hb)]
     else:
         st = [Decimal(0), Decimal(0), False, False]
-    added, billed, has_orders, has_billing = [], [], [], []
-    for row in pdf.itertuples(index=False):
-        added.append(st[0])
-        billed.append(st[1])
-        has_orders.append(st[2])
-        has_billing.append(st[3])
+    n = len(pdf)
+    added, billed, has_orders, has_billing = [None] * n, [None] * n, [None] * n, [None] * n
+    cols = [pdf[c].tolist() for c in ("fold_mode", "fold_amount", "fold_available", "fold_base", "fold_limit", "fold_ok")]
+    for i, (mode, amount, available, base, limit, ok) in enumerate(zip(*cols)):
+        added[i], billed[i], has_orders[i], has_billing[i] = st
         if side is None:
             continue
-        base = None if pd.isna(row.fold_base) else _dec(row.fold_base)
-        limit = None if pd.isna(row.fold_limit) else _dec(row.fold_limit)
-        ok = None if pd.isna(row.fold_ok) else bool(row.fold_ok)
-        fold_step(int(row.fold_mode), _dec(row.fold_amount), _dec(row.fold_available), base, limit, ok, st)
+        fold_step(
+            int(mode),
+            _dec(amount),
+            _dec(available),
+            None if pd.isna(base) else _dec(base),
+            None if pd.isna(limit) else _dec(limit),
+            None if pd.isna(ok) else bool(ok),
+            st,
+        )
     if side is not None:
         state.update((str(st[0]), str(st[1]), st[2], st[3]))
-    out = pdf.copy()
-    out["added"] = added
-    out["billed"] = billed
-    out["has_orders"] = has_orders
-    out["has_billing"] = has_billing
-    yield out
+    yield pdf.assign(added=added, billed=billed, has_orders=has_orders, has_billing=has_billing)
 
 
 def screen_stream(
