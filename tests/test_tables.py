@@ -73,3 +73,19 @@ def test_validation_splits_every_current_document(spark, data_dir):
         bad = failing.filter(F.col("doc_table") == t).count()
         assert clean + bad == led.current(t).count()
     assert failing.filter(F.size("problems") == 0).count() == 0
+
+
+def test_reading_fails_on_a_column_type_mismatch(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+
+    from tradecredit.sources.ledger import read_table
+
+    # A made-up user_roles table whose role column is stored as a number.
+    src = tempfile.mkdtemp(prefix="mismatch-")
+    pq.write_table(pa.table({"user_id": ["u1"], "role": [7]}), f"{src}/user_roles.parquet")
+    with pytest.raises(Exception):
+        read_table(spark, src, "user_roles").collect()
+    pq.write_table(pa.table({"user_id": ["u1"], "role": ["Buyer"]}), f"{src}/user_roles.parquet")
+    assert read_table(spark, src, "user_roles").collect()[0].role == "Buyer"
