@@ -40,7 +40,7 @@ def snapshot_facts(folder):
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
-def brute_force_replay(facts, order, carry=True, trace=None):
+def brute_force_replay(facts, order, carry=True, trace=None, supplier_trace=None):
     """Judge rows one by one in order, per party, with the gate rules written out plainly.
 
     ``carry=False`` never adds allowed documents (the snapshot decision).
@@ -89,6 +89,8 @@ def brute_force_replay(facts, order, carry=True, trace=None):
         elif t in ("Purchase Order", "Purchase Invoice"):
             k, hk, lim, base, role = ("po", "hpo", "p_climit", "po_total", "is_cc") if t == "Purchase Order" else ("pi", "hpi", "p_blimit", "direct_billing", "is_oc")
             total = None if (r[base] is None and not st[hk]) else (r[base] or Decimal(0)) + st[k]
+            if supplier_trace is not None and not blank:
+                supplier_trace[r["event_id"]] = total if r["supp_known"] else None
             if blank or not r["supp_known"]:
                 reason = "unknown_party"
             elif r[lim] is None:
@@ -142,6 +144,10 @@ def test_replay_reports_match_brute_force(spark, folder):
             passed[p] = passed.get(p, 0) + 1
     got = {r.party_id: (r.first_blocked_event, r.reason, r.allowed_before) for r in RP.first_block_per_party(led, AS_OF).collect()}
     assert got == first
+    supplier_trace = {}
+    brute_force_replay(facts, key, supplier_trace=supplier_trace)
+    got = {r.event_id: r.total_before for r in RP.replay_supplier_trace(led, AS_OF).collect()}
+    assert got == supplier_trace
 
 
 def test_single_submission_parties_get_the_snapshot_decision(spark, folder):

@@ -252,3 +252,17 @@ def first_block_per_party(ledger: Ledger, as_of: date) -> DataFrame:
         F.col("first.reason").alias("reason"),
         "allowed_before",
     )
+
+
+def replay_supplier_trace(ledger: Ledger, as_of: date) -> DataFrame:
+    """For each replayed purchase order or invoice, the supplier figure it was judged against.
+
+    ``total_before`` is the order total (purchase orders) or the direct billing
+    (purchase invoices) at the moment the row was judged: the snapshot figure
+    plus earlier allowed documents of that supplier in the replay. It is null
+    while the supplier has no history, and for a party missing from the
+    supplier master (such a document is blocked without looking at figures).
+    """
+    r = replay_rows(ledger, as_of).filter(F.col("doc_type").isin(*G.SUPPLIER_SIDE) & ~X.blank(F.col("party_id")))
+    total = F.when(F.col("doc_type") == G.PURCHASE_ORDER, F.col("order_total")).otherwise(F.col("direct_billing"))
+    return r.select("event_id", "doc_type", "party_id", "amount", total.alias("total_before"), "allowed")

@@ -332,3 +332,7 @@ def ledger_scan(spark: SparkSession, folder: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def replay_supplier_trace(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return RP.replay_supplier_trace(_ledger(spark, folder), as_of)
