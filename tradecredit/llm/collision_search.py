@@ -21,6 +21,8 @@ from tradecredit.llm.vectors import finite_vectors, search_blocks
 # Radii tried in turn, as distances between vectors of norm 1 at most; the last covers everything.
 RADII = (0.6, 1.15, 1.3, 1.45, 2.1)
 
+COLLIDING = 0.69
+
 
 def directions(width: int, count: int, seed: int) -> np.ndarray:
     """``count`` random unit directions, orthogonal within each run of ``width``."""
@@ -38,8 +40,8 @@ def search_by_collisions(query_ids, queries, ids, vectors, longest, k, projectio
     there, here = (lifted @ onto).T, (np.column_stack([unit, np.zeros(len(unit))]) @ onto).T
     order = np.argsort(there, axis=1)
     there = np.take_along_axis(there, order, 1)
-    # A window reaches as far as one standard deviation of the difference at the radius.
-    reach = np.array(RADII) / np.sqrt(width)
+    # Two vectors a radius apart fall into this share of each other's windows, on average.
+    reach = np.array(RADII) * np.quantile(np.abs(onto), COLLIDING)
     reach[-1] = np.inf
     left = np.stack([np.searchsorted(a, h[:, None] - reach) for a, h in zip(there, here)], 1)
     right = np.stack([np.searchsorted(a, h[:, None] + reach, "right") for a, h in zip(there, here)], 1)
