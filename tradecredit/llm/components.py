@@ -20,7 +20,7 @@ def component_ids(links: DataFrame) -> DataFrame:
     links are summed before they are shuffled and its join can be split.
     """
     work_root(links.sparkSession)
-    stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).filter("node <> component").distinct()
+    stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).filter("node <> component").distinct().checkpoint()
     before = None
     while True:
         both = stars.union(stars.select("component", "node")).toDF("node", "other")
