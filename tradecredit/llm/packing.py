@@ -31,7 +31,7 @@ LENGTH_STEPS = 256
 # Pieces of one length that are ranked in one group, on average.
 RANKED_ROWS = 1 << 16
 # Distinct words whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 # Between an ASCII letter or digit and ASCII punctuation; tokens never span it. Apostrophes stay, for "'s".
 _EDGE = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])|(?<=[!-&(-/:-@\[-`{-~])(?=[a-z0-9])")
@@ -109,6 +109,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = 2048, end_t
             out.append([ids[a:b] for a, b in zip(cuts, cuts[1:])])
         return pa.array(out, pa.list_(pa.binary()))
 
+    # Marked so that Spark never runs it once for each use of its result.
+    cut = cut.asNondeterministic()
     pieces = documents.select(F.col("doc_id").cast("long").alias("doc_id"), cut(F.col("text").cast("binary")).alias("pieces"))
     total = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + F.octet_length(p)) / 4
     pieces = pieces.select("doc_id", total.cast("long").alias("doc_tokens"), F.posexplode("pieces").alias("piece", "ids"))
