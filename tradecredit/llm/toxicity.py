@@ -29,8 +29,9 @@ WORD = re.compile(r"\w+")
 # Beginnings of words of these lengths are terms too, as many languages inflect their endings.
 STEMS = (4, 5)
 BLOCK = 64
-# Terms considered, and how strongly one must be tied to toxic examples (a log-likelihood ratio).
-CANDIDATE_TERMS, LEAST_EVIDENCE = 4096, 15.0
+# Terms considered, how sure it must be that one is more frequent in toxic examples (a log-likelihood ratio),
+# and how many times more frequent it must be. The last does not depend on the number of examples.
+CANDIDATE_TERMS, LEAST_EVIDENCE, LEAST_LIFT = 4096, 15.0, 5.0
 
 
 def terms(text: str | None) -> dict[str, int]:
@@ -184,34 +185,40 @@ def learn(documents: DataFrame, labels: DataFrame, most_examples: int = 3000, k:
         found = [[{"term": place[t], "n": n} for t, n in terms(text.as_py()).items() if t in place] for text in texts]
         return pa.array(found, pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
 
-    rows = examples.select("doc_id", "toxic", counted("text").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
-    toxic = np.array([r.toxic for r in rows])
+    # At most one number for each example and candidate term; kept as arrays, as there can be millions.
+    rows = examples.select("doc_id", "toxic", counted("text").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
+    lists, toxic = rows["terms"].combine_chunks(), rows["toxic"].to_numpy().astype(int)
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    example = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+    term, n = (lists.flatten().field(i).to_numpy() for i in (0, 1))
     weight = np.where(toxic == 1, shares[1] / taken[1], shares.get(0, 0) / max(1, taken.get(0, 0)))
     held = np.zeros((2, len(place)))
-    for row in rows:
-        held[row.toxic, [t.term for t in row.terms]] += 1
+    np.add.at(held, (toxic[example], term), 1)
     chosen = np.flatnonzero(toxic_evidence(held, taken.get(0, 0), taken[1]) >= LEAST_EVIDENCE)
     if not len(chosen):
         return None
     new = {int(old): i for i, old in enumerate(chosen)}
-    idf = np.log(1 + len(rows) / held.sum(0)[chosen])
-    counts = [{new[t.term]: t.n for t in r.terms if t.term in new} for r in rows]
+    idf = np.log(1 + len(toxic) / held.sum(0)[chosen])
+    counts: list[dict[int, int]] = [{} for _ in toxic]
+    telling = np.isin(term, chosen)
+    for i, t, times in zip(example[telling], term[telling], n[telling]):
+        counts[i][new[int(t)]] = int(times)
     some = np.array([bool(c) for c in counts])
     prior = float((weight * toxic)[~some].sum() / max(1.0, weight[~some].sum()))
     names = {r.term: new[i] for i, r in enumerate(often) if i in new}
-    ids = np.array([r.doc_id for r in rows])
+    ids = rows["doc_id"].to_numpy()
     index = ExampleIndex(names, idf, [unit_vector(c, idf) for c in counts if c], toxic[some], weight[some], ids[some])
     votes = np.array([index.vote(index.nearest(v, k, i), prior) for i, v in enumerate(index.vectors)])
     return ToxicityModel(index, k, prior, *calibrate(votes, index.toxic, index.weight))
 
 
 def toxic_evidence(held: np.ndarray, clean: int, toxic: int) -> np.ndarray:
-    """Log-likelihood ratio of each term's counts in clean and toxic examples; 0 for terms that are not more frequent in toxic ones."""
+    """Log-likelihood ratio of each term's counts in clean and toxic examples; 0 for terms that are not clearly more frequent in toxic ones."""
     sizes, total = np.array([[clean], [toxic]], float), held.sum(0)
     expected = np.maximum(sizes * total / sizes.sum(), 1e-12)
     without = np.maximum(sizes - expected, 1e-12)
     ratio = 2 * (held * np.log(np.maximum(held, 1e-12) / expected) + (sizes - held) * np.log(np.maximum(sizes - held, 1e-12) / without)).sum(0)
-    return np.where(held[1] > expected[1], ratio, 0)
+    return np.where(held[1] / max(1, toxic) >= LEAST_LIFT * held[0] / max(1, clean), ratio, 0)
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:
