@@ -198,6 +198,15 @@ def test_stream_dedup_and_exposure_match_batch(spark, folder):
     assert exp.count() == batch.count() and exp.exceptAll(batch).count() == 0
 
 
+def test_streams_keep_events_that_arrive_newest_first(spark, folder):
+    src, paths = split_by_arrival(folder, 4)
+    out = tempfile.mkdtemp(prefix="backfill-")
+    for path, part in reversed(paths):
+        pq.write_table(part, path)
+        got = streams.stream_dedup_submissions(spark, folder, out=out, source=src, max_files=1)
+    assert got.count() == got.select("event_id").distinct().count() == Ledger.load(spark, folder).submissions.count()
+
+
 def test_decision_counts_match_batch_windows(spark, folder):
     out = tempfile.mkdtemp(prefix="counts-")
     got = streams.stream_decision_counts(spark, folder, out=out)

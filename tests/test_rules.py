@@ -1,6 +1,6 @@
 """Boundary behaviour of exposure, gates, report, money text and replay on hand-built ledgers."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from builders import AS_OF, ledger, limit_rows
 from tradecredit.functions.expressions import money_text
+from tradecredit.operators import analytics as A
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import replay as RP
 from tradecredit.operators import report as R
+from tradecredit.plans import jobs
 
 
 def base_rows(limit=1000):
@@ -302,3 +304,23 @@ def test_overdue_risk_score_by_hand(spark):
     c2 = 0.5 * (5 * prior) / 6
     assert got["C1"].risk_score == pytest.approx(c1) and got["C2"].risk_score == pytest.approx(c2)
     assert (got["C1"].risk_band, got["C2"].risk_band) == ("medium", "low")
+
+
+def test_purchase_gates_read_no_customer_documents(spark, data_dir):
+    files = jobs.purchase_order_gate(spark, f"{data_dir}/sf0.001").inputFiles()
+    read = {f.rsplit("/", 1)[1].split(".")[0] for f in files}
+    assert "purchase_orders" in read and not read & {"sales_orders", "delivery_notes", "sales_invoices", "payment_entries", "customers"}
+
+
+def test_late_means_more_than_an_hour_to_the_microsecond(spark):
+    made = datetime(2026, 7, 1, 8, 0, 0)
+    rows = [(i, "S", made, made + timedelta(seconds=3600, microseconds=us)) for i, us in enumerate((0, 1, 500_000))]
+    subs = spark.createDataFrame(rows, "event_id long, party_id string, submitted_at timestamp, received_at timestamp")
+    assert sorted((r.event_id, r.delay_seconds) for r in A.late_submissions(subs).collect()) == [(1, 3600), (2, 3600)]
+
+
+def test_supplier_billing_aging_sums_to_direct_billing(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    aged = jobs.supplier_billing_aging(spark, folder).groupBy("supplier_id").agg(F.sum("direct_billing").alias("aged"))
+    whole = jobs.supplier_direct_billing(spark, folder).join(aged, "supplier_id", "left")
+    assert whole.filter("direct_billing <> coalesce(aged, 0)").count() == 0 < whole.count()

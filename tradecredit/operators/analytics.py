@@ -457,8 +457,15 @@ def customer_overdue_risk(ledger: Ledger, as_of: date, prior_weight: float = 5.0
 
 
 def approx_heavy_parties(submissions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Parties holding at least ``share`` of submissions, from one-pass summaries."""
-    return S.heavy_parties(submissions, share)
+    """Parties holding at least ``share`` of submissions, from Spark's frequent-items sketch.
+
+    With this many tracked items, estimates are within a thousandth of the
+    number of submissions, so every party at or above ``share`` is returned.
+    """
+    named = submissions.filter(F.col("party_id").isNotNull() & (F.col("party_id") != ""))
+    top = F.expr(f"approx_top_k(party_id, {2 * int(1 / share)}, 10000)")
+    found = named.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.explode("top").alias("party"))
+    return found.filter(F.col("party.count") >= (share - 0.001) * F.col("n")).select(F.col("party.item").alias("party_id"), F.col("party.count").alias("est_count"))
 
 
 def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFrame:
@@ -474,7 +481,7 @@ def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFra
     """
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1_000_000)).cast("bigint")
     subs = submissions.withColumn("delay_seconds", delay)
-    late_flag = F.col("delay_seconds") > lag_seconds
+    late_flag = F.unix_micros("received_at") - F.unix_micros("submitted_at") > lag_seconds * 1_000_000
     party = F.col("party_id").isNotNull()
     chunks = int(submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = subs.filter(party).select("event_id", "party_id", "submitted_at", "received_at", late_flag.alias("late"))

@@ -200,13 +200,13 @@ def supplier_order_total(ledger: Ledger) -> DataFrame:
     return _sum_by(po, "supplier_id", F.col("grand_total"), "order_total", "orders")
 
 
-def invoice_line_weights(ledger: Ledger) -> DataFrame:
+def invoice_line_weights(ledger: Ledger, also: tuple[str, ...] = ()) -> DataFrame:
     """How many times each submitted purchase invoice counts toward direct billing.
 
     An invoice counts once per line without a purchase order, once if it has
     no lines at all, and never when every line names an order. Copied lines
     count as lines. Line counts are aggregated per invoice before the join, so
-    the join is one row to one row.
+    the join is one row to one row. ``also`` names more invoice columns to keep.
     """
     items = ledger.raw("purchase_invoice_items").groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -219,6 +219,7 @@ def invoice_line_weights(ledger: Ledger) -> DataFrame:
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce(F.col("direct_lines"), F.lit(0)).cast("bigint").alias("direct_lines"),
         "outstanding_amount",
+        *also,
     )
     return out.withColumn("weight", F.when(F.col("lines") > 0, F.col("direct_lines")).otherwise(F.lit(1)).cast("bigint"))
 
@@ -233,3 +234,19 @@ def supplier_direct_billing(ledger: Ledger, count_once: bool = False) -> DataFra
     w = invoice_line_weights(ledger).filter(F.col("weight") > 0)
     weight = F.least(F.col("weight"), F.lit(1)) if count_once else F.col("weight")
     return _sum_by(w, "supplier_id", F.col("outstanding_amount") * weight, "direct_billing", "invoices")
+
+
+def supplier_billing_aging(ledger: Ledger, as_of: date) -> DataFrame:
+    """Direct billing per supplier, split by days past the invoice's due date.
+
+    ``direct_billing`` weighs invoices as the billing limit does;
+    ``outstanding`` counts each once, which is what is owed.
+    """
+    w = invoice_line_weights(ledger, also=("due_date",)).filter((F.col("weight") > 0) & (F.col("outstanding_amount") != 0) & F.col("supplier_id").isNotNull())
+    days = F.datediff(F.lit(as_of), "due_date")
+    bucket = F.when(days <= 0, "not_due").when(days <= 30, "1-30").when(days <= 60, "31-60").when(days <= 90, "61-90").otherwise("90+")
+    return w.groupBy("supplier_id", bucket.alias("bucket")).agg(
+        X.total(F.sum(F.col("outstanding_amount") * F.col("weight"))).alias("direct_billing"),
+        X.total(F.sum("outstanding_amount")).alias("outstanding"),
+        F.count("*").alias("invoices"),
+    )

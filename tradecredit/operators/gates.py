@@ -62,13 +62,14 @@ def side_of(doc_type: Column) -> Column:
     )
 
 
-def party_facts(ledger: Ledger, as_of: date) -> DataFrame:
+def party_facts(ledger: Ledger, as_of: date, gates: tuple[str, ...] = ALL_GATES) -> DataFrame:
     """One row per party with every snapshot figure a gate reads.
 
     Customers: master rows full-outer-joined with the per-customer sums, so
     sums linked to an id missing from the master still count (``known`` is
     then false). Suppliers: master rows with their order total and direct
-    billing, each null when the supplier has no such history.
+    billing, each null when the supplier has no such history. Only the side or
+    sides that ``gates`` judge are read.
     """
     figs = E.customer_figures(ledger, as_of)
     cust = ledger.customers.select(
@@ -108,12 +109,14 @@ def party_facts(ledger: Ledger, as_of: date) -> DataFrame:
         "order_total",
         "direct_billing",
     )
-    return customers.unionByName(suppliers)
+    if not set(gates) & set(SUPPLIER_SIDE):
+        return customers
+    return customers.unionByName(suppliers) if set(gates) & set(CUSTOMER_SIDE) else suppliers
 
 
-def snapshot(ledger: Ledger, as_of: date) -> tuple[DataFrame, DataFrame]:
+def snapshot(ledger: Ledger, as_of: date, gates: tuple[str, ...] = ALL_GATES) -> tuple[DataFrame, DataFrame]:
     """The two lookup tables screening joins to: party facts and users' bypass roles."""
-    return party_facts(ledger, as_of), L.controller_users(ledger.raw("user_roles"), ledger.raw("account_settings"))
+    return party_facts(ledger, as_of, gates), L.controller_users(ledger.raw("user_roles"), ledger.raw("account_settings"))
 
 
 def with_facts(
@@ -122,6 +125,7 @@ def with_facts(
     as_of: date | None,
     lookups: tuple[DataFrame, DataFrame] | None = None,
     split_blank: bool = True,
+    gates: tuple[str, ...] = ALL_GATES,
 ) -> DataFrame:
     """Submissions joined to their party's facts and the user's bypass roles.
 
@@ -133,7 +137,7 @@ def with_facts(
     keeps rows without a party out of the party join; a stream turns it off,
     because its input may feed only one branch after a stateful step.
     """
-    facts, users = lookups if lookups is not None else snapshot(ledger, as_of)
+    facts, users = lookups if lookups is not None else snapshot(ledger, as_of, gates)
     subs = submissions.withColumn("side", side_of(F.col("doc_type")))
     # Blank parties and ungated types decide without party facts; keeping them
     # out of the join means a large share of blank links never piles onto one
@@ -344,7 +348,7 @@ def screen(
     decisions back to the submissions.
     """
     subs = submissions if submissions is not None else ledger.submissions
-    return decide(with_facts(subs, ledger, as_of), gates).select(*DECISION_COLUMNS, *keep)
+    return decide(with_facts(subs, ledger, as_of, gates=gates), gates).select(*DECISION_COLUMNS, *keep)
 
 
 def gate(ledger: Ledger, as_of: date, doc_type: str) -> DataFrame:
@@ -363,7 +367,8 @@ def bypass_audit(ledger: Ledger, as_of: date) -> DataFrame:
     Both decisions come from the same joined facts, so the audit costs one
     screening pass.
     """
-    facts = with_facts(ledger.submissions, ledger, as_of)
+    judged = ledger.submissions.filter(F.col("doc_type").isin(SALES_INVOICE, PURCHASE_ORDER, PURCHASE_INVOICE) & F.col("user_id").isNotNull())
+    facts = with_facts(judged, ledger, as_of)
     both = decide(decide(facts), skip_roles=True, prefix="would_")
     return both.filter(F.col("reason") == "bypass").select(
         "event_id",

@@ -33,7 +33,7 @@ def credit_limit_for(rows: Column, company: Column) -> Column:
 
 def row_count(rows: Column) -> Column:
     """Number of child rows; a null list counts 0."""
-    return F.coalesce(F.size(rows), F.lit(0))
+    return F.when(rows.isNull(), 0).otherwise(F.size(rows))
 
 
 def customer_credit_limit(customers: DataFrame) -> DataFrame:

@@ -92,17 +92,6 @@ def overdue_report(
     return _finish(joined, count_once, ["customer_id"])
 
 
-def overdue_report_named_like(ledger: Ledger, named: DataFrame, count_once: bool = False) -> DataFrame:
-    """The report for customers whose display name equals one in ``named.customer_name``.
-
-    The names are matched with a semi-join, so the filter value never travels
-    through the driver.
-    """
-    names = named.select("customer_name").filter(F.col("customer_name").isNotNull()).distinct()
-    report = overdue_report(ledger, count_once=count_once)
-    return report.join(names.withColumnRenamed("customer_name", "customer"), "customer", "left_semi").select(*REPORT_COLUMNS)
-
-
 def _by_company(ledger: Ledger, customers: DataFrame, count_once: bool) -> DataFrame:
     inv = ledger.current("sales_invoices").filter(X.marked_overdue() & F.col("company").isNotNull())
     overdue = inv.groupBy("customer_id", "company").agg(X.total(F.sum("grand_total")).alias("overdue_total"))

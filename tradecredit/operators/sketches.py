@@ -1,11 +1,4 @@
-"""One-pass summaries that run per partition and merge in Spark.
-
-``heavy_parties`` finds the parties holding a large share of submissions
-with mergeable Misra-Gries summaries: every partition keeps at most ``k``
-counters, each counter undercounts by at most n_i / (k + 1) for a partition
-of n_i rows, and summing the partition summaries in Spark undercounts by at
-most N / (k + 1) overall. Only k rows per partition are shuffled, so a party
-holding a third of all rows costs nothing extra.
+"""Exact counts over range chunks.
 
 ``dominance_counts`` counts, per row, the rows of its party submitted no
 later and received no earlier, exactly and in parallel over range chunks
@@ -19,63 +12,15 @@ from bisect import bisect_left, insort
 from typing import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tradecredit.session import work_root
 
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY = StructType(
-    [StructField("party_id", StringType()), StructField("est", LongType()), StructField("is_total", BooleanType())]
-)
-
-
-def misra_gries(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Weighted Misra-Gries over the ``party_id`` column of a partition."""
-    counters: dict[str, int] = {}
-    total = 0
-    for batch in batches:
-        col = batch.column("party_id")
-        total += len(col)
-        vc = pc.value_counts(col)
-        for value, count in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-            counters[value] = counters.get(value, 0) + count
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {p: c - cut for p, c in counters.items() if c > cut}
-    parties = list(counters)
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(parties + [None], pa.string()),
-            pa.array([counters[p] for p in parties] + [total], pa.int64()),
-            pa.array([False] * len(parties) + [True], pa.bool_()),
-        ],
-        schema=pa.schema([("party_id", pa.string()), ("est", pa.int64()), ("is_total", pa.bool_())]),
-    )
-
-
-def heavy_parties(submissions: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Parties with at least ``share`` of the submissions, with estimated counts.
-
-    Every party at or above ``share`` is returned; a returned party holds at
-    least ``share - 2 / (k + 1)`` of the rows, and each estimate is within
-    N / (k + 1) of the exact count.
-    """
-    rows = submissions.filter(F.col("party_id").isNotNull() & (F.col("party_id") != "")).select("party_id")
-    summaries = rows.mapInArrow(lambda it: misra_gries(it, k), SUMMARY)
-    merged = summaries.groupBy("party_id", "is_total").agg(F.sum("est").alias("est"))
-    # The merged summary holds at most k rows per partition plus one total, so
-    # the window over it is small whatever the input size.
-    n = F.max(F.when(F.col("is_total"), F.col("est"))).over(Window.partitionBy())
-    err = 1.0 / (k + 1)
-    out = merged.withColumn("n", n).filter(~F.col("is_total"))
-    return out.filter(F.col("est") >= (F.lit(share - err) * F.col("n"))).select("party_id", F.col("est").cast("bigint").alias("est_count"))
-
 
 def _local_dominance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within one chunk (rows sorted by party, submitted_at): per row, the rows of its

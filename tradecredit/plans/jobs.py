@@ -107,6 +107,10 @@ def supplier_direct_billing_count_once(spark: SparkSession, folder: str) -> Data
     return E.supplier_direct_billing(_ledger(spark, folder), count_once=True)
 
 
+def supplier_billing_aging(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return E.supplier_billing_aging(_ledger(spark, folder), as_of)
+
+
 def available_credit(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     return E.available_credit(_ledger(spark, folder), as_of)
 

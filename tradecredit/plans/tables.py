@@ -47,6 +47,12 @@ def new_run(out: str) -> str:
     return f"{out.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def newest_run(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """One table of the newest run in ``out``, for readers outside the job (such as ``decisions``)."""
+    stored = spark.read.option("basePath", out).parquet(f"{out.rstrip('/')}/run=*/{table}")
+    return stored.join(F.broadcast(stored.agg(F.max("run").alias("run"))), "run").drop("run")
+
+
 # --- screening -------------------------------------------------------------------
 
 
@@ -220,7 +226,7 @@ def publish_credit_positions(spark: SparkSession, folder: str, as_of: date = SNA
     positions = credit_positions(Ledger.load(spark, folder), as_of)
     run = new_run(f"{out}/snapshot_date={as_of.isoformat()}")
     positions.drop("snapshot_date").write.partitionBy("company").parquet(run)
-    back = spark.read.parquet(run).withColumn("snapshot_date", F.lit(as_of))
+    back = spark.read.schema(positions.drop("snapshot_date").schema).parquet(run).withColumn("snapshot_date", F.lit(as_of))
     return back.select("snapshot_date", "customer_id", "company", "available_credit", "overdue_amount", "breached", "breached_limit")
 
 

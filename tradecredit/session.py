@@ -10,7 +10,6 @@ session, so later calls agree.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,6 +46,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "trade
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output and state (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tradecredit-")
         spark.sparkContext.setCheckpointDir(root)
@@ -55,7 +56,4 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under :func:`work_root`."""
-    path = f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

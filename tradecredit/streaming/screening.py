@@ -44,7 +44,6 @@ from tradecredit.sources.ledger import Ledger
 # Runs in Python workers; ship by value so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEDUP_HORIZON = "5 days"
 LATE_HORIZON = "5 days"
 
 FOLD_COLUMNS = [
@@ -98,8 +97,13 @@ def read_submissions(spark: SparkSession, source: str, max_files: int | None = N
 
 
 def dedup_submissions(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies of an event (copies repeat the whole row)."""
-    return stream.withWatermark("received_at", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["event_id"])
+    """Drop redelivered copies of an event (copies repeat the whole row).
+
+    Without a watermark: one would also drop events that were never seen but
+    arrive out of order, as in a backfill. The state keeps every event id, so
+    use the RocksDB state store for long streams.
+    """
+    return stream.dropDuplicates(["event_id"])
 
 
 def _dec(v) -> Decimal:
