@@ -41,7 +41,9 @@ def test_sequences_hold_every_token_once(spark, data_dir):
     own = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     rows = [(r.doc_id, r.text, "x") for r in own] + [(10_000 + i, t, None) for i, t in enumerate([*ODD, "long word " * 20_000])]
     rows += [rows[3]] * 3
-    got = pack(token_pieces(spark.createDataFrame(rows, "doc_id long, text string, sequence_id string"), PATH)).collect()
+    pieces = token_pieces(spark.createDataFrame(rows, "doc_id long, text string, sequence_id string"), PATH)
+    got = pack(pieces.selectExpr("*", "'x' AS offset", "'own' AS _note")).collect()
+    assert {r["_note"] for r in got} == {"own"}
     tokenizer = Tokenizer.from_file(PATH)
     documents, sequences = defaultdict(list), defaultdict(list)
     for r in got:

@@ -127,11 +127,13 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     Adds ``sequence_id``, ``offset`` (from 0, without gaps) and
     ``padded_length``: the sequence's tokens if they are a power of two, else
     ``length``. Rows that are equal in all columns get places of their own. An
-    empty table gives an empty result.
+    empty table gives an empty result. Input columns with the names of added ones
+    are replaced.
     """
     spark = pieces.sparkSession
     work_root(spark)
-    step = ceil(length / LENGTH_STEPS)
+    pieces = pieces.drop("sequence_id", "offset", "padded_length")
+    kept, step = pieces.columns, ceil(length / LENGTH_STEPS)
     mark = F.xxhash64(*pieces.columns)
     pieces = pieces.withColumns({"_steps": F.ceil(F.col("length") / step).cast("int"), "_mark": mark}).checkpoint()
     groups = max(1, ceil(pieces.count() / RANKED_ROWS))
@@ -161,5 +163,4 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     running = F.sum("length").over(sequence.orderBy(F.desc("length"), *order, "_rank").rowsBetween(Window.unboundedPreceding, 0))
     total = F.sum("length").over(sequence)
     padded = F.when(F.bit_count(total) == 1, total).otherwise(F.lit(length).cast("long"))
-    kept = [c for c in pieces.columns if c[0] != "_"]
     return placed.select(*kept, "sequence_id", (running - F.col("length")).alias("offset"), padded.alias("padded_length"))
