@@ -4,6 +4,7 @@ approximate summaries against exact answers, and the shape of the plans."""
 import glob
 import math
 import os
+import statistics
 import tempfile
 from datetime import date
 from decimal import Decimal
@@ -222,6 +223,20 @@ def test_decision_counts_match_batch_windows(spark, folder):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_rejection_waits_do_not_depend_on_batches(spark, folder):
+    src, paths = split_by_arrival(folder, 3)
+    out = tempfile.mkdtemp(prefix="waits-")
+    for path, part in paths:
+        pq.write_table(part, path)
+        got = streams.stream_rejection_latency(spark, folder, out=out, source=src, max_files=1)
+    decisions = spark.read.parquet(f"{out}/screened/decisions")
+    waits = {}
+    for r in decisions.filter(~F.col("allowed")).collect():
+        waits.setdefault(r.received_at.replace(minute=0, second=0, microsecond=0), []).append((r.received_at - r.submitted_at).total_seconds())
+    want = {h: (len(w), pytest.approx(statistics.median(w)), pytest.approx(max(w))) for h, w in waits.items()}
+    assert {r.window_start: (r.blocked, r.median_wait, r.longest_wait) for r in got.collect()} == want
+
+
 def test_heavy_parties_bounds(spark, folder):
     subs = Ledger.load(spark, folder).submissions.filter(F.col("party_id").isNotNull() & (F.col("party_id") != ""))
     n = subs.count()

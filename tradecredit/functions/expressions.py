@@ -46,6 +46,11 @@ def past_due(as_of) -> Column:
     return F.col("due_date") < F.lit(as_of)
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def marked_overdue() -> Column:
     """The host's status text says the invoice is overdue."""
     return F.col("status") == "Overdue"

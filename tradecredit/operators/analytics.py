@@ -92,11 +92,6 @@ def overdue_aging(ledger: Ledger, as_of: date) -> DataFrame:
     )
 
 
-def _utc_date(ts: Column) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def monthly_exposure_history(ledger: Ledger, first_month_end: date, last_month_end: date) -> DataFrame:
     """Each customer's unpaid and past-due invoice amounts at every month end.
 
@@ -112,8 +107,8 @@ def monthly_exposure_history(ledger: Ledger, first_month_end: date, last_month_e
     v = raw.withColumn("next_modified", F.lead("modified").over(w))
     lo = F.lit(first_month_end) + F.expr("INTERVAL 1 DAY")
     hi = F.lit(last_month_end) + F.expr("INTERVAL 1 DAY")
-    first_cut = F.add_months(F.trunc(_utc_date(F.col("modified")), "MM"), 1)
-    last_cut = F.coalesce(F.trunc(_utc_date(F.col("next_modified")), "MM"), hi)
+    first_cut = F.add_months(F.trunc(X.utc_date(F.col("modified")), "MM"), 1)
+    last_cut = F.coalesce(F.trunc(X.utc_date(F.col("next_modified")), "MM"), hi)
     start = F.greatest(first_cut, lo.cast("date"))
     end = F.least(last_cut, hi.cast("date"))
     live = v.filter(X.submitted() & X.unpaid() & F.col("customer_id").isNotNull())
@@ -267,6 +262,51 @@ def orphan_references(ledger: Ledger) -> DataFrame:
     return linked.unionByName(blank).groupBy("source", "fault").agg(F.count(F.lit(1)).alias("links"))
 
 
+def duplicate_customers(ledger: Ledger) -> DataFrame:
+    """Names under which two or more customers are registered, with joint limits and exposure.
+
+    Names compare in lower case with white space trimmed and collapsed. The
+    gates judge each id alone, so such a customer is granted credit twice.
+    """
+    name = F.trim(F.regexp_replace(F.lower("customer_name"), r"(?U)\s+", " "))
+    limits = L.customer_credit_limit(ledger.customers).groupBy("customer_id").agg(F.sum("credit_limit").alias("credit_limit"))
+    figures = E.customer_figures(ledger).select("customer_id", "net_exposure")
+    named = ledger.customers.select("customer_id", name.alias("name")).filter("name != ''")
+    joint = named.join(limits, "customer_id", "left").join(figures, "customer_id", "left").groupBy("name").agg(
+        F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
+        F.coalesce(X.total(F.sum("credit_limit")), X.zero_total()).alias("credit_limit"),
+        F.coalesce(X.total(F.sum("net_exposure")), X.zero_total()).alias("exposure"),
+    )
+    return joint.filter(F.size("customer_ids") > 1)
+
+
+def unbacked_invoice_lines(ledger: Ledger) -> DataFrame:
+    """Submitted purchase invoices with lines naming an order that cannot back them.
+
+    Such lines do not count as direct billing, so they escape the billing
+    limit. Faults, first match per line: ``empty``, ``unknown_order``,
+    ``not_submitted``, ``other_supplier``.
+    """
+    invoices = ledger.current("purchase_invoices").filter(X.submitted()).select("doc_id", "supplier_id", "outstanding_amount")
+    lines = ledger.raw("purchase_invoice_items").filter(F.col("purchase_order").isNotNull())
+    lines = lines.groupBy("doc_id", "purchase_order").agg(F.count("*").alias("lines"), F.sum("amount").alias("line_amount")).join(invoices, "doc_id")
+    orders = ledger.current("purchase_orders").select(
+        F.col("doc_id").alias("purchase_order"), F.col("docstatus").alias("order_status"), F.col("supplier_id").alias("order_supplier")
+    )
+    # Lines with an empty order need no join, where they would share one key.
+    empty = F.col("purchase_order").rlike(r"(?U)^\s*$")
+    fault = (
+        F.when(F.col("order_status").isNull(), "unknown_order")
+        .when(F.col("order_status") != 1, "not_submitted")
+        .when(~F.coalesce(F.col("order_supplier") == F.col("supplier_id"), F.lit(False)), "other_supplier")
+    )
+    named = lines.filter(~empty).join(orders, "purchase_order", "left").withColumn("fault", fault).filter("fault IS NOT NULL")
+    faulty = named.drop("order_status", "order_supplier").unionByName(lines.filter(empty).withColumn("fault", F.lit("empty")))
+    return faulty.groupBy("doc_id", "fault", "supplier_id", "outstanding_amount").agg(
+        F.sum("lines").alias("lines"), X.total(F.sum("line_amount")).alias("line_amount")
+    )
+
+
 def version_stats(ledger: Ledger) -> DataFrame:
     """How each document extract stores versions and copies.
 

@@ -83,8 +83,8 @@ def customer_order_total(ledger: Ledger) -> DataFrame:
     return _sum_by(so, "customer_id", F.col("grand_total"), "order_total", "orders")
 
 
-def customer_figures(ledger: Ledger, as_of: date) -> DataFrame:
-    """All per-customer sums in one shuffle.
+def customer_figures(ledger: Ledger, as_of: date | None = None) -> DataFrame:
+    """All per-customer sums in one shuffle. Without ``as_of`` nothing is past due.
 
     The four exposure components, the past-due amount and the status-overdue
     amount are read from one union of the current ledgers and summed by one

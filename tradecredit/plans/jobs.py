@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecredit.operators import analytics as A
+from tradecredit.operators import backtest as B
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
+from tradecredit.operators import receivables as V
 from tradecredit.operators import replay as RP
 from tradecredit.operators import report as R
 from tradecredit.sources.ledger import Ledger
@@ -233,6 +235,26 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return A.orphan_references(_ledger(spark, folder))
 
 
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_customers(_ledger(spark, folder))
+
+
+def unbacked_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return A.unbacked_invoice_lines(_ledger(spark, folder))
+
+
+def allocate_advances(spark: SparkSession, folder: str) -> DataFrame:
+    return V.allocate_advances(_ledger(spark, folder))
+
+
+def customer_payment_record(spark: SparkSession, folder: str) -> DataFrame:
+    return V.customer_payment_record(_ledger(spark, folder))
+
+
+def backtest_sales_gates(spark: SparkSession, folder: str) -> DataFrame:
+    return B.backtest_sales_gates(_ledger(spark, folder))
+
+
 def version_stats(spark: SparkSession, folder: str) -> DataFrame:
     return A.version_stats(_ledger(spark, folder))
 

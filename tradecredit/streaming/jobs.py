@@ -32,6 +32,28 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _newest_updates(rows: DataFrame, out: str, keys: tuple[str, ...]) -> DataFrame:
+    """Run a stream of updated rows to completion and return the newest row of each key.
+
+    Every micro-batch writes its updates to a folder of its own, which a
+    repeated batch replaces.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+
+    _run(
+        rows.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{out}/checkpoints/updates")
+        .trigger(availableNow=True)
+        .start()
+    )
+    values = [c for c in rows.columns if c not in keys]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+    return rows.sparkSession.read.parquet(f"{out}/updates").groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*rows.columns)
+
+
 def stream_submissions(
     spark: SparkSession,
     folder: str,
@@ -90,33 +112,26 @@ def stream_decision_counts(
     source: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Hourly counts of streamed decisions, updated as windows change.
-
-    Every micro-batch's updated counts are written to their own batch folder
-    (idempotent when a batch is re-run); the current count of a window is the
-    one from the latest batch that updated it.
-    """
+    """Hourly counts of streamed decisions by document type and reason, updated as windows change."""
     out = out or new_run(output_dir(spark, "stream_decision_counts", folder))
-    screened = f"{out}/screened"
-    stream_submissions(spark, folder, as_of, screened, source, max_files)
-    decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{screened}/decisions")
-    counts = S.decision_counts(decisions)
+    stream_submissions(spark, folder, as_of, f"{out}/screened", source, max_files)
+    decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{out}/screened/decisions")
+    return _newest_updates(S.decision_counts(decisions), out, ("window_start", "doc_type", "reason"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
-    _run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", f"{out}/checkpoints/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("window_start", "doc_type", "reason").agg(
-        F.max_by(F.struct("window_end", "decisions"), "batch_id").alias("v")
-    )
-    return latest.select("window_start", F.col("v.window_end").alias("window_end"), "doc_type", "reason", F.col("v.decisions").alias("decisions"))
+def stream_rejection_latency(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = SNAPSHOT_DATE,
+    out: str | None = None,
+    source: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """How long blocked documents waited from submission to decision, per hour of arrival."""
+    out = out or new_run(output_dir(spark, "stream_rejection_latency", folder))
+    stream_submissions(spark, folder, as_of, f"{out}/screened", source, max_files)
+    decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{out}/screened/decisions")
+    return _newest_updates(S.rejection_waits(decisions), out, ("window_start",))
 
 
 EXPOSURE_TABLES = ("sales_invoices", "sales_orders", "delivery_notes", "payment_entries")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the submission stream and document versions.
 
 * :func:`dedup_submissions` passes each submission event on once, keeping
-  seen event ids as state for five days of arrival time.
+  every event id seen as state.
 * :func:`screen_stream` judges submissions as they arrive. Each party's
   exposure is carried from one micro-batch to the next in
   ``applyInPandasWithState`` state, so the outcome equals an in-order replay
@@ -9,6 +9,8 @@
   checkpoint neither repeats nor skips an event.
 * :func:`decision_counts` keeps hourly counts of decisions by event time,
   with a five-day watermark for late rows.
+* :func:`rejection_waits` keeps hourly figures of how long blocked documents
+  waited for their decision.
 * :func:`exposure_updates` keeps each customer's exposure components current
   while document versions stream in: the current version of every document is
   held as state, and a newer version retracts the old contribution and adds
@@ -181,6 +183,19 @@ def decision_counts(decisions: DataFrame) -> DataFrame:
     )
 
 
+def rejection_waits(decisions: DataFrame) -> DataFrame:
+    """Exact median and longest wait of blocked documents per hour of arrival.
+
+    Without a watermark, so a document counts in its own hour however late its
+    row is read.
+    """
+    wait = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1_000_000)
+    hours = decisions.filter(~F.col("allowed")).groupBy(F.window("received_at", "1 hour").alias("hour"))
+    return hours.agg(F.count("*").alias("blocked"), F.median(wait).alias("median_wait"), F.max(wait).alias("longest_wait")).select(
+        F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "blocked", "median_wait", "longest_wait"
+    )
+
+
 # --- exposure from streaming document versions -------------------------------------
 
 CONTRIBUTIONS = ["unpaid_invoices", "open_orders", "unbilled_deliveries", "advances"]
