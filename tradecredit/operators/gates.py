@@ -68,10 +68,15 @@ def party_facts(ledger: Ledger, as_of: date, gates: tuple[str, ...] = ALL_GATES)
     Customers: master rows full-outer-joined with the per-customer sums, so
     sums linked to an id missing from the master still count (``known`` is
     then false). Suppliers: master rows with their order total and direct
-    billing, each null when the supplier has no such history. Only the side or
-    sides that ``gates`` judge are read.
+    billing, each null when the supplier has no such history. Only tables that
+    ``gates`` need are read; other figures are left empty.
     """
-    figs = E.customer_figures(ledger, as_of)
+    if {SALES_ORDER, DELIVERY_NOTE} & set(gates):
+        figs = E.customer_figures(ledger, as_of)
+    else:
+        figs = E.overdue_by_status(ledger).select(
+            "customer_id", F.col("overdue_amount").alias("status_overdue"), *[X.zero_total().alias(c) for c in ("net_exposure", "overdue_amount")]
+        )
     cust = ledger.customers.select(
         "customer_id", F.lit(True).alias("known"), "credit_limits", "overdue_limits"
     ).join(figs, "customer_id", "full")
@@ -89,11 +94,12 @@ def party_facts(ledger: Ledger, as_of: date, gates: tuple[str, ...] = ALL_GATES)
         F.lit(None).cast(TOTAL).alias("order_total"),
         F.lit(None).cast(TOTAL).alias("direct_billing"),
     )
-    sup = (
-        L.supplier_limits(ledger.suppliers)
-        .join(E.supplier_order_total(ledger).select("supplier_id", "order_total"), "supplier_id", "left")
-        .join(E.supplier_direct_billing(ledger).select("supplier_id", "direct_billing"), "supplier_id", "left")
-    )
+    sup = L.supplier_limits(ledger.suppliers)
+    for doc_type, total, figure in ((PURCHASE_ORDER, "order_total", E.supplier_order_total), (PURCHASE_INVOICE, "direct_billing", E.supplier_direct_billing)):
+        if doc_type in gates:
+            sup = sup.join(figure(ledger).select("supplier_id", total), "supplier_id", "left")
+        else:
+            sup = sup.withColumn(total, F.lit(None).cast(TOTAL))
     limit_rows = customers.schema["credit_limits"].dataType
     suppliers = sup.select(
         F.lit("supplier").alias("side"),
@@ -146,14 +152,15 @@ def with_facts(
         return _select_facts(subs, subs.join(facts, ["side", "party_id"], "left").join(users, "user_id", "left"))
     keyed = ~X.blank(F.col("party_id")) & F.col("side").isNotNull()
     with_party = subs.filter(keyed).join(facts, ["side", "party_id"], "left")
-    no_party = subs.filter(~keyed)
-    for f in facts.schema.fields:
-        if f.name not in ("side", "party_id"):
-            no_party = no_party.withColumn(f.name, F.lit(None).cast(f.dataType))
-    joined = with_party.unionByName(no_party).join(users, "user_id", "left")
+    joined = with_party.unionByName(subs.filter(~keyed), allowMissingColumns=True).join(users, "user_id", "left")
     return _select_facts(subs, joined)
 
 
+def reduce_limits(facts: DataFrame) -> DataFrame:
+    """Replace the limit rows by the few values the decisions read from them."""
+    return facts.withColumns(lookups()).drop("credit_limits", "overdue_limits")
+
+
 def _select_facts(subs: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(
         *subs.columns,
@@ -201,25 +208,21 @@ class Outcome:
         }
 
 
-def credit_limit_of_company() -> Column:
-    return L.credit_limit_for(F.col("credit_limits"), F.col("company"))
-
-
 def available_credit_col() -> Column:
-    """Credit left for the submission's party and company at the snapshot."""
-    return X.total(credit_limit_of_company() - F.col("exposure"))
+    """Credit left for the submission's party and company, from reduced limits."""
+    return X.total(F.col("_g_climit") - F.col("exposure"))
 
 
 def sales_credit_outcome(available: Column) -> Outcome:
     """Sales order and delivery note: credit test, then party check, then overdue limit."""
     amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
-    breach = F.col("_g_breach")
+    breach = F.col("_g_breach")  # the limit reached, null if none
     return (
         Outcome()
         .step(X.blank(F.col("party_id")), True, "no_party")
         .step(amount > available, False, "credit_limit", amount, available)
         .step(~F.col("known"), False, "unknown_party")
-        .step(breach.isNotNull(), False, "overdue_limit", F.col("overdue_amount"), F.coalesce(breach["credit_limit"], F.lit(0).cast(MONEY)))
+        .step(breach.isNotNull(), False, "overdue_limit", F.col("overdue_amount"), breach)
     )
 
 
@@ -259,16 +262,17 @@ def supplier_outcome(limit: str, total: str, role: str, reason: str, skip_roles:
 
 def lookups() -> dict[str, Column]:
     """Array lookups the decision chains read, computed once per row as helper columns."""
+    breach = E.breached_overdue_row(F.col("overdue_limits"), F.col("company"), F.col("overdue_amount"))
     return {
-        "_g_climit": credit_limit_of_company(),
-        "_g_breach": E.breached_overdue_row(F.col("overdue_limits"), F.col("company"), F.col("overdue_amount")),
+        "_g_climit": L.credit_limit_for(F.col("credit_limits"), F.col("company")),
+        "_g_breach": F.when(breach.isNotNull(), F.coalesce(breach["credit_limit"], F.lit(0).cast(MONEY))),
         "_g_lowest": lowest_overdue_limit(),
         "_g_limit_rows": L.row_count(F.col("overdue_limits")),
     }
 
 
-def gate_outcomes(skip_roles: bool = False, available: Column | None = None) -> dict[str, Outcome]:
-    avail = available if available is not None else X.total(F.col("_g_climit") - F.col("exposure"))
+def gate_outcomes(skip_roles: bool = False) -> dict[str, Outcome]:
+    avail = available_credit_col()
     return {
         SALES_ORDER: sales_credit_outcome(avail),
         DELIVERY_NOTE: sales_credit_outcome(avail),
@@ -302,7 +306,6 @@ def decide(
     df: DataFrame,
     gates: tuple[str, ...] = ALL_GATES,
     skip_roles: bool = False,
-    available: Column | None = None,
     prefix: str = "",
 ) -> DataFrame:
     """Add ``allowed, reason, measured, threshold, message`` to rows that carry their facts.
@@ -310,10 +313,12 @@ def decide(
     Rows whose ``doc_type`` is not among ``gates`` (exact text) are allowed as
     ``not_gated``. ``skip_roles`` leaves out the bypass-role step (what the gate
     would decide without the role); ``prefix`` is put before the names of the
-    added columns.
+    added columns. Rows may come with their limit rows or from
+    :func:`reduce_limits`.
     """
-    df = df.withColumns(lookups())
-    outcomes = {g: o.columns() for g, o in gate_outcomes(skip_roles, available).items()}
+    reduced = "_g_climit" in df.columns
+    df = df if reduced else df.withColumns(lookups())
+    outcomes = {g: o.columns() for g, o in gate_outcomes(skip_roles).items()}
     cols: dict[str, Column] = {}
     for name in ("allowed", "reason", "measured", "threshold"):
         expr = None
@@ -328,10 +333,11 @@ def decide(
     def p(name: str) -> Column:
         return F.col(prefix + name)
 
-    return out.withColumn(
+    out = out.withColumn(
         prefix + "message",
         F.when(~p("allowed"), message_col(F.col("doc_type"), p("reason"), p("measured"), p("threshold"))),
-    ).drop(*lookups())
+    )
+    return out if reduced else out.drop(*lookups())
 
 
 def screen(
@@ -364,12 +370,15 @@ def gate(ledger: Ledger, as_of: date, doc_type: str) -> DataFrame:
 def bypass_audit(ledger: Ledger, as_of: date) -> DataFrame:
     """For each document let through by a bypass role, what the gate would decide without it.
 
-    Both decisions come from the same joined facts, so the audit costs one
-    screening pass.
+    Only documents of users who hold such a role are judged. Both decisions
+    come from the same joined facts, so the audit costs one screening pass.
     """
-    judged = ledger.submissions.filter(F.col("doc_type").isin(SALES_INVOICE, PURCHASE_ORDER, PURCHASE_INVOICE) & F.col("user_id").isNotNull())
-    facts = with_facts(judged, ledger, as_of)
-    both = decide(decide(facts), skip_roles=True, prefix="would_")
+    gates = (SALES_INVOICE, PURCHASE_ORDER, PURCHASE_INVOICE)
+    facts, users = snapshot(ledger, as_of, gates)
+    holders = users.filter("is_credit_controller OR is_overdue_controller")
+    judged = ledger.submissions.filter(F.col("doc_type").isin(*gates)).join(holders.select("user_id"), "user_id", "left_semi")
+    rows = reduce_limits(with_facts(judged, None, None, (facts, holders)))
+    both = decide(decide(rows, gates), gates, skip_roles=True, prefix="would_")
     return both.filter(F.col("reason") == "bypass").select(
         "event_id",
         "doc_type",

@@ -39,7 +39,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from tradecredit.functions import expressions as X
-from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import scan as SC
 from tradecredit.sources.ledger import Ledger
@@ -68,7 +67,7 @@ FOLD_FIELDS = [
 
 
 def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
-    """Add the columns the fold reads: ``fold_mode``, ``fold_amount``, ``fold_base``,
+    """Add to rows with reduced limits the columns the fold reads: ``fold_mode``, ``fold_amount``, ``fold_base``,
     ``fold_limit``, ``fold_ok`` and the party key ``fold_side``.
 
     ``fold_side`` is null for rows that never take part (document types not
@@ -78,7 +77,6 @@ def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
     doc = F.col("doc_type")
     amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
     available = G.available_credit_col()
-    breach = E.breached_overdue_row(F.col("overdue_limits"), F.col("company"), F.col("overdue_amount"))
     gated = doc.isin(*gates)
     # Purchase documents decided before the history step (unknown party, no
     # cap, bypass role) keep that decision; the fold still adds them if allowed.
@@ -93,12 +91,12 @@ def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
     base = F.when(doc == G.PURCHASE_ORDER, F.col("order_total")).when(doc == G.PURCHASE_INVOICE, F.col("direct_billing"))
     limit = F.when(doc == G.PURCHASE_ORDER, F.col("order_limit")).when(doc == G.PURCHASE_INVOICE, F.col("billing_limit"))
     ok = (
-        F.when(doc.isin(G.SALES_ORDER, G.DELIVERY_NOTE), F.col("known") & breach.isNull())
+        F.when(doc.isin(G.SALES_ORDER, G.DELIVERY_NOTE), F.col("known") & F.col("_g_breach").isNull())
         .when(doc.isin(*G.SUPPLIER_SIDE) & ~F.col("snap_reason").isin(*static_reasons), F.lit(None).cast("boolean"))
         .otherwise(F.col("snap_allowed"))
     )
     side = F.when(gated & ~X.blank(F.col("party_id")), G.side_of(doc))
-    return snap.select(
+    return snap.drop("snap_measured", "snap_threshold", "snap_message").select(
         "*",
         side.alias("fold_side"),
         mode.alias("fold_mode"),
@@ -166,16 +164,24 @@ def replay_rows(
     Also carries ``available_before``: the available credit of the row's
     party and company when it was judged (sales documents).
     """
-    facts = G.with_facts(ledger.submissions, ledger, as_of)
+    lookups = G.snapshot(ledger, as_of, gates)
     doc = F.col("doc_type")
     lane = (
         F.when(F.col("fold_side") == "customer", F.lit("c"))
         .when(doc == G.PURCHASE_ORDER, F.lit("po"))
         .when(doc == G.PURCHASE_INVOICE, F.lit("pi"))
     )
-    rows = fold_inputs(facts, gates).withColumn("fold_lane", lane)
-    moving = rows.filter(F.col("fold_side").isNotNull())
-    still = rows.filter(F.col("fold_side").isNull()).withColumns(
+
+    def inputs(subs: DataFrame, facts: tuple[DataFrame, DataFrame]) -> DataFrame:
+        return fold_inputs(G.reduce_limits(G.with_facts(subs, None, None, facts, split_blank=False)), gates).withColumn("fold_lane", lane)
+
+    # Rows without a party or a gate are decided without figures, so their
+    # branch of the plan reads no ledger.
+    subs = ledger.submissions
+    moves = F.coalesce(doc.isin(*gates) & ~X.blank(F.col("party_id")), F.lit(False))
+    moving = inputs(subs.filter(moves), lookups)
+    empty = tuple(df.filter("false") for df in lookups)
+    still = inputs(subs.filter(~moves), empty).withColumns(
         {"added": X.zero_total(), "billed": X.zero_total(), "has_orders": F.lit(False), "has_billing": F.lit(False)}
     )
     chunks = int(ledger.submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -22,6 +22,9 @@ from tradecredit.sources import schemas
 from tradecredit.sources.ledger import Ledger, latest_versions, table_path
 from tradecredit.streaming import screening as S
 
+# Bounds a micro-batch, so that a first run works off a backlog in steps.
+FILES_PER_BATCH = 100
+
 DECISION_STREAM = StructType(
     schemas.DECISION.fields
     + [StructField("submitted_at", schemas.SUBMISSIONS["submitted_at"].dataType), StructField("received_at", schemas.SUBMISSIONS["received_at"].dataType)]
@@ -60,7 +63,7 @@ def stream_submissions(
     as_of: date = SNAPSHOT_DATE,
     out: str | None = None,
     source: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = FILES_PER_BATCH,
     gates: tuple[str, ...] = G.ALL_GATES,
 ) -> DataFrame:
     """Screen the submission stream, appending decisions and blocked decisions.
@@ -90,7 +93,7 @@ def stream_submissions(
 
 
 def stream_dedup_submissions(
-    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Pass each submission event on exactly once into a deduplicated table."""
     out = out or new_run(output_dir(spark, "stream_dedup_submissions", folder))
@@ -110,7 +113,7 @@ def stream_decision_counts(
     as_of: date = SNAPSHOT_DATE,
     out: str | None = None,
     source: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Hourly counts of streamed decisions by document type and reason, updated as windows change."""
     out = out or new_run(output_dir(spark, "stream_decision_counts", folder))
@@ -125,7 +128,7 @@ def stream_rejection_latency(
     as_of: date = SNAPSHOT_DATE,
     out: str | None = None,
     source: str | None = None,
-    max_files: int | None = None,
+    max_files: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """How long blocked documents waited from submission to decision, per hour of arrival."""
     out = out or new_run(output_dir(spark, "stream_rejection_latency", folder))
@@ -142,7 +145,7 @@ def stream_exposure_updates(
     folder: str,
     out: str | None = None,
     sources: dict[str, str] | None = None,
-    max_files: int | None = None,
+    max_files: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's exposure components current from streams of document versions.
 

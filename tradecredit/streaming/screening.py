@@ -48,25 +48,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LATE_HORIZON = "5 days"
 
-FOLD_COLUMNS = [
-    "event_id",
-    "doc_type",
-    "doc_id",
-    "party_id",
-    "company",
-    "amount",
-    "user_id",
-    "submitted_at",
-    "received_at",
-    "fold_side",
-    "fold_mode",
-    "fold_amount",
-    "fold_available",
-    "fold_base",
-    "fold_limit",
-    "fold_ok",
-]
-
 PARTY_STATE = StructType(
     [
         StructField("added", StringType()),
@@ -159,14 +140,12 @@ def screen_stream(
     ``received_at``.
     """
     facts = G.with_facts(stream, None, None, lookups, split_blank=False)
-    inputs = RP.fold_inputs(facts, gates).select(*FOLD_COLUMNS)
+    inputs = RP.fold_inputs(G.reduce_limits(facts), gates).drop("snap_allowed", "snap_reason")
     out_schema = StructType(inputs.schema.fields + RP.FOLD_FIELDS)
     folded = inputs.groupBy("fold_side", "party_id").applyInPandasWithState(
         fold_group, out_schema, PARTY_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    subs_cols = [c for c in schemas.SUBMISSIONS.fieldNames()]
-    rejoined = G.with_facts(folded.select(*subs_cols, "fold_side", *[f.name for f in RP.FOLD_FIELDS]), None, None, lookups, split_blank=False)
-    decided = G.decide(RP.apply_fold(rejoined), gates)
+    decided = G.decide(RP.apply_fold(folded), gates)
     return decided.select(*G.DECISION_COLUMNS, "submitted_at", "received_at")
 
 
