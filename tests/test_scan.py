@@ -93,7 +93,7 @@ def test_piecewise_function_matches_pointwise_walk():
 def test_dominance_counts_across_chunks(spark):
     from datetime import datetime, timedelta, timezone
 
-    from tradecredit.operators.sketches import dominance_counts
+    from tradecredit.operators.dominance import dominance_counts
 
     rnd = random.Random(11)
     t0 = datetime(2026, 7, 1, tzinfo=timezone.utc)

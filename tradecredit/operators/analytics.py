@@ -18,7 +18,7 @@ from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
 from tradecredit.operators import ranks as RK
-from tradecredit.operators import sketches as S
+from tradecredit.operators.dominance import dominance_counts
 from tradecredit.sources.ledger import Ledger
 from tradecredit.sources.schemas import DOCUMENT_TABLES, MONEY, PARTY_COLUMN, TOTAL
 
@@ -529,7 +529,7 @@ def late_submissions(submissions: DataFrame, lag_seconds: int = 3600) -> DataFra
     b = RK.count_before(keyed.select("event_id", "party_id", "submitted_at"), "party_id", "submitted_at", "submitted_by", chunks, inclusive=True)
     ranked = a.filter("late").select("event_id", "received_before").join(b.select("event_id", "submitted_by"), "event_id")
     late_rows = subs.filter(late_flag & party).select("event_id", "party_id", "submitted_at", "received_at")
-    dominance = S.dominance_counts(late_rows, chunks).withColumnRenamed("dominated_by", "late_later_arrivals")
+    dominance = dominance_counts(late_rows, chunks).withColumnRenamed("dominated_by", "late_later_arrivals")
     counts = ranked.join(dominance, "event_id").select(
         "event_id", (F.col("received_before") - F.col("submitted_by") + F.col("late_later_arrivals")).alias("overtaken")
     )
