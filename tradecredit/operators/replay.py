@@ -233,8 +233,8 @@ def first_block_per_party(ledger: Ledger, as_of: date) -> DataFrame:
     party's first blocked row, the second counts allowed rows before it.
     """
     r = replay_rows(ledger, as_of).filter(~X.blank(F.col("party_id")))
-    pos = F.struct(*[F.col(c) for c in ORDER_BY_TIME])
-    r = r.withColumn("pos", pos)
+    # Stored, because both passes read it.
+    r = r.select("party_id", "allowed", "reason", "event_id", "submitted_at", F.struct(*ORDER_BY_TIME).alias("pos")).checkpoint()
     first = r.filter(~F.col("allowed")).groupBy("party_id").agg(
         F.min(F.struct("pos", "event_id", "submitted_at", "reason")).alias("first")
     )
