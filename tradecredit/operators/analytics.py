@@ -241,6 +241,8 @@ def orphan_references(ledger: Ledger) -> DataFrame:
     allv = links[0]
     for d in links[1:]:
         allv = allv.unionByName(d)
+    # One row per distinct link, so a busy party is joined once per source.
+    allv = allv.groupBy("source", "side", "link").agg(F.count("*").alias("links"))
     masters = (
         ledger.customers.select(F.lit("customer").alias("side"), F.col("customer_id").alias("id"))
         .unionByName(ledger.suppliers.select(F.lit("supplier").alias("side"), F.col("supplier_id").alias("id")))
@@ -250,7 +252,7 @@ def orphan_references(ledger: Ledger) -> DataFrame:
     # Null and empty links are classed without a join, so a large share of
     # blank links never lands on one join partition.
     blank = allv.filter(X.blank(F.col("link"))).select(
-        "source", F.when(F.col("link").isNull(), F.lit("null")).otherwise(F.lit("empty")).alias("fault")
+        "source", F.when(F.col("link").isNull(), F.lit("null")).otherwise(F.lit("empty")).alias("fault"), "links"
     )
     joined = allv.filter(~X.blank(F.col("link"))).withColumn("key", norm(F.col("link"))).join(masters, ["side", "key"], "left")
     fault = (
@@ -258,8 +260,8 @@ def orphan_references(ledger: Ledger) -> DataFrame:
         .when(F.col("ids").isNotNull(), F.lit("near"))
         .otherwise(F.lit("unknown"))
     )
-    linked = joined.select("source", fault.alias("fault")).filter(F.col("fault").isNotNull())
-    return linked.unionByName(blank).groupBy("source", "fault").agg(F.count(F.lit(1)).alias("links"))
+    linked = joined.select("source", fault.alias("fault"), "links").filter(F.col("fault").isNotNull())
+    return linked.unionByName(blank).groupBy("source", "fault").agg(F.sum("links").alias("links"))
 
 
 def duplicate_customers(ledger: Ledger) -> DataFrame:
