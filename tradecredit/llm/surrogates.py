@@ -40,7 +40,8 @@ _CAPITALIZED = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d_]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁ][^\W\d
 PATTERNS = {
     "email": r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)*)\.[^\W\d_]{2,}",
     "key": r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b",
-    "secret": r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"']{5,}[^\s\"'.,;])",
+    # The key word can be part of a longer name, as in DB_PASSWORD or secret_access_key, but not of "secretary" or "tokenizer".
+    "secret": r"(?i:password|passwd|pwd|secret(?!ar[iy])|token(?!i[sz][aei])|api[_-]?key)[\w-]*+\\?[\"']?\s*[=:]\s*\\?[\"']?([^\s\"']{5,}[^\s\"'.,;])",
     "iban": r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     "ip": r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)",
     "card": r"(?<![\d-])(\d(?:[ -]?\d){12,18})(?![\d-])",
