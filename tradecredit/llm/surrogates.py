@@ -9,7 +9,8 @@ values seen. Without the key the originals can't be computed back.
 Given names are permuted within lists of one gender and script. Other names
 keep their script, length, capitals and last letter, which often marks the
 gender; should one turn into a listed name, it is permuted on until it is
-none, so the two kinds can't collide either.
+none, so the two kinds can't collide either. A name that is found once in a
+text is replaced wherever its words stand in that text.
 """
 
 from __future__ import annotations
@@ -25,10 +26,38 @@ from pyspark.sql import functions as F
 
 # Common given names by gender and script.
 GIVEN_NAMES = (
-    ("James", "John", "Robert", "Michael", "David", "William", "Thomas", "Peter", "Hans", "Pierre", "Carlos", "Juan"),
-    ("Mary", "Linda", "Susan", "Sarah", "Karen", "Anna", "Emma", "Julia", "Petra", "Marie", "Carmen", "Elena"),
-    ("Иван", "Сергей", "Алексей", "Дмитрий", "Николай", "Михаил", "Павел", "Андрей"),
-    ("Анна", "Мария", "Ольга", "Елена", "Наталья", "Ирина", "Татьяна", "Светлана"),
+    (
+        "James John Robert Michael David William Thomas Peter Hans Pierre Carlos Juan Joseph Richard Charles Christopher Daniel Matthew Anthony Mark Donald "
+        "Steven Paul Andrew Joshua Kenneth Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin "
+        "Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler Aaron Adam Nathan Henry Zachary Douglas Kyle Noah Ethan Jeremy Walter "
+        "Christian Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur Lawrence Jordan Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Albert Willie Elijah "
+        "Wayne Randy Vincent Mason Liam Oliver Lucas Simon Ian Graham Nigel Colin Oscar Hugo Klaus Jürgen Wolfgang Dieter Manfred Uwe Günter Helmut Werner "
+        "Gerhard Bernd Rainer Stefan Andreas Martin Matthias Markus Sebastian Florian Tobias Felix Lukas Jonas Maximilian Jean Michel Philippe Alain Jacques "
+        "Bernard André Claude Christophe Nicolas Laurent François Olivier Julien Antoine Louis Guillaume Mathieu Étienne Luc Marcel René José Luis Antonio "
+        "Francisco Manuel Javier Miguel Ángel Pedro Alejandro Fernando Jorge Alberto Sergio Pablo Diego Rafael Ramón Raúl Enrique Andrés Ricardo Eduardo Roberto "
+        "Marco Giuseppe Giovanni Luca Matteo Lorenzo Paolo João Paulo Mohammed Muhammad Ahmed Ali Omar Hassan Ibrahim Yusuf Raj Amit Rahul Sanjay Wei Hiroshi "
+        "Ivan Sergei Dmitry"
+    ).split(),
+    (
+        "Mary Linda Susan Sarah Karen Anna Emma Julia Petra Marie Carmen Elena Patricia Jennifer Elizabeth Barbara Jessica Lisa Nancy Betty Sandra Margaret "
+        "Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Sharon Cynthia Dorothy Amy Kathleen Angela Shirley Brenda "
+        "Pamela Nicole Samantha Katherine Christine Helen Debra Rachel Carolyn Janet Maria Catherine Heather Diane Olivia Julie Joyce Victoria Ruth Virginia "
+        "Lauren Kelly Christina Joan Evelyn Judith Andrea Hannah Megan Cheryl Jacqueline Martha Madison Teresa Gloria Sara Janice Ann Kathryn Abigail Sophia "
+        "Frances Alice Judy Isabella Denise Amber Danielle Marilyn Charlotte Natalie Diana Brittany Doris Kayla Alexis Lori Fiona Claire Lucy Jane Ursula Monika "
+        "Sabine Renate Helga Karin Brigitte Ingrid Erika Gisela Susanne Claudia Birgit Heike Stefanie Katharina Lena Greta Nathalie Isabelle Sylvie Françoise "
+        "Monique Martine Valérie Sophie Céline Camille Aurélie Chloé Juliette Élodie Hélène Josefa Isabel Dolores Pilar Cristina Lucía Rosa Marta Paula Raquel "
+        "Silvia Beatriz Rocío Inés Sofía Valentina Gabriela Giulia Francesca Chiara Fatima Aisha Zainab Priya Anita Sunita Mei Yuki Olga Natalia Svetlana Irina "
+        "Tatiana"
+    ).split(),
+    (
+        "Иван Сергей Алексей Дмитрий Николай Михаил Павел Андрей Александр Владимир Евгений Максим Игорь Олег Юрий Виктор Константин Антон Роман Денис Кирилл "
+        "Илья Артём Василий Пётр Григорий Борис Анатолий Валерий Вячеслав Станислав Виталий Леонид Фёдор Георгий Степан Никита Егор Даниил Тимофей Руслан Вадим "
+        "Геннадий"
+    ).split(),
+    (
+        "Анна Мария Ольга Елена Наталья Ирина Татьяна Светлана Екатерина Анастасия Юлия Людмила Галина Марина Валентина Надежда Любовь Нина Вера Лариса Дарья "
+        "Ксения Алина Виктория Полина Александра Евгения Оксана Тамара Раиса Зоя Софья Елизавета Варвара Маргарита Кристина Яна Алла Инна Лидия"
+    ).split(),
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Sr", "Sra", "Господин", "Госпожа")
 # Letters stay within their group, so names can still be pronounced.
@@ -48,11 +77,13 @@ PATTERNS = {
     "phone": r"(?:\+\d{1,3}[ .-]?)?((?:\(\d{2,4}\)|(?<![\d-])\d{3})[ .-]?\d{3}[ .-]\d{4})(?!\d)|\+\d{1,3}((?:[ .-]?\d{2,4}){3,5})(?!\d)",
     "ssn": r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])",
     "name": rf"\b(?:{'|'.join(TITLES)})\b\.? ({_CAPITALIZED}(?: {_CAPITALIZED}){{0,2}})"
-    rf"|\b((?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {_CAPITALIZED})",
+    rf"|\b(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])((?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {_CAPITALIZED})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # A text without any of these holds no entity.
-_HINT = re.compile(rf"\d|@|[=:]|\b(?:{'|'.join([*TITLES, *(n for names in GIVEN_NAMES for n in names)])})\b")
+_HINT = re.compile(rf"\d|@|[=:]|\b(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])(?:{'|'.join([*TITLES, *(n for names in GIVEN_NAMES for n in names)])})\b")
+
+_NAME_WORD = re.compile(r"(?<!\w)[^\W\d_]{2,}(?!\w)")
 
 
 def next_in_secret_order(symbols: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -158,10 +189,14 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
     """The text with surrogates, and the kind, place (in the old text) and surrogate of each entity."""
     if not text or not _HINT.search(text):
         return text, []
-    parts, entities, end = [], [], 0
+    spans = []
     for match in _ENTITY.finditer(text):
         kind = match.lastgroup
-        start, stop = next(span for i in range(match.re.groupindex[kind] + 1, match.re.groups + 1) if (span := match.span(i))[0] >= 0)
+        spans.append((*next(span for i in range(match.re.groupindex[kind] + 1, match.re.groups + 1) if (span := match.span(i))[0] >= 0), kind))
+    if names := {word.lower() for start, stop, kind in spans if kind == "name" for word in _NAME_WORD.findall(text[start:stop])}:
+        spans = with_mentions(text, spans, names)
+    parts, entities, end = [], [], 0
+    for start, stop, kind in spans:
         new = surrogate(kind, text[start:stop], key)
         parts += [text[end:start], new]
         entities.append({"kind": kind, "start": start, "surrogate": new})
@@ -169,6 +204,19 @@ def replace_entities(text: str | None, key: bytes) -> tuple[str | None, list[dic
     return "".join([*parts, text[end:]]), entities
 
 
+def with_mentions(text: str, spans: list[tuple[int, int, str]], names: set[str]) -> list[tuple[int, int, str]]:
+    """Add every capitalized word outside ``spans`` that is one of ``names``, so that no part of a name stays elsewhere."""
+    out, at = [], 0
+    for word in _NAME_WORD.finditer(text):
+        if word[0][0].isupper() and word[0].lower() in names:
+            while at < len(spans) and spans[at][1] <= word.start():
+                out.append(spans[at])
+                at += 1
+            if at == len(spans) or word.end() <= spans[at][0]:
+                out.append((*word.span(), "name"))
+    return out + spans[at:]
+
+
 def with_surrogates(text: Column, key: str) -> Column:
     """``struct<text, entities>`` of each text, with personal data and credentials replaced.
 
