@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradecredit.llm import queries
 from tradecredit.llm.mixing import mix
 from tradecredit.llm.packing import pack, token_pieces
-from tradecredit.llm.simhash import near_duplicates
+from tradecredit.llm.simhash import without_near_duplicates
 from tradecredit.llm.surrogates import with_surrogates
 from tradecredit.llm.toxicity import learn, toxicity
 from tradecredit.session import new_run_dir
@@ -28,9 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; of repeated rows, one."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates, with or without an id."""
+    return without_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,6 +47,17 @@ def test_groups_equal_full_comparison(spark, monkeypatch, cell_rows):
     assert len(set(root.values())) < len(texts) - 20
 
 
+def test_documents_without_an_id_or_with_a_shared_one_are_kept(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d, e = (" ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(80)) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (7, d), (None, e), (9, e), (8, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(a, 0), (b, 0), (c, 7), (d, 7), (e, 8)])
+    got = simhash.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0)] * 3 + [(0, 8)] + [(7, 7)] * 3 + [(8, 8), (9, 8)]
+
+
 def test_close_pairs_are_complete():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 800, dtype=np.uint64) * np.uint64(2)

@@ -20,7 +20,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.llm.components import component_ids
@@ -45,8 +45,8 @@ def simhash(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document.
+def fingerprint(text: Column, shingle: int = 3) -> Column:
+    """The fingerprint of each text.
 
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case. Fewer words than a shingle count as one shingle; a null text
@@ -57,7 +57,7 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), hashed(F.col("text").cast("binary")).alias("fingerprint"))
+    return hashed(text.cast("binary"))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -120,12 +120,40 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = 3)
 
     Returns ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
     smallest ``doc_id`` that can be reached, itself included; one row for each
-    row of ``documents``. Documents without words have fingerprint 0 and are
-    linked like any other. An empty table gives an empty result; columns other
-    than ``doc_id`` and ``text`` are ignored.
+    row of ``documents``. A null ``doc_id`` never names a group, so
+    ``component_id`` is null only where no document of the group has an id.
+    Documents without words have fingerprint 0 and are linked like any other.
+    An empty table gives an empty result; columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
     work_root(documents.sparkSession)
-    prints = fingerprints(documents, shingle).checkpoint()
+    prints = documents.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    groups = fingerprint_groups(prints, most_bits)
+    named = groups.join(groups.groupBy("component").agg(F.min("first_id").alias("component_id")), "component").select("fingerprint", "component_id")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return prints.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
+    """One document of each group of near duplicates: that with the smallest ``doc_id``, without an id only if none has one.
+
+    Different texts under one ``doc_id`` are documents of their own.
+    """
+    work_root(documents.sparkSession)
+    prints = documents.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    order = F.struct(F.col("first_id").isNull(), "first_id", F.col("fingerprint").alias("_print"))
+    first = fingerprint_groups(prints, most_bits).groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.first_id").alias("_first"), "first._print")
+    marked = documents.withColumn("_fingerprint", fingerprint(F.col("text"), shingle))
+    is_first = (F.col("_fingerprint") == F.col("_print")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_first"))
+    return marked.join(first, is_first, "left_semi").dropDuplicates(["_fingerprint"]).drop("_fingerprint")
+
+
+def fingerprint_groups(prints: DataFrame, most_bits: int) -> DataFrame:
+    """``fingerprint, first_id, component`` of each distinct fingerprint in ``(doc_id, fingerprint)``.
+
+    ``first_id`` is its smallest ``doc_id``, or null, and ``component`` the
+    smallest fingerprint of its group.
+    """
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     bands, width = most_bits + 1, 64 // (most_bits + 1)
     cells = max(1, ceil(distinct.count() / CELL_ROWS))
@@ -135,7 +163,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = 3)
         F.struct(F.lit(i).alias("band"), F.shiftleft(code, i * width).bitwiseOR(F.shiftrightunsigned(code, 64 - i * width)).alias("code"))
         for i in range(bands)
     ]
-    placed = distinct.select("first_id", F.explode(F.array(*turned)).alias("turned")).select("first_id", "turned.*")
+    placed = distinct.select("fingerprint", F.explode(F.array(*turned)).alias("turned")).select("fingerprint", "turned.*")
     placed = placed.withColumn("cell", F.pmod(F.xxhash64("band", F.shiftrightunsigned("code", 64 - width)), F.lit(cells)))
     large = placed.groupBy("band", "cell").count().filter(F.col("count") > 4 * CELL_ROWS).checkpoint()
     parts = F.lit(1)
@@ -144,10 +172,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = 3)
         parts = F.ceil(F.coalesce("count", F.lit(1)) / (2 * CELL_ROWS)).cast("int")
     placed = placed.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("code"), F.col("parts")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = placed.withColumn("other", other).select("first_id", "code", "band", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    placed = placed.withColumn("other", other).select("fingerprint", "code", "band", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
     def links(group: pa.Table) -> pa.Table:
-        ids, codes = group["first_id"].to_numpy(), group["code"].to_numpy().view(np.uint64)
+        ids, codes = group["fingerprint"].to_numpy(), group["code"].to_numpy().view(np.uint64)
         order = np.argsort(gray_rank(codes))
         ids, codes, roots = ids[order], codes[order], np.arange(len(ids))
         for a, b in close_pairs(codes, most_bits, width):
@@ -157,6 +185,5 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, most_bits: int = 3)
 
     found = placed.groupBy("band", "cell", "low", "high").applyInArrow(links, "a long, b long")
     groups = component_ids(found)
-    named = distinct.join(groups, distinct.first_id == groups.node, "left").select("fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return prints.join(named, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    linked = distinct.join(groups, distinct.fingerprint == groups.node, "left")
+    return linked.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")).checkpoint()
