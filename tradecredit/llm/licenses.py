@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 TAG = "spdx license identifier"
 # Phrases of notices, and the licence that each names.
 NOTICES = {
+    "gnu general public license": "gpl",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
