@@ -44,6 +44,13 @@ def test_exact_search_equals_full_comparison(spark, rows, monkeypatch, cells):
     assert sorted(map(tuple, got.collect())) == expected(whole, 50, 5)
 
 
+def test_exact_search_of_few_vectors_finds_k_others(spark):
+    made = [(i, v, "x", None) for i, v in enumerate(np.random.default_rng(8).normal(size=(10, 3)).round(2).tolist())]
+    got = top_k_inner_product(spark.createDataFrame(made, SCHEMA), F.col("vec_id") >= 0, k=5, scale=256)
+    whole = {i: np.floor(256 * np.array(v)) for i, v, *_ in made}
+    assert sorted(map(tuple, got.collect())) == expected(whole, 1, 5)
+
+
 def test_position_bounds_hold_and_beat_each_pivot_alone():
     rng = np.random.default_rng(5)
     made = rng.normal(size=(200, 16))

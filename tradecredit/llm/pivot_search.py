@@ -64,19 +64,20 @@ def best_by_bound(bound: np.ndarray, score, k: int) -> tuple[np.ndarray, np.ndar
     """Positions and scores of the ``k`` best, evaluated from the highest ``bound`` down.
 
     Stops at the first bound below the k-th best score so far. Ties go to the
-    smaller position.
+    smaller position. Positions with a bound of minus infinity take no part.
     """
+    lowest = np.finfo(float).min
     first = np.argpartition(-bound, min(64, len(bound) - 1))[:64]
+    first = first[bound[first] >= lowest]
     found, scores = first, score(first)
-    kth = -np.inf if len(scores) < k else np.partition(scores, -k)[-k]
+    kth = lowest if len(scores) < k else np.partition(scores, -k)[-k]
     rest = np.setdiff1d(np.flatnonzero(bound >= kth), first, assume_unique=True)
     rest, size = rest[np.argsort(-bound[rest])], 64
     while len(rest) and bound[rest[0]] >= kth:
         found, scores = np.append(found, rest[:size]), np.append(scores, score(rest[:size]))
         rest, size = rest[size:], 2 * size
-        kth = -np.inf if len(scores) < k else np.partition(scores, -k)[-k]
+        kth = lowest if len(scores) < k else np.partition(scores, -k)[-k]
     best = np.lexsort((found, -scores))[:k]
-    best = best[bound[found[best]] > -np.inf]
     return found[best], scores[best]
 
 
