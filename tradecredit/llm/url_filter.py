@@ -6,8 +6,9 @@ rejected URLs. Any other URL is judged by the difference of its
 log-likelihoods under the two, per character, against a threshold that is
 calibrated on decided URLs held out from training.
 
-All decided URLs are counted. The counts are kept in a fixed number of hashed
-cells, so a model has the same size over any number of URLs.
+All decided URLs are counted, those held out once the threshold is set. Counts
+are exact. A character's chance depends only on itself and the four before it,
+so each distinct run of five is judged once, in a table that URLs are joined to.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from tradecredit.session import work_root
 
 # Contexts of 0 to 4 characters.
 ORDERS = 5
-CELLS = 1 << 18
 # How many observations the shorter context's estimate weighs.
 SMOOTHING = 2.0
 HELD_OUT = 5
@@ -45,62 +45,75 @@ def decided_rule(host: Column, path: Column, rules: dict[str, bool]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def hashed_contexts(urls: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every character of every URL the cells of its contexts and of these with the character, by order.
+def character_runs(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every URL the position of the URL, and the byte with the four before it as one number.
 
-    Also the number of characters of each URL. Contexts never reach into the
-    URL before; they start with a mark instead.
+    The byte itself comes last. Runs never reach into the URL before; they
+    start with zeros instead.
     """
     texts = [b"\x00" * (ORDERS - 1) + (u.as_py() or b"") for u in urls]
     sizes = np.array([len(t) - ORDERS + 1 for t in texts], np.int64)
-    codes = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
-    starts = np.cumsum(sizes + ORDERS - 1) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    contexts, grams = np.empty((ORDERS, len(at)), np.int64), np.empty((ORDERS, len(at)), np.int64)
-    context = np.full(len(at), 0x9E3779B97F4A7C15, np.uint64)
-    spread = lambda x: ((x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - 18)
-    for order in range(ORDERS):
-        if order:
-            context = (context ^ codes[at - order]) * np.uint64(0x100000001B3) + np.uint64(order)
-        contexts[order] = spread(context)
-        grams[order] = spread((context ^ codes[at] ^ np.uint64(0x5555)) * np.uint64(0xC2B2AE3D27D4EB4F))
-    return contexts, grams, sizes
-
-
-def log_likelihoods(contexts: np.ndarray, grams: np.ndarray, sizes: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Each URL's mean log-likelihood per character under the counts ``seen`` (of contexts, of grams)."""
-    chance = np.full(contexts.shape[1], 1 / 256)
-    for context, gram in zip(contexts, grams):
-        # Cells can be shared, which must not make a chance exceed 1.
-        chance = (np.minimum(seen[1][gram], seen[0][context]) + SMOOTHING * chance) / (seen[0][context] + SMOOTHING)
-    total = np.zeros(len(sizes))
-    np.add.at(total, np.repeat(np.arange(len(sizes)), sizes), np.log(chance))
-    return total / np.maximum(sizes, 1)
-
-
-def count_cells(urls: DataFrame) -> np.ndarray:
-    """Counts of contexts and grams over ``(url, allowed)``, for rejected and accepted URLs."""
-
-    def count(batches):
-        seen = np.zeros((2, 2, CELLS), np.int64)
+    codes = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(sizes.sum()) + (owner + 1) * (ORDERS - 1)
+    return owner, sum(codes[at - back] << 8 * back for back in range(ORDERS))
+
+
+def runs_of(urls: DataFrame) -> DataFrame:
+    """``(url_id, run, n)``: how often each run stands in each URL of ``(url_id, url)``."""
+
+    def split(batches):
         for batch in batches:
-            contexts, grams, sizes = hashed_contexts(batch["url"])
-            allowed = np.repeat(batch["allowed"].to_numpy(zero_copy_only=False).astype(bool), sizes)
-            for side in (0, 1):
-                for kind, cells in enumerate((contexts, grams)):
-                    seen[side, kind] += np.bincount(cells[:, allowed == side].ravel(), minlength=CELLS)
-        cells = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"cell": cells, "n": seen.ravel()[cells]})
+            for begin in range(0, len(batch), 1024):
+                part = batch.slice(begin, 1024)
+                owner, run = character_runs(part["url"])
+                # The position and the run fit into one number.
+                both, n = np.unique(owner << 8 * ORDERS | run, return_counts=True)
+                ids = part["url_id"].to_numpy()[both >> 8 * ORDERS]
+                yield pa.RecordBatch.from_pydict({"url_id": ids, "run": both & ((1 << 8 * ORDERS) - 1), "n": n})
+
+    return urls.select("url_id", "url").mapInArrow(split, "url_id long, run long, n long")
+
 
-    totals = urls.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(4 * CELLS)
-    seen[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return seen.reshape(2, 2, CELLS)
+def totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row the sum of the counts of all rows with its key."""
+    _, place = np.unique(keys, return_inverse=True)
+    return np.bincount(place, counts)[place]
+
+
+def run_ratios(seen: DataFrame, sides: list[str]) -> DataFrame:
+    """The log-likelihood of each run's last character under each of the counts ``sides``, as ``(run, *sides)``.
+
+    ``seen`` has one row for each distinct run. The counts of contexts of up
+    to one character are sent to every task, as there are at most 65,536.
+    Longer contexts lie within the group of runs that share the two
+    characters before the last.
+    """
+    pairs = seen.groupBy((F.col("run") % 65536).alias("pair")).agg(*[F.sum(s).alias(s) for s in sides]).toArrow()
+    short = np.zeros((len(sides), 256, 256))
+    for table, side in zip(short, sides):
+        table.ravel()[pairs["pair"].to_numpy()] = pairs[side].to_numpy()
+
+    def judge(group: pa.Table) -> pa.Table:
+        run, out = group["run"].to_numpy(), {}
+        before, last = run >> 8 & 255, run & 255
+        for table, side in zip(short, sides):
+            counts = group[side].to_numpy().astype(float)
+            chance = (table.sum(0)[last] + SMOOTHING / 256) / (table.sum() + SMOOTHING)
+            chance = (table[before, last] + SMOOTHING * chance) / (table.sum(1)[before] + SMOOTHING)
+            for order in range(2, ORDERS):
+                gram = run & ((1 << 8 * (order + 1)) - 1)
+                chance = (totals(gram, counts) + SMOOTHING * chance) / (totals(gram >> 8, counts) + SMOOTHING)
+            out[side] = np.log(chance)
+        return pa.table({"run": run, **out})
+
+    kinds = ", ".join(f"{s} double" for s in sides)
+    return seen.groupBy(F.shiftright("run", 8) % 65536).applyInArrow(judge, f"run long, {kinds}")
 
 
 def best_threshold(scores: DataFrame) -> float:
     """The score that best separates accepted from rejected URLs, both sides counting alike."""
-    rows = scores.groupBy(F.round("ratio", 2).alias("at")).agg(F.count_if("allowed").alias("yes"), F.count_if(~F.col("allowed")).alias("no"))
+    rows = scores.groupBy(F.round("ratio", 2).alias("at")).agg(*[F.sum(F.when(F.col("allowed") == side, F.col("times")).otherwise(0)).alias(name) for name, side in (("yes", True), ("no", False))])
     rows = sorted(rows.collect())
     yes, no = sum(r.yes for r in rows), sum(r.no for r in rows)
     if not yes or not no:
@@ -129,17 +142,24 @@ def judge_urls(pages: DataFrame, rules: dict[str, bool]) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     judged = pages.withColumns({"host": host, "path": path}).withColumn("rule", decided_rule(F.col("host"), F.col("path"), rules))
     allowed = F.coalesce(*[F.when(F.col("rule") == r, F.lit(ok)) for r, ok in rules.items()], F.lit(None).cast("boolean"))
-    decided = judged.select(F.col("url").cast("binary").alias("url"), allowed.alias("allowed")).filter("allowed is not null")
-    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    seen = count_cells(decided.filter(~held_out))
-
-    @F.arrow_udf("double")
-    def ratio(urls: pa.Array) -> pa.Array:
-        cells = hashed_contexts(urls)
-        return pa.array(log_likelihoods(*cells, seen[1]) - log_likelihoods(*cells, seen[0]))
-
-    both = seen[0].any() and seen[1].any()
-    threshold = best_threshold(decided.filter(held_out).select("allowed", ratio("url").alias("ratio"))) if both else -1e9
-    judged = judged.withColumn("ratio", ratio(F.col("url").cast("binary")))
+    urls = judged.select(F.col("url").cast("binary").alias("url"), allowed.alias("allowed")).filter("url is not null")
+    urls = urls.groupBy("url").agg(F.first("allowed").alias("allowed"), F.count("*").alias("times"))
+    urls = urls.withColumns({"held_out": F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0, "url_id": F.monotonically_increasing_id()}).checkpoint()
+    runs = runs_of(urls)
+
+    # Counts of rejected and accepted URLs, without those held out and with them.
+    sides = {"no": ~F.col("allowed") & ~F.col("held_out"), "yes": F.col("allowed") & ~F.col("held_out"), "all_no": ~F.col("allowed"), "all_yes": F.col("allowed")}
+    counted = runs.join(urls.select("url_id", "allowed", "held_out", "times"), "url_id")
+    seen = counted.groupBy("run").agg(*[F.sum(F.when(which, F.col("n") * F.col("times")).otherwise(0)).alias(side) for side, which in sides.items()]).checkpoint()
+    ratios = run_ratios(seen, list(sides)).select("run", (F.col("yes") - F.col("no")).alias("tuning"), (F.col("all_yes") - F.col("all_no")).alias("ratio"))
+    mean = lambda name: (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name)
+    scores = runs.join(ratios, "run").groupBy("url_id").agg(mean("tuning"), mean("ratio"))
+    scores = urls.join(scores, "url_id", "left").fillna(0.0, ["tuning", "ratio"]).checkpoint()
+
+    trained = scores.filter("not held_out").agg(F.count_if("allowed"), F.count_if(~F.col("allowed"))).first()
+    decided = scores.filter("held_out and allowed is not null").select("allowed", "times", F.col("tuning").alias("ratio"))
+    threshold = best_threshold(decided) if all(trained) else -1e9
+    scores = scores.select(F.col("url").alias("_url"), F.col("ratio").alias("_ratio"))
+    judged = judged.drop("ratio").join(scores, F.col("url").cast("binary") == F.col("_url"), "left").withColumn("ratio", F.coalesce("_ratio", F.lit(0.0))).drop("_url", "_ratio")
     verdict = F.when(F.coalesce(allowed, F.col("ratio") >= threshold), "allow").otherwise("block")
     return judged.withColumn("verdict", verdict)
