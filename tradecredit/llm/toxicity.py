@@ -1,10 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents serves as examples. Words and word
-beginnings that tell toxic examples from clean ones become terms, weighted by
-TF-IDF. A document's nearest examples by cosine vote on it, each with its
-similarity, and the share of toxic votes is calibrated on the examples
-themselves, each judged by the others.
+A bounded sample of labelled documents serves as examples. Examples and
+documents are TF-IDF vectors of all their words and word beginnings, with
+document frequencies counted over the whole corpus. Terms weigh the more, the
+surer they tell toxic examples from clean ones, but none weighs nothing. A
+document's nearest examples by cosine vote on it, each with its similarity,
+and the share of toxic votes is calibrated on the examples themselves, each
+judged by the others.
 
 The examples lie in an inverted index that is cut into blocks. The greatest
 weight of each term in each block bounds the similarity of all its examples,
@@ -15,7 +17,7 @@ nearer example. The search is exact.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,10 @@ WORD = re.compile(r"\w+")
 # Beginnings of words of these lengths are terms too, as many languages inflect their endings.
 STEMS = (4, 5)
 BLOCK = 64
-# Terms considered, how sure it must be that one is more frequent in toxic examples (a log-likelihood ratio),
-# and how many times more frequent it must be. The last does not depend on the number of examples.
-CANDIDATE_TERMS, LEAST_EVIDENCE, LEAST_LIFT = 4096, 15.0, 5.0
+# What a term weighs besides its evidence, so that words that tell nothing still count in a text's length.
+LEAST_WEIGHT = 0.05
+# What the rate of toxic documents weighs against the cosines of the nearest examples.
+WEAK_VOTE = 0.1
 
 
 def terms(text: str | None) -> dict[str, int]:
@@ -54,94 +57,95 @@ def signature(text: str) -> int:
     return min(xxhash.xxh64_intdigest(r) for r in runs) >> 1
 
 
-def unit_vector(counts: dict[int, int], idf: np.ndarray) -> dict[int, float]:
-    """The TF-IDF vector of term counts, at length 1."""
-    raw = {t: (1 + np.log(n)) * idf[t] for t, n in counts.items()}
-    norm = np.sqrt(sum(w * w for w in raw.values()))
-    return {t: w / norm for t, w in raw.items()}
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, in one array."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, in term-wise lists cut into blocks of ``BLOCK`` examples."""
+    """Labelled examples as unit vectors, in term-wise lists cut into blocks of ``BLOCK`` examples.
 
-    terms: dict[str, int]
-    idf: np.ndarray
-    vectors: list[dict[int, float]]
+    ``example``, ``term`` and ``value`` have one entry for each example and each of its terms.
+    """
+
+    example: np.ndarray
+    term: InitVar[np.ndarray]
+    value: np.ndarray
+    n_terms: InitVar[int]
     toxic: np.ndarray
     weight: np.ndarray
     ids: np.ndarray
-    lists: list[tuple[np.ndarray, np.ndarray]] = field(init=False)
-    starts: np.ndarray = field(init=False)
-    greatest: np.ndarray = field(init=False)
-
-    def __post_init__(self):
-        blocks = -(-len(self.vectors) // BLOCK)
-        held: list[list[tuple[int, float]]] = [[] for _ in self.terms]
-        for at, vector in enumerate(self.vectors):
-            for term, weight in vector.items():
-                held[term].append((at, weight))
-        self.lists = [(np.array([a for a, _ in h], np.int64), np.array([w for _, w in h])) for h in held]
-        self.starts = np.array([np.searchsorted(a, np.arange(blocks + 1) * BLOCK) for a, _ in self.lists], np.int64).reshape(-1, blocks + 1)
-        self.greatest = np.zeros((len(self.terms), blocks))
-        for row, (at, weights) in zip(self.greatest, self.lists):
-            np.maximum.at(row, at // BLOCK, weights)
-
-    def nearest(self, vector: dict[int, float], k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+
+    def __post_init__(self, term: np.ndarray, n_terms: int):
+        order = np.lexsort((self.example, term))
+        self.example, self.value, term = self.example[order].astype(np.int32), self.value[order].astype(np.float32), term[order]
+        place = term.astype(np.int64) << 32 | self.example // BLOCK
+        # A part is what one block holds of one term's list.
+        self.starts = np.flatnonzero(np.diff(place, prepend=-1)).astype(np.int32)
+        self.sizes = np.diff(self.starts, append=len(place)).astype(np.int32)
+        self.block = self.example[self.starts] // BLOCK
+        self.greatest = np.maximum.reduceat(self.value, self.starts) if len(place) else self.value
+        self.parts = np.searchsorted(term[self.starts], np.arange(n_terms + 1)).astype(np.int32)
+
+    def nearest(self, term: np.ndarray, value: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine above 0, and their cosines."""
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        bounds = np.array(list(vector.values())) @ self.greatest[list(vector)]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(found) == k and bounds[block] <= cosines[-1]):
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in vector.items():
-                part = slice(self.starts[term, block], self.starts[term, block + 1])
-                at, weights = self.lists[term]
-                sums[at[part] - block * BLOCK] += weight * weights[part]
-            if without // BLOCK == block:
-                sums[without % BLOCK] = 0
+        sizes = self.parts[term + 1] - self.parts[term]
+        part, value = ranges(self.parts[term], sizes), np.repeat(value, sizes)
+        block = self.block[part]
+        blocks = -(-len(self.ids) // BLOCK)
+        # Single precision is widened, so that rounding never hides a nearer example.
+        bounds = np.bincount(block, value * self.greatest[part], blocks) * (1 + 1e-5)
+        place = np.empty(blocks, np.int64)
+        place[order := np.argsort(-bounds, kind="stable")] = np.arange(blocks)
+        found, cosines, begin, end = np.empty(0, np.int64), np.empty(0), 0, 4
+        while begin < blocks and bounds[order[begin]] > (cosines[-1] if len(found) == k else 0):
+            chosen = (place[block] >= begin) & (place[block] < end)
+            sizes = self.sizes[part[chosen]]
+            entry = ranges(self.starts[part[chosen]], sizes)
+            sums = np.bincount(self.example[entry], np.repeat(value[chosen], sizes) * self.value[entry], len(self.ids))
+            if without >= 0:
+                sums[without] = 0
             at = np.flatnonzero(sums)
-            found, cosines = np.append(found, at + block * BLOCK), np.append(cosines, sums[at])
+            found, cosines = np.append(found, at), np.append(cosines, sums[at])
             best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
+            found, cosines, begin, end = found[best], cosines[best], end, 4 * end
         return found, cosines
 
     def vote(self, near: tuple[np.ndarray, np.ndarray], prior: float) -> float:
-        """The toxic share of the votes; ``prior`` counts as one more vote."""
+        """The toxic share of the votes; ``prior`` counts as a weak vote."""
         votes = near[1] * self.weight[near[0]]
-        return float((votes @ self.toxic[near[0]] + prior) / (votes.sum() + 1))
+        return float((votes @ self.toxic[near[0]] + prior * WEAK_VOTE) / (votes.sum() + WEAK_VOTE))
 
 
 @dataclass
 class ToxicityModel:
     index: ExampleIndex
+    places: dict[str, int]
+    # By place; the last is that of terms that no example has.
+    term_weights: np.ndarray
     k: int
-    # The score of a text without any of the terms.
+    # The score of a text without any term of the examples.
     prior: float
     votes: np.ndarray
     rates: np.ndarray
 
-    def counts(self, text: str | None) -> dict[int, int]:
-        words = WORD.findall((text or "").lower())
-        distinct = set(words)
-        known = self.index.terms
-        if not any(w in known for w in distinct) and not any(w[:n] + "*" in known for n in STEMS for w in distinct):
-            return {}
-        return {known[t]: n for t, n in terms(text).items() if t in known}
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
+    def score(self, text: str | None) -> tuple[float, list[int]]:
         """The calibrated score and the ids of the examples it rests on."""
-        if not counts:
+        counts = terms(text)
+        place = np.fromiter((self.places.get(t, -1) for t in counts), np.int64, len(counts))
+        value = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.term_weights[place]
+        known = place >= 0
+        if not known.any():
             return self.prior, []
-        near = self.index.nearest(unit_vector(counts, self.index.idf), self.k)
+        near = self.index.nearest(place[known], value[known] / np.sqrt(value @ value), self.k)
         return float(np.interp(self.index.vote(near, self.prior), self.votes, self.rates)), self.index.ids[near[0]].tolist()
 
 
-def calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray, bins: int = 10) -> tuple[np.ndarray, np.ndarray]:
+def calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of a rising curve from votes to the observed rate of toxic examples."""
     order = np.argsort(votes, kind="stable")
-    parts = [p for p in np.array_split(order, bins) if len(p)]
+    parts = [p for p in np.array_split(order, max(10, len(order) // 40)) if len(p)]
     at = np.array([np.average(votes[p], weights=weight[p]) for p in parts])
     rate = np.array([np.average(toxic[p], weights=weight[p]) for p in parts])
     return np.concatenate([[0.0], at, [1.0]]), np.maximum.accumulate(np.concatenate([[0.0], rate, [rate[-1]]]))
@@ -160,7 +164,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, most: int) -> Dat
 
 
 def learn(documents: DataFrame, labels: DataFrame, most_examples: int = 3000, k: int = 15) -> ToxicityModel | None:
-    """Fit on a sample of ``labels(doc_id, toxic)``; null without toxic examples that share terms."""
+    """Fit on a sample of ``labels(doc_id, toxic)``; null without toxic examples."""
     work_root(documents.sparkSession)
     examples = labelled_examples(documents, labels, most_examples)
     shares = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -168,71 +172,83 @@ def learn(documents: DataFrame, labels: DataFrame, most_examples: int = 3000, k:
     if not taken.get(1):
         return None
 
-    def toxic_terms(batches):
-        total: dict[str, int] = {}
-        for batch in batches:
-            for text in batch["text"]:
-                for term in terms(text.as_py()):
-                    total[term] = total.get(term, 0) + 1
-        yield pa.RecordBatch.from_pydict({"term": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64())})
-
-    often = examples.filter("toxic = 1").select("text").mapInArrow(toxic_terms, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    often = often.filter(F.col("n") >= max(3, taken[1] // 200)).orderBy(F.desc("n"), "term").limit(CANDIDATE_TERMS).collect()
-    place = {r.term: i for i, r in enumerate(often)}
-
-    @F.arrow_udf("array<struct<term int, n int>>")
+    @F.arrow_udf("array<struct<term string, n int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        found = [[{"term": place[t], "n": n} for t, n in terms(text.as_py()).items() if t in place] for text in texts]
-        return pa.array(found, pa.list_(pa.struct([("term", pa.int32()), ("n", pa.int32())])))
+        found = [[{"term": t, "n": n} for t, n in terms(text.as_py()).items()] for text in texts]
+        return pa.array(found, pa.list_(pa.struct([("term", pa.string()), ("n", pa.int32())])))
 
-    # At most one number for each example and candidate term; kept as arrays, as there can be millions.
+    # The terms of a bounded number of examples; kept as arrays, as there can be millions.
     rows = examples.select("doc_id", "toxic", counted("text").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
     lists, toxic = rows["terms"].combine_chunks(), rows["toxic"].to_numpy().astype(int)
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     example = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
-    term, n = (lists.flatten().field(i).to_numpy() for i in (0, 1))
-    weight = np.where(toxic == 1, shares[1] / taken[1], shares.get(0, 0) / max(1, taken.get(0, 0)))
-    held = np.zeros((2, len(place)))
-    np.add.at(held, (toxic[example], term), 1)
-    chosen = np.flatnonzero(toxic_evidence(held, taken.get(0, 0), taken[1]) >= LEAST_EVIDENCE)
-    if not len(chosen):
+    if not len(example):
         return None
-    new = {int(old): i for i, old in enumerate(chosen)}
-    idf = np.log(1 + len(toxic) / held.sum(0)[chosen])
-    counts: list[dict[int, int]] = [{} for _ in toxic]
-    telling = np.isin(term, chosen)
-    for i, t, times in zip(example[telling], term[telling], n[telling]):
-        counts[i][new[int(t)]] = int(times)
-    some = np.array([bool(c) for c in counts])
-    prior = float((weight * toxic)[~some].sum() / max(1.0, weight[~some].sum()))
-    names = {r.term: new[i] for i, r in enumerate(often) if i in new}
+    coded, n = lists.flatten().field(0).dictionary_encode(), lists.flatten().field(1).to_numpy()
+    term, places = coded.indices.to_numpy(), {t: i for i, t in enumerate(coded.dictionary.to_pylist())}
     ids = rows["doc_id"].to_numpy()
-    index = ExampleIndex(names, idf, [unit_vector(c, idf) for c in counts if c], toxic[some], weight[some], ids[some])
-    votes = np.array([index.vote(index.nearest(v, k, i), prior) for i, v in enumerate(index.vectors)])
-    return ToxicityModel(index, k, prior, *calibrate(votes, index.toxic, index.weight))
+    del rows, lists, coded
+    held = np.stack([np.bincount(term[toxic[example] == side], minlength=len(places)) for side in (0, 1)])
+    weights = term_weights(document_frequencies(documents, places), held, taken.get(0, 0), taken[1])
+    weight = np.where(toxic == 1, shares[1] / taken[1], shares.get(0, 0) / max(1, taken.get(0, 0)))
+    return fit(example, term, n, places, weights, toxic, weight, ids, k)
 
 
-def toxic_evidence(held: np.ndarray, clean: int, toxic: int) -> np.ndarray:
-    """Log-likelihood ratio of each term's counts in clean and toxic examples; 0 for terms that are not clearly more frequent in toxic ones."""
-    sizes, total = np.array([[clean], [toxic]], float), held.sum(0)
-    expected = np.maximum(sizes * total / sizes.sum(), 1e-12)
-    without = np.maximum(sizes - expected, 1e-12)
-    ratio = 2 * (held * np.log(np.maximum(held, 1e-12) / expected) + (sizes - held) * np.log(np.maximum(sizes - held, 1e-12) / without)).sum(0)
-    return np.where(held[1] / max(1, toxic) >= LEAST_LIFT * held[0] / max(1, clean), ratio, 0)
+def fit(example, term, n, places, weights, toxic, weight, ids, k: int) -> ToxicityModel:
+    """The model of examples that hold ``term`` ``n`` times each."""
+    prior = float(np.average(toxic, weights=weight))
+    value = (1 + np.log(n)) * weights[term]
+    value /= np.sqrt(np.bincount(example, value**2, len(toxic)))[example]
+    index = ExampleIndex(example, term, value, len(places), toxic, weight, ids)
+    ends = np.searchsorted(example, np.arange(len(toxic) + 1))
+    votes = np.array([index.vote(index.nearest(term[a:b], value[a:b], k, i), prior) for i, (a, b) in enumerate(zip(ends, ends[1:]))])
+    return ToxicityModel(index, places, weights, k, prior, *calibrate(votes, toxic, weight))
+
+
+def document_frequencies(documents: DataFrame, places: dict[str, int]) -> np.ndarray:
+    """In how many of all documents each term stands, by place; the last number is that of all documents."""
+
+    def count(batches):
+        found = np.zeros(len(places) + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                held = [places[t] for t in terms(text.as_py()) if t in places]
+                found[held] += 1
+                found[-1] += 1
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"place": at, "n": found[at]})
+
+    rows = documents.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(places) + 1)
+    total[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def term_weights(frequencies: np.ndarray, held: np.ndarray, clean: int, toxic: int) -> np.ndarray:
+    """Each term's inverse document frequency times its evidence; the last is for terms that no example has.
+
+    The evidence is the difference of the log odds in toxic and clean
+    examples, in standard errors. A term that no example has counts as one of
+    a single document without evidence.
+    """
+    idf = np.log(1 + frequencies[-1] / np.maximum(1, np.append(frequencies[:-1], 1)))
+    odds = np.log((held[1] + 0.5) / (toxic - held[1] + 0.5)) - np.log((held[0] + 0.5) / (clean - held[0] + 0.5))
+    error = np.sqrt(sum(1 / (h + 0.5) + 1 / (size - h + 0.5) for h, size in zip(held, (clean, toxic))))
+    return idf * (LEAST_WEIGHT + np.append(np.abs(odds) / error, 0))
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     """``struct<score double, examples array<long>>`` for each text: from 0 to 1, and the labelled documents behind it.
 
-    A null or empty text, and one without any known term, gets the rate of
-    toxic documents among such texts and no examples; without a model the
+    A null or empty text, and one without any term of the examples, gets
+    the rate of toxic documents and no examples; without a model the
     score is 0.
     """
     kind = pa.struct([("score", pa.float64()), ("examples", pa.list_(pa.int64()))])
 
     @F.arrow_udf("score double, examples array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = (model.score(model.counts(t.as_py())) if model else (0.0, []) for t in texts)
+        found = (model.score(t.as_py()) if model else (0.0, []) for t in texts)
         return pa.array([{"score": score, "examples": examples} for score, examples in found], kind)
 
     return scored(text)
