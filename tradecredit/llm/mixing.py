@@ -5,7 +5,8 @@ whole as often as the share allows, and one more time with a probability that
 makes up the rest. Which documents are taken once more is decided by Pareto
 order: each draws random odds, divided by the odds of its inclusion, and the
 lowest are taken until their words fill the rest of the share. The size of
-the sample is fixed that way, while each document keeps its own probability.
+the sample is fixed that way. All documents of a source have the same
+probability, so within a source this is a plain random sample.
 
 The sums behind the cut are taken over narrow ranges of the random number, so
 a source that holds a third of all rows is never ordered in one task.
