@@ -1,7 +1,8 @@
 """Training-data jobs over a folder of Parquet tables, each with the parameters used in production.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id,
-toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradecredit.llm.collision_search import nearest_by_collisions
+from tradecredit.llm.language_id import language, learn_languages
+from tradecredit.llm.lexical_search import search_texts
 from tradecredit.llm.licenses import license_notices
 from tradecredit.llm.mixing import mix
 from tradecredit.llm.packing import pack, token_pieces
 from tradecredit.llm.pivot_search import top_k_inner_product
+from tradecredit.llm.resampling import resample
 from tradecredit.llm.sharding import assign_shards
 from tradecredit.llm.simhash import near_duplicates
 from tradecredit.llm.surrogates import with_surrogates
@@ -101,3 +105,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn(documents, labels.filter(~held_out(F.col("doc_id"))))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), "found.examples")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, by ranked word search."""
+    return search_texts(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, learned from four fifths of the documents that have one."""
+    documents = _read(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    filters = learn_languages(documents.filter(~unseen))
+    found = documents.select("doc_id", unseen.alias("held_out"), language(F.col("text"), filters).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the longer documents, drawn to resemble the benchmark's texts."""
+    return resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
