@@ -23,11 +23,12 @@ from tradecredit.session import work_root
 # ASCII digits and letters, the latter in lower case, and all that is not ASCII; the rest parts words.
 _WORDS = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else b + 32 if 65 <= b < 91 else 32 for b in range(256))
 # Words of queries that are searched for at once.
-QUERY_TERMS = 1 << 20
+QUERY_TERMS = 1 << 16
 # Vector entries of the documents that are indexed together, and of the block summaries that are kept.
 INDEX_ENTRIES = 1 << 18
 SUMMARY_ENTRIES = 1 << 23
-BLOCK = 32
+# A list has up to so many blocks, of about so many documents or more.
+BLOCKS, BLOCK = 64, 32
 # Documents are compared in so many dimensions to find similar ones.
 DIMENSIONS = 16
 # How far a document's length counts, in hundredths.
@@ -69,20 +70,19 @@ class BlockIndex:
             return self.kept[term]
         listed = self.documents[self.lists[term] : self.lists[term + 1]]
         # Every document joins the most similar of some that stand for the list.
-        centres = self.place[listed[::BLOCK]]
-        block = np.unique((self.place[listed] @ centres.T).argmax(axis=1), return_inverse=True)[1]
+        centres = self.place[listed[:: max(BLOCK, -(-len(listed) // BLOCKS))]]
+        block = (self.place[listed] @ centres.T).argmax(axis=1)
         at, _ = self.entries(listed)
-        key = np.repeat(block, self.sizes[listed]).astype(np.int64) << 32 | self.term[at]
-        order = np.argsort(key)
-        key = key[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        greatest = np.maximum.reduceat(self.value[at][order], first)
-        key = key[first]
-        found = listed, block, (key & 0xFFFFFFFF).astype(np.int32), greatest, np.flatnonzero(np.diff(key >> 32, prepend=-1))
+        table = np.zeros((len(centres), len(self.greatest)), np.int64)
+        np.maximum.at(table.ravel(), np.repeat(block * len(self.greatest), self.sizes[listed]) + self.term[at], self.value[at])
+        # At least 1 for the list's own term, so that every block has an entry.
+        table[:, term] = np.maximum(table[:, term], 1)
+        place = np.flatnonzero(table)
+        found = listed, block, place % len(self.greatest), table.ravel()[place], np.searchsorted(place, np.arange(len(centres)) * len(self.greatest))
         if self.held > SUMMARY_ENTRIES:
             self.kept, self.held = {}, 0
         self.kept[term] = found
-        self.held += len(first)
+        self.held += len(place)
         return found
 
     def search(self, asked: np.ndarray, times: np.ndarray, k: int, best: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,9 @@ class BlockIndex:
             bounds = np.add.reduceat(query[summary] * greatest, begins)
             ranked, begin, end = np.argsort(-bounds, kind="stable"), 0, 1
             while begin < len(ranked) and bounds[ranked[begin]] >= least:
-                documents = listed[np.isin(block, ranked[begin:end])]
+                chosen = np.zeros(len(ranked), bool)
+                chosen[ranked[begin:end]] = True
+                documents = listed[chosen[block]]
                 documents = documents[~met[documents]]
                 met[documents] = True
                 if len(documents):
