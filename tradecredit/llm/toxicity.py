@@ -8,46 +8,68 @@ document's nearest examples by cosine vote on it, each with its similarity,
 and the share of toxic votes is calibrated on the examples themselves, each
 judged by the others.
 
-The examples lie in an inverted index that is cut into blocks. The greatest
-weight of each term in each block bounds the similarity of all its examples,
-so blocks are evaluated from the highest bound down until none can hold a
-nearer example. The search is exact.
+The examples lie in an inverted index that is cut into blocks. A text's rare
+terms are summed up over their lists. What its common terms can add to a block
+is bounded by their greatest weights there, so only blocks that may hold one of
+the nearest examples are evaluated in full. The search is exact.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import InitVar, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradecredit.llm.span_crc import ranges
 from tradecredit.session import work_root
 
 WORD = re.compile(r"\w+")
+# ASCII letters, digits, and all that is not ASCII make up words.
+_WORDS = bytes(b if 48 <= b < 58 or 97 <= b < 123 or b > 127 else 32 for b in range(256))
 # Beginnings of words of these lengths are terms too, as many languages inflect their endings.
 STEMS = (4, 5)
 BLOCK = 64
+# A term that one in so many examples has is common.
+COMMON = 16
+# Longer texts are scored, but don't serve as examples.
+LONGEST_EXAMPLE = 200_000
+# Distinct words whose hashes a Python worker keeps.
+REMEMBERED_WORDS = 300_000
+_MARKS: dict[bytes, bytes] = {}
 # What a term weighs besides its evidence, so that words that tell nothing still count in a text's length.
 LEAST_WEIGHT = 0.05
 # What the rate of toxic documents weighs against the cosines of the nearest examples.
 WEAK_VOTE = 0.1
 
 
-def terms(text: str | None) -> dict[str, int]:
-    """Counts of the words of a text and, marked with ``*``, of their beginnings."""
-    counts: dict[str, int] = {}
-    for word in WORD.findall((text or "").lower()):
-        counts[word] = counts.get(word, 0) + 1
-    for word, n in list(counts.items()):
-        for size in STEMS:
-            if len(word) > size:
-                stem = word[:size] + "*"
-                counts[stem] = counts.get(stem, 0) + n
-    return counts
+def word_marks(word: bytes) -> bytes:
+    """Hashes of a word and, marked with ``*``, of its beginnings, 8 bytes each."""
+    text = word.decode()
+    parts = [word, *(text[:size] + "*" for size in STEMS if len(text) > size)]
+    return b"".join([xxhash.xxh64_digest(p) for p in parts])
+
+
+def marked_words(text: str | None) -> tuple[list[bytes], Counter]:
+    """The hashes of each distinct word of a text, and how often it stands there."""
+    counts = Counter((text or "").lower().encode().translate(_WORDS).split())
+    if len(_MARKS) > REMEMBERED_WORDS:
+        _MARKS.clear()
+    return [_MARKS.get(word) or _MARKS.setdefault(word, word_marks(word)) for word in counts], counts
+
+
+def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words and word beginnings of a text, sorted, and how often each stands there."""
+    marks, counts = marked_words(text)
+    sizes = np.fromiter(map(len, marks), np.int64, len(marks)) // 8
+    term, place = np.unique(np.frombuffer(b"".join(marks), np.uint64), return_inverse=True)
+    return term, np.bincount(place, np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), sizes), len(term)).astype(np.int64)
 
 
 def signature(text: str) -> int:
@@ -57,16 +79,19 @@ def signature(text: str) -> int:
     return min(xxhash.xxh64_intdigest(r) for r in runs) >> 1
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, as many as its size, in one array."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+def places(known: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """Where each term stands among the sorted ``known`` ones; -1 for others."""
+    at = np.minimum(np.searchsorted(known, term), len(known) - 1)
+    return np.where(known[at] == term, at, -1)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, in term-wise lists cut into blocks of ``BLOCK`` examples.
+    """Labelled examples as unit vectors, in term-wise lists and in blocks of ``BLOCK`` examples.
 
-    ``example``, ``term`` and ``value`` have one entry for each example and each of its terms.
+    ``example``, ``term`` and ``value`` have one entry for each example and each
+    of its terms. A term that many examples have is stored as one row with a
+    place for every example, and with its greatest value in each block.
     """
 
     example: np.ndarray
@@ -78,39 +103,41 @@ class ExampleIndex:
     ids: np.ndarray
 
     def __post_init__(self, term: np.ndarray, n_terms: int):
-        order = np.lexsort((self.example, term))
-        self.example, self.value, term = self.example[order].astype(np.int32), self.value[order].astype(np.float32), term[order]
-        place = term.astype(np.int64) << 32 | self.example // BLOCK
-        # A part is what one block holds of one term's list.
-        self.starts = np.flatnonzero(np.diff(place, prepend=-1)).astype(np.int32)
-        self.sizes = np.diff(self.starts, append=len(place)).astype(np.int32)
-        self.block = self.example[self.starts] // BLOCK
-        self.greatest = np.maximum.reduceat(self.value, self.starts) if len(place) else self.value
-        self.parts = np.searchsorted(term[self.starts], np.arange(n_terms + 1)).astype(np.int32)
+        blocks = -(-len(self.ids) // BLOCK)
+        common = np.bincount(term, minlength=n_terms) * COMMON >= len(self.ids)
+        self.row = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        self.rows = np.zeros((int(common.sum()), blocks * BLOCK), np.float32)
+        often = common[term]
+        self.rows[self.row[term[often]], self.example[often]] = self.value[often]
+        # Rounded up, so that rounding never hides a nearer example.
+        self.greatest = self.rows.reshape(len(self.rows), blocks, BLOCK).max(axis=2, initial=0) * np.float32(1 + 1e-5)
+        order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+        self.lists = np.searchsorted(term[order], np.arange(n_terms + 1))
+        self.example, self.value = self.example[order], self.value[order]
 
     def nearest(self, term: np.ndarray, value: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the highest cosine above 0, and their cosines."""
-        sizes = self.parts[term + 1] - self.parts[term]
-        part, value = ranges(self.parts[term], sizes), np.repeat(value, sizes)
-        block = self.block[part]
-        blocks = -(-len(self.ids) // BLOCK)
-        # Single precision is widened, so that rounding never hides a nearer example.
-        bounds = np.bincount(block, value * self.greatest[part], blocks) * (1 + 1e-5)
-        place = np.empty(blocks, np.int64)
-        place[order := np.argsort(-bounds, kind="stable")] = np.arange(blocks)
-        found, cosines, begin, end = np.empty(0, np.int64), np.empty(0), 0, 4
-        while begin < blocks and bounds[order[begin]] > (cosines[-1] if len(found) == k else 0):
-            chosen = (place[block] >= begin) & (place[block] < end)
-            sizes = self.sizes[part[chosen]]
-            entry = ranges(self.starts[part[chosen]], sizes)
-            sums = np.bincount(self.example[entry], np.repeat(value[chosen], sizes) * self.value[entry], len(self.ids))
-            if without >= 0:
-                sums[without] = 0
-            at = np.flatnonzero(sums)
-            found, cosines = np.append(found, at), np.append(cosines, sums[at])
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines, begin, end = found[best], cosines[best], end, 4 * end
-        return found, cosines
+        sizes = self.lists[term + 1] - self.lists[term]
+        entry = ranges(self.lists[term], sizes)
+        sums = np.bincount(self.example[entry], np.repeat(value, sizes) * self.value[entry], self.rows.shape[1]).astype(float).reshape(-1, BLOCK)
+        if without >= 0:
+            sums[without // BLOCK, without % BLOCK] = -np.inf
+        row = self.row[term]
+        row, value = row[row >= 0], value[row >= 0].astype(np.float32)
+        # The rare terms give each example a sum that common terms only add to. What they add to a block is bounded.
+        least = np.partition(sums.ravel(), -k)[-k] if sums.size > k else 0
+        near = np.flatnonzero(sums.max(axis=1) + value @ self.greatest[row] >= least)
+        if 2 * len(near) > len(sums):  # then whole rows are faster
+            near, rows = np.arange(len(sums)), self.rows[row]
+        else:
+            rows = self.rows.reshape(len(self.rows), len(sums), BLOCK)[row[:, None], near].reshape(len(row), len(near) * BLOCK)
+        cosines = sums[near].ravel() + value @ rows
+        found = np.flatnonzero(cosines > 0)
+        if len(found) > k:
+            found = found[cosines[found] >= np.partition(cosines[found], -k)[-k]]
+        ids = near[found // BLOCK] * BLOCK + found % BLOCK
+        best = np.lexsort((ids, -cosines[found]))[:k]
+        return ids[best], cosines[found][best]
 
     def vote(self, near: tuple[np.ndarray, np.ndarray], prior: float) -> float:
         """The toxic share of the votes; ``prior`` counts as a weak vote."""
@@ -121,7 +148,8 @@ class ExampleIndex:
 @dataclass
 class ToxicityModel:
     index: ExampleIndex
-    places: dict[str, int]
+    # The sorted terms of all examples.
+    terms: np.ndarray
     # By place; the last is that of terms that no example has.
     term_weights: np.ndarray
     k: int
@@ -132,10 +160,10 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The calibrated score and the ids of the examples it rests on."""
-        counts = terms(text)
-        place = np.fromiter((self.places.get(t, -1) for t in counts), np.int64, len(counts))
-        value = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.term_weights[place]
+        term, n = terms(text)
+        place = places(self.terms, term)
         known = place >= 0
+        value = (1 + np.log(n)) * self.term_weights[place]
         if not known.any():
             return self.prior, []
         near = self.index.nearest(place[known], value[known] / np.sqrt(value @ value), self.k)
@@ -158,7 +186,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, most: int) -> Dat
     sample = labels.filter("toxic = 1").orderBy(*by_chance).limit(most).union(labels.filter("toxic = 0").orderBy(*by_chance).limit(most))
     mark = F.arrow_udf(lambda texts: pa.array([signature(t.as_py()) for t in texts], pa.int64()), "long")
     # At most twice ``most`` short rows.
-    found = documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"))
+    found = documents.select("doc_id", "text").filter(F.length("text") <= LONGEST_EXAMPLE).join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"))
     found = found.select("doc_id", "toxic", "text", mark("text").alias("mark"))
     return found.groupBy("mark").agg(F.min_by(F.struct("doc_id", "toxic", "text"), "doc_id").alias("one")).select("one.*").checkpoint()
 
@@ -172,54 +200,54 @@ def learn(documents: DataFrame, labels: DataFrame, most_examples: int = 3000, k:
     if not taken.get(1):
         return None
 
-    @F.arrow_udf("array<struct<term string, n int>>")
+    @F.arrow_udf("struct<term array<long>, n array<long>>")
     def counted(texts: pa.Array) -> pa.Array:
-        found = [[{"term": t, "n": n} for t, n in terms(text.as_py()).items()] for text in texts]
-        return pa.array(found, pa.list_(pa.struct([("term", pa.string()), ("n", pa.int32())])))
-
-    # The terms of a bounded number of examples; kept as arrays, as there can be millions.
-    rows = examples.select("doc_id", "toxic", counted("text").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
-    lists, toxic = rows["terms"].combine_chunks(), rows["toxic"].to_numpy().astype(int)
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    example = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
+        found = [terms(text.as_py()) for text in texts]
+        offsets = pa.array(np.cumsum([0, *(len(t) for t, _ in found)]), pa.int32())
+        parts = [pa.array(np.concatenate([np.empty(0, np.int64), *c]).view(np.int64)) for c in ([t.view(np.int64) for t, _ in found], [n for _, n in found])]
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, p) for p in parts], names=["term", "n"])
+
+    # A bounded number of texts of bounded length.
+    rows = examples.select("doc_id", "toxic", counted.asNondeterministic()("text").alias("c")).select("doc_id", "toxic", "c.*").orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
+    toxic, ids = rows["toxic"].to_numpy().astype(int), rows["doc_id"].to_numpy()
+    example = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["term"]).to_numpy())
     if not len(example):
         return None
-    coded, n = lists.flatten().field(0).dictionary_encode(), lists.flatten().field(1).to_numpy()
-    term, places = coded.indices.to_numpy(), {t: i for i, t in enumerate(coded.dictionary.to_pylist())}
-    ids = rows["doc_id"].to_numpy()
-    del rows, lists, coded
-    held = np.stack([np.bincount(term[toxic[example] == side], minlength=len(places)) for side in (0, 1)])
-    weights = term_weights(document_frequencies(documents, places), held, taken.get(0, 0), taken[1])
+    known, term = np.unique(pc.list_flatten(rows["term"]).to_numpy().view(np.uint64), return_inverse=True)
+    n = pc.list_flatten(rows["n"]).to_numpy()
+    del rows
+    held = np.stack([np.bincount(term[toxic[example] == side], minlength=len(known)) for side in (0, 1)])
+    weights = term_weights(document_frequencies(documents, known), held, taken.get(0, 0), taken[1])
     weight = np.where(toxic == 1, shares[1] / taken[1], shares.get(0, 0) / max(1, taken.get(0, 0)))
-    return fit(example, term, n, places, weights, toxic, weight, ids, k)
+    return fit(example, term, n, known, weights, toxic, weight, ids, k)
 
 
-def fit(example, term, n, places, weights, toxic, weight, ids, k: int) -> ToxicityModel:
+def fit(example, term, n, known, weights, toxic, weight, ids, k: int) -> ToxicityModel:
     """The model of examples that hold ``term`` ``n`` times each."""
     prior = float(np.average(toxic, weights=weight))
     value = (1 + np.log(n)) * weights[term]
     value /= np.sqrt(np.bincount(example, value**2, len(toxic)))[example]
-    index = ExampleIndex(example, term, value, len(places), toxic, weight, ids)
+    index = ExampleIndex(example, term, value, len(known), toxic, weight, ids)
     ends = np.searchsorted(example, np.arange(len(toxic) + 1))
     votes = np.array([index.vote(index.nearest(term[a:b], value[a:b], k, i), prior) for i, (a, b) in enumerate(zip(ends, ends[1:]))])
-    return ToxicityModel(index, places, weights, k, prior, *calibrate(votes, toxic, weight))
+    return ToxicityModel(index, known, weights, k, prior, *calibrate(votes, toxic, weight))
 
 
-def document_frequencies(documents: DataFrame, places: dict[str, int]) -> np.ndarray:
+def document_frequencies(documents: DataFrame, known: np.ndarray) -> np.ndarray:
     """In how many of all documents each term stands, by place; the last number is that of all documents."""
 
     def count(batches):
-        found = np.zeros(len(places) + 1, np.int64)
+        found = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                held = [places[t] for t in terms(text.as_py()) if t in places]
-                found[held] += 1
+                place = places(known, np.frombuffer(b"".join(marked_words(text.as_py())[0]), np.uint64))
+                found[place[place >= 0]] += 1  # once for each place, though beginnings repeat
                 found[-1] += 1
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"place": at, "n": found[at]})
 
     rows = documents.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(len(places) + 1)
+    total = np.zeros(len(known) + 1)
     total[rows["place"].to_numpy()] = rows["n"].to_numpy()
     return total
 
