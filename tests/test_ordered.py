@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from builders import ledger
 from tradecredit.operators import analytics as A
 from tradecredit.operators import gates as G
 from tradecredit.operators import replay as RP
@@ -36,7 +37,8 @@ def snapshot_facts(folder):
     for f in glob.glob(f"{folder}/*.parquet"):
         con.execute(f"CREATE VIEW {os.path.basename(f)[:-8]} AS SELECT * FROM read_parquet('{f}')")
     ctes = ",\n".join(_strip_comments((SQL_DIR / f"{n}.sql").read_text()) for n in ("current_versions", "screening"))
-    cur = con.execute(f"WITH {ctes} SELECT * FROM f2")
+    lines = "SELECT doc_id, count(*) FILTER (purchase_order IS NULL) AS n FROM purchase_invoice_items GROUP BY doc_id"
+    cur = con.execute(f"WITH {ctes} SELECT f2.*, coalesce(n, 1) AS line_weight FROM f2 LEFT JOIN ({lines}) USING (doc_id)")
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 
@@ -104,8 +106,9 @@ def brute_force_replay(facts, order, carry=True, trace=None, supplier_trace=None
                 reason = "credit_limit" if t == "Purchase Order" else "billing_limit"
             else:
                 reason = "within_limit"
-            if reason not in ("credit_limit", "billing_limit", "unknown_party"):
-                st[k] += amt
+            weight = r["line_weight"] if t == "Purchase Invoice" else 1
+            if reason not in ("credit_limit", "billing_limit", "unknown_party") and weight:
+                st[k] += amt * weight
                 st[hk] = True
         else:
             reason = "not_gated"
@@ -120,6 +123,14 @@ def test_replay_matches_brute_force_fold(spark, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize(("orders", "reasons"), [([None, None], ["no_history", "billing_limit", "billing_limit"]), (["PO-1", "PO-2"], ["no_history"] * 3)])
+def test_a_purchase_invoice_counts_once_for_each_line_without_an_order(spark, orders, reasons):
+    submissions = [{"doc_type": "Purchase Invoice", "doc_id": f"PI-{i}", "party_id": "S", "amount": 60} for i in range(3)]
+    lines = [{"doc_id": f"PI-{i}", "idx": j, "purchase_order": o} for i in range(3) for j, o in enumerate(orders)]
+    led = ledger(spark, suppliers=[{"supplier_id": "S", "billing_limit": 100}], submissions=submissions, purchase_invoice_items=lines)
+    assert [r.reason for r in RP.replay(led, AS_OF).orderBy("event_id").collect()] == reasons
+
+
 def test_replay_reports_match_brute_force(spark, folder):
     facts = snapshot_facts(folder)
     def key(r):

@@ -6,6 +6,8 @@ from decimal import Decimal
 from builders import ledger, limit_rows
 
 from tradecredit.operators import analytics as A
+from tradecredit.operators import queues as Q
+from tradecredit.operators import receivables as V
 from tradecredit.operators.backtest import backtest_sales_gates
 from tradecredit.operators.receivables import allocate_advances, customer_payment_record
 
@@ -116,3 +118,46 @@ def test_backtest_sees_the_ledger_just_before_each_submission(spark):
         "I": ("no_history", None, None),
         "K": ("overdue_limit", 20, 20),
     }
+
+
+def one_character_apart(a: str, b: str) -> bool:
+    short, long = sorted((a, b), key=len)
+    if len(long) - len(short) > 1 or a == b:
+        return False
+    return any(short[:i] + short[i + (len(a) == len(b)) :] == long[:i] + long[i + 1 :] for i in range(len(long)))
+
+
+def test_customers_under_nearly_equal_names(spark):
+    """Against a comparison of all pairs; the names are made up."""
+    names = ["Nordal Foods", " nordahl  FOODS", "nordahl food", "Nordal foods", "x", "y", "xy", "abcd", "abdc", "Žito d.o.o.", "zito d.o.o.", "alone", "", "aab", "ab"]
+    led = ledger(spark, customers=[{"customer_id": f"C{i:02}", "customer_name": n, "credit_limits": limit_rows(("A", 10 + i))} for i, n in enumerate(names)])
+    clean = [" ".join(n.lower().split()) for n in names]
+    groups = {n: {n} for n in clean if n}
+    for a in list(groups):
+        for b in list(groups):
+            if one_character_apart(a, b) and groups[a] is not groups[b]:
+                groups[a] |= groups[b]
+                for n in groups[a]:
+                    groups[n] = groups[a]
+    want = {tuple(sorted(g)): sorted(f"C{i:02}" for i, n in enumerate(clean) if n in g) for g in groups.values() if len(g) > 1}
+    found = A.near_duplicate_customers(led).collect()
+    assert {tuple(r.names): r.customer_ids for r in found} == want
+    assert all(r.first_id == r.customer_ids[0] and r.credit_limit == sum(10 + int(i[1:]) for i in r.customer_ids) for r in found)
+
+
+def test_unpaid_share_of_a_hand_worked_group(spark):
+    """Paid after 1 day, open since 2 days, paid after 3 days: two thirds are unpaid after 1 day, none after 3."""
+    day = date(2026, 1, 1)
+    bills = [
+        {"doc_id": "A", "posting_date": day, "outstanding_amount": 0, "modified": datetime(2026, 1, 2, tzinfo=timezone.utc)},
+        {"doc_id": "B", "posting_date": date(2026, 1, 8), "outstanding_amount": 5},
+        {"doc_id": "C", "posting_date": day, "outstanding_amount": 0, "modified": datetime(2026, 1, 4, tzinfo=timezone.utc)},
+    ]
+    found = V.payment_survival(ledger(spark, sales_invoices=[{"customer_id": "X", **b} for b in bills]), date(2026, 1, 10)).collect()
+    assert [(r.days, r.at_risk, r.paid, round(r.unpaid_share, 9)) for r in sorted(found)] == [(1, 3, 1, round(2 / 3, 9)), (3, 1, 1, 0)]
+
+
+def test_least_limits_of_a_queue(spark):
+    orders = [{"doc_type": "Sales Order", "party_id": "X", "amount": a} for a in (60, -20, 50)] + [{"doc_type": "Sales Invoice", "party_id": "X", "amount": 999}]
+    row, = Q.queue_credit_limits(ledger(spark, submissions=orders)).collect()
+    assert (row.party_id, row.company, row.needed_limit, row.current_limit) == ("X", "A", 90, 0)

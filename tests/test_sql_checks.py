@@ -26,7 +26,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 4)
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, list):
         return tuple(norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
@@ -35,7 +35,12 @@ def norm(v):
 
 
 def rows(records):
-    return sorted((tuple(norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(norm(x) for x in r) for r in records), key=lambda r: repr([round(x, 4) if isinstance(x, float) else x for x in r]))
+
+
+def same(a, b):
+    """Equal, with floating-point numbers equal to within a millionth."""
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b))
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -57,4 +62,6 @@ def test_job_matches_its_sql_check(spark, folder, duck, name):
     df = job(name)(spark, folder)
     cur = duck.execute(ORACLES[name])
     assert df.columns == [d[0] for d in cur.description]
-    assert rows(df.collect()) == rows(cur.fetchall())
+    found, wanted = rows(df.collect()), rows(cur.fetchall())
+    assert len(found) == len(wanted)
+    assert [(a, b) for a, b in zip(found, wanted) if not same(a, b)] == []

@@ -18,6 +18,7 @@ from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
 from tradecredit.operators import ranks as RK
+from tradecredit.operators.components import component_ids
 from tradecredit.operators.dominance import dominance_counts
 from tradecredit.sources.ledger import Ledger
 from tradecredit.sources.schemas import DOCUMENT_TABLES, MONEY, PARTY_COLUMN, TOTAL
@@ -264,21 +265,65 @@ def orphan_references(ledger: Ledger) -> DataFrame:
     return linked.unionByName(blank).groupBy("source", "fault").agg(F.sum("links").alias("links"))
 
 
-def duplicate_customers(ledger: Ledger) -> DataFrame:
-    """Names under which two or more customers are registered, with joint limits and exposure.
-
-    Names compare in lower case with white space trimmed and collapsed. The
-    gates judge each id alone, so such a customer is granted credit twice.
-    """
+def customer_names(ledger: Ledger) -> DataFrame:
+    """Customers' names in lower case with white space trimmed and collapsed; empty ones are left out."""
     name = F.trim(F.regexp_replace(F.lower("customer_name"), r"(?U)\s+", " "))
+    return ledger.customers.select("customer_id", name.alias("name")).filter("name != ''")
+
+
+def joint_positions(named: DataFrame, ledger: Ledger, key: str, *more: Column) -> DataFrame:
+    """The customers that ``named(customer_id, <key>)`` puts together, with the sums of their limits and exposure."""
     limits = L.customer_credit_limit(ledger.customers).groupBy("customer_id").agg(F.sum("credit_limit").alias("credit_limit"))
     figures = E.customer_figures(ledger).select("customer_id", "net_exposure")
-    named = ledger.customers.select("customer_id", name.alias("name")).filter("name != ''")
-    joint = named.join(limits, "customer_id", "left").join(figures, "customer_id", "left").groupBy("name").agg(
+    return named.join(limits, "customer_id", "left").join(figures, "customer_id", "left").groupBy(key).agg(
         F.array_sort(F.collect_set("customer_id")).alias("customer_ids"),
         F.coalesce(X.total(F.sum("credit_limit")), X.zero_total()).alias("credit_limit"),
         F.coalesce(X.total(F.sum("net_exposure")), X.zero_total()).alias("exposure"),
+        *more,
     )
+
+
+def near_duplicate_customers(ledger: Ledger) -> DataFrame:
+    """Groups of customers whose names are one character apart, directly or through others.
+
+    Two names are one replacement apart if they are equal without the
+    character at one place, and one insertion apart if one equals the other
+    without some character. Both are plain equalities, so no pairs are compared.
+    """
+    named = customer_names(ledger)
+    names = named.select("name").distinct()
+    place = F.explode(F.sequence(F.lit(1), F.char_length("name"))).alias("place")
+    shorter = names.select("name", place).withColumn("rest", F.concat(F.expr("left(name, place - 1)"), F.expr("substring(name, place + 1)")))
+    # All names with one rest and place are close, so a link from each to the first is enough.
+    firsts = shorter.groupBy("rest", "place").agg(F.min("name").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    replaced = shorter.join(firsts, ["rest", "place"]).select(F.col("name").alias("a"), F.col("first").alias("b"))
+    inserted = shorter.join(names.select(F.col("name").alias("rest")), "rest").select(F.col("name").alias("a"), F.col("rest").alias("b"))
+    groups = component_ids(replaced.union(inserted)).toDF("name", "group")
+    groups = groups.union(groups.select("group", "group").distinct())
+    joint = joint_positions(named.join(groups, "name"), ledger, "group", F.array_sort(F.collect_set("name")).alias("names"))
+    return joint.select(F.get("customer_ids", F.lit(0)).alias("first_id"), "names", "customer_ids", "credit_limit", "exposure")
+
+
+def duplicate_supplier_bills(ledger: Ledger) -> DataFrame:
+    """Bills that a supplier's invoices name more than once, whatever their case and punctuation."""
+    bill = F.trim(F.regexp_replace(F.lower("bill_no"), r"[^\p{L}\p{Nd}]+", " "))
+    invoices = ledger.current("purchase_invoices").filter(X.submitted() & (F.col("is_return") == 0) & ~X.blank(F.col("supplier_id")))
+    entered = invoices.withColumn("bill", bill).filter("bill != ''").groupBy("supplier_id", "bill").agg(
+        F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
+        (F.min("grand_total") == F.max("grand_total")).alias("same_total"),
+        X.total(F.sum("grand_total")).alias("grand_total"),
+        X.total(F.sum("outstanding_amount")).alias("outstanding_amount"),
+    )
+    return entered.filter(F.size("doc_ids") > 1)
+
+
+def duplicate_customers(ledger: Ledger) -> DataFrame:
+    """Names under which two or more customers are registered, with joint limits and exposure.
+
+    Names compare in lower case with white space trimmed and collapsed. The
+    gates judge each id alone, so such a customer is granted credit twice.
+    """
+    joint = joint_positions(customer_names(ledger), ledger, "name")
     return joint.filter(F.size("customer_ids") > 1)
 
 

@@ -200,6 +200,14 @@ def supplier_order_total(ledger: Ledger) -> DataFrame:
     return _sum_by(po, "supplier_id", F.col("grand_total"), "order_total", "orders")
 
 
+def direct_lines(items: DataFrame) -> DataFrame:
+    """Lines, and lines that name no purchase order, of each invoice that has lines. Copied lines count."""
+    return items.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("purchase_order").isNull()).alias("direct_lines"),
+    )
+
+
 def invoice_line_weights(ledger: Ledger, also: tuple[str, ...] = ()) -> DataFrame:
     """How many times each submitted purchase invoice counts toward direct billing.
 
@@ -208,10 +216,7 @@ def invoice_line_weights(ledger: Ledger, also: tuple[str, ...] = ()) -> DataFram
     count as lines. Line counts are aggregated per invoice before the join, so
     the join is one row to one row. ``also`` names more invoice columns to keep.
     """
-    items = ledger.raw("purchase_invoice_items").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("purchase_order").isNull()).alias("direct_lines"),
-    )
+    items = direct_lines(ledger.raw("purchase_invoice_items"))
     inv = ledger.current("purchase_invoices").filter(X.submitted())
     out = inv.join(items, "doc_id", "left").select(
         "doc_id",

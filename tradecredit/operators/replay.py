@@ -9,8 +9,9 @@ later documents of that party are judged against:
 * an allowed sales invoice with a positive amount adds it to unpaid invoices;
 * an allowed purchase order adds its amount to the supplier's order total and
   gives the supplier order history;
-* an allowed purchase invoice adds its amount to direct billing and gives the
-  supplier billing history.
+* an allowed purchase invoice adds its amount to direct billing, once for each
+  of its lines that name no order (once if it has no lines), and gives the
+  supplier billing history. If all its lines name an order it does neither.
 
 Blocked documents add nothing; limits, roles and overdue figures stay at the
 snapshot. This is a fold, not a running sum: with 100 available, orders of
@@ -23,22 +24,19 @@ parallel scan of :mod:`tradecredit.operators.scan`, which splits a busy
 party across many tasks. The resulting figures are fed back into the same
 ``when`` chains the snapshot screening uses
 (:func:`tradecredit.operators.gates.decide`), so the gate rules exist once.
-:func:`step` is the same rule for one row and one party's running figures;
-the stream uses it inside its per-party state.
+A stream judges its micro-batches the same way, each from the figures that the
+one before left (:func:`judge_in_order`).
 """
 
 from __future__ import annotations
 
-import sys
 from datetime import date
-from decimal import Decimal
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField
 
 from tradecredit.functions import expressions as X
+from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import scan as SC
 from tradecredit.sources.ledger import Ledger
@@ -54,18 +52,6 @@ BILLING = 4     # purchase invoice past the static steps: billing history agains
 ORDER_BY_TIME = ("submitted_at", "doc_type", "doc_id", "event_id")
 ORDER_BY_ARRIVAL = ("received_at", "event_id")
 
-# The fold runs in Python workers. Shipping this module's functions by value
-# lets executors run them without the package installed on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOLD_FIELDS = [
-    StructField("added", TOTAL),
-    StructField("billed", TOTAL),
-    StructField("has_orders", BooleanType()),
-    StructField("has_billing", BooleanType()),
-]
-
-
 def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
     """Add to rows with reduced limits the columns the fold reads: ``fold_mode``, ``fold_amount``, ``fold_base``,
     ``fold_limit``, ``fold_ok`` and the party key ``fold_side``.
@@ -75,14 +61,15 @@ def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
     """
     snap = G.decide(facts, gates, prefix="snap_")
     doc = F.col("doc_type")
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
+    amount = X.total(F.coalesce(F.col("amount"), F.lit(0).cast(MONEY)) * F.col("line_weight"))
     available = G.available_credit_col()
     gated = doc.isin(*gates)
     # Purchase documents decided before the history step (unknown party, no
     # cap, bypass role) keep that decision; the fold still adds them if allowed.
     static_reasons = ("unknown_party", "no_limit", "bypass")
     mode = (
-        F.when(doc.isin(G.SALES_ORDER, G.DELIVERY_NOTE), F.lit(CREDIT))
+        F.when(F.col("line_weight") == 0, F.lit(STATIC))  # judged, but changes no figure
+        .when(doc.isin(G.SALES_ORDER, G.DELIVERY_NOTE), F.lit(CREDIT))
         .when(doc == G.SALES_INVOICE, F.lit(INVOICE))
         .when(doc == G.PURCHASE_ORDER, F.lit(ORDERS))
         .when(doc == G.PURCHASE_INVOICE, F.lit(BILLING))
@@ -108,32 +95,6 @@ def fold_inputs(facts: DataFrame, gates: tuple[str, ...]) -> DataFrame:
     )
 
 
-def step(mode: int, amount: Decimal, available, base, limit, ok: bool, state: list) -> bool:
-    """Judge one row against the running state ``[added, billed, has_orders, has_billing]``
-    and update the state. Returns whether the row is allowed."""
-    if mode == CREDIT:
-        allowed = bool(ok) and amount <= available - state[0]
-        if allowed:
-            state[0] += amount
-    elif mode == INVOICE:
-        allowed = bool(ok)
-        if allowed and amount > 0:
-            state[0] += amount
-    elif mode == ORDERS or mode == BILLING:
-        i = 0 if mode == ORDERS else 1
-        if ok is not None:
-            allowed = bool(ok)
-        else:
-            history = base is not None or state[2 + i]
-            allowed = (not history) or ((base or Decimal(0)) + state[i] < limit)
-        if allowed:
-            state[i] += amount
-            state[2 + i] = True
-    else:
-        allowed = bool(ok)
-    return allowed
-
-
 def apply_fold(rows: DataFrame) -> DataFrame:
     """Recompute each decision with the figures as they stood when the row was judged."""
     customer = F.col("fold_side") == "customer"
@@ -153,38 +114,60 @@ def apply_fold(rows: DataFrame) -> DataFrame:
     )
 
 
-def replay_rows(
-    ledger: Ledger,
-    as_of: date,
-    gates: tuple[str, ...] = G.ALL_GATES,
-    order: tuple[str, ...] = ORDER_BY_TIME,
+def line_weights(items: DataFrame) -> DataFrame:
+    """``(doc_id, line_weight)`` of purchase invoices with lines; those without count once."""
+    return E.direct_lines(items).select("doc_id", F.col("direct_lines").alias("line_weight"))
+
+
+def from_opening(rows: DataFrame, opening: DataFrame) -> DataFrame:
+    """Rows with their party's figures raised by ``opening(fold_lane, party_id, opened)``."""
+    lane, opened = F.col("fold_lane"), F.col("opened")
+
+    def raised(figure: str, of: str) -> Column:
+        more = (lane == of) & opened.isNotNull()
+        return F.when(more, X.total(F.coalesce(F.col(figure), X.zero_total()) + opened)).otherwise(F.col(figure))
+
+    figures = {"exposure": raised("exposure", "c"), "order_total": raised("order_total", "po"), "direct_billing": raised("direct_billing", "pi")}
+    return rows.join(opening, ["fold_lane", "party_id"], "left").withColumns(figures).drop("opened")
+
+
+def judge_in_order(
+    subs: DataFrame,
+    lookups: tuple[DataFrame, DataFrame],
+    weights: DataFrame,
+    gates: tuple[str, ...],
+    order: tuple[str, ...],
+    opening: DataFrame | None = None,
 ) -> DataFrame:
-    """Every submission with its snapshot decision (``snap_*``) and its replay decision.
+    """Each submission with its decision, where allowed ones count for later ones of the party.
 
-    Also carries ``available_before``: the available credit of the row's
-    party and company when it was judged (sales documents).
+    ``lookups`` is the snapshot of :func:`tradecredit.operators.gates.snapshot`
+    and ``weights`` comes from :func:`line_weights`. ``opening`` holds what
+    earlier runs added to it, by party and lane. ``counted`` is what the
+    document adds itself, null if nothing.
     """
-    lookups = G.snapshot(ledger, as_of, gates)
     doc = F.col("doc_type")
     lane = (
-        F.when(F.col("fold_side") == "customer", F.lit("c"))
+        F.when(doc.isin(*G.CUSTOMER_SIDE), F.lit("c"))
         .when(doc == G.PURCHASE_ORDER, F.lit("po"))
         .when(doc == G.PURCHASE_INVOICE, F.lit("pi"))
     )
+    weight = F.when(doc == G.PURCHASE_INVOICE, F.coalesce("line_weight", F.lit(1))).otherwise(F.lit(1)).cast("bigint")
 
-    def inputs(subs: DataFrame, facts: tuple[DataFrame, DataFrame]) -> DataFrame:
-        return fold_inputs(G.reduce_limits(G.with_facts(subs, None, None, facts, split_blank=False)), gates).withColumn("fold_lane", lane)
+    def inputs(subs: DataFrame, facts: tuple[DataFrame, DataFrame], opening: DataFrame | None) -> DataFrame:
+        rows = G.reduce_limits(G.with_facts(subs, None, None, facts, split_blank=False)).withColumn("fold_lane", lane)
+        return fold_inputs(from_opening(rows, opening) if opening is not None else rows, gates)
 
     # Rows without a party or a gate are decided without figures, so their
     # branch of the plan reads no ledger.
-    subs = ledger.submissions
     moves = F.coalesce(doc.isin(*gates) & ~X.blank(F.col("party_id")), F.lit(False))
-    moving = inputs(subs.filter(moves), lookups)
+    weighed = subs.filter(moves).join(weights, "doc_id", "left").withColumn("line_weight", weight)
+    moving = inputs(weighed, lookups, opening)
     empty = tuple(df.filter("false") for df in lookups)
-    still = inputs(subs.filter(~moves), empty).withColumns(
+    still = inputs(subs.filter(~moves).withColumn("line_weight", F.lit(1).cast("bigint")), empty, None).withColumns(
         {"added": X.zero_total(), "billed": X.zero_total(), "has_orders": F.lit(False), "has_billing": F.lit(False)}
     )
-    chunks = int(ledger.submissions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = int(subs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane_col = F.col("fold_lane")
     folded = SC.parallel_fold(moving, order, chunks).withColumns(
         {
@@ -194,9 +177,24 @@ def replay_rows(
             "has_billing": (lane_col == "pi") & F.col("fold_h"),
         }
     ).drop("fold_s", "fold_h")
-    out = apply_fold(folded.unionByName(still))
-    out = G.decide(out, gates)
-    return out.withColumn("available_before", G.available_credit_col())
+    out = G.decide(apply_fold(folded.unionByName(still)), gates)
+    adds = F.col("fold_side").isNotNull() & F.col("allowed") & (F.col("fold_mode") != STATIC) & ((F.col("fold_mode") != INVOICE) | (F.col("fold_amount") > 0))
+    return out.withColumns({"available_before": G.available_credit_col(), "counted": F.when(adds, F.col("fold_amount"))})
+
+
+def replay_rows(
+    ledger: Ledger,
+    as_of: date,
+    gates: tuple[str, ...] = G.ALL_GATES,
+    order: tuple[str, ...] = ORDER_BY_TIME,
+) -> DataFrame:
+    """Every submission with its snapshot decision (``snap_*``) and its replay decision.
+
+    Also carries ``available_before``: the available credit of the row's
+    party and company when it was judged (sales documents).
+    """
+    weights = line_weights(ledger.raw("purchase_invoice_items"))
+    return judge_in_order(ledger.submissions, G.snapshot(ledger, as_of, gates), weights, gates, order)
 
 
 def replay(ledger: Ledger, as_of: date, gates: tuple[str, ...] = G.ALL_GATES) -> DataFrame:

@@ -21,6 +21,7 @@ from tradecredit.operators import backtest as B
 from tradecredit.operators import exposure as E
 from tradecredit.operators import gates as G
 from tradecredit.operators import limits as L
+from tradecredit.operators import queues as Q
 from tradecredit.operators import receivables as V
 from tradecredit.operators import replay as RP
 from tradecredit.operators import report as R
@@ -251,6 +252,34 @@ def customer_payment_record(spark: SparkSession, folder: str) -> DataFrame:
     return V.customer_payment_record(_ledger(spark, folder))
 
 
+def payment_survival(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return V.payment_survival(_ledger(spark, folder), as_of)
+
+
+def cash_forecast(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    return V.cash_forecast(_ledger(spark, folder), as_of)
+
+
+def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return V.customer_statements(_ledger(spark, folder))
+
+
+def queue_credit_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.queue_credit_limits(_ledger(spark, folder))
+
+
+def split_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.split_orders(_ledger(spark, folder))
+
+
+def near_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return A.near_duplicate_customers(_ledger(spark, folder))
+
+
+def duplicate_supplier_bills(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_supplier_bills(_ledger(spark, folder))
+
+
 def backtest_sales_gates(spark: SparkSession, folder: str) -> DataFrame:
     return B.backtest_sales_gates(_ledger(spark, folder))
 

@@ -4,7 +4,7 @@ Each ``sql/<job>.sql`` file states what the job of that name returns, in a
 different shape from the Spark plan (correlated subqueries and a ``QUALIFY``
 per table instead of grouped passes and joins), so comparing the two checks
 the plan. A file may start with ``-- uses: a, b``, naming shared CTE files
-(``current_versions``, ``screening``) that are put in front of its own CTEs.
+(such as ``current_versions``) that are put in front of its own CTEs.
 The tables are expected as views under their own names.
 """
 
@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-SHARED = ("current_versions", "screening")
+SHARED = ("current_versions", "payment_times", "screening")
 _CTE_START = re.compile(r"^\s*\w+\s+AS\s*\(", re.IGNORECASE)
 
 

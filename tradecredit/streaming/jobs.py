@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tradecredit.operators import gates as G
 from tradecredit.plans.tables import SNAPSHOT_DATE, new_run, output_dir
@@ -25,9 +25,10 @@ from tradecredit.streaming import screening as S
 # Bounds a micro-batch, so that a first run works off a backlog in steps.
 FILES_PER_BATCH = 100
 
-DECISION_STREAM = StructType(
+DECISION_FILES = StructType(
     schemas.DECISION.fields
-    + [StructField("submitted_at", schemas.SUBMISSIONS["submitted_at"].dataType), StructField("received_at", schemas.SUBMISSIONS["received_at"].dataType)]
+    + [schemas.SUBMISSIONS[c] for c in ("submitted_at", "received_at")]
+    + [StructField("batch_id", IntegerType()), StructField("attempt", StringType())]
 )
 
 
@@ -72,24 +73,28 @@ def stream_submissions(
     the ledger's own submissions table.
     """
     out = out or new_run(output_dir(spark, "stream_submissions", folder))
-    lookups = S.write_snapshot(spark, Ledger.load(spark, folder), as_of, f"{out}/snapshot")
+    S.write_snapshot(spark, Ledger.load(spark, folder), as_of, out)
     stream = S.dedup_submissions(S.read_submissions(spark, source or table_path(folder, "submissions"), max_files))
-    decisions = S.screen_stream(stream, lookups, gates)
     _run(
-        decisions.writeStream.format("parquet")
+        stream.writeStream.foreachBatch(lambda batch, batch_id: S.screen_batch(batch, batch_id, out, gates))
         .option("checkpointLocation", f"{out}/checkpoints/decisions")
         .trigger(availableNow=True)
-        .start(f"{out}/decisions")
+        .start()
     )
-    blocked = spark.readStream.schema(DECISION_STREAM).parquet(f"{out}/decisions").filter(~F.col("allowed")).drop("allowed")
     _run(
-        blocked.writeStream.format("parquet")
+        decision_stream(spark, out).filter(~F.col("allowed")).drop("allowed")
+        .writeStream.format("parquet")
         .partitionBy("reason")
         .option("checkpointLocation", f"{out}/checkpoints/rejections")
         .trigger(availableNow=True)
         .start(f"{out}/rejections")
     )
-    return spark.read.schema(DECISION_STREAM).parquet(f"{out}/decisions").select(*G.DECISION_COLUMNS)
+    return S.committed(spark.read.schema(DECISION_FILES).parquet(f"{out}/decisions"), out).select(*G.DECISION_COLUMNS)
+
+
+def decision_stream(spark: SparkSession, out: str) -> DataFrame:
+    """The decisions that :func:`stream_submissions` stored in ``out``, as a stream."""
+    return S.committed(spark.readStream.schema(DECISION_FILES).parquet(f"{out}/decisions"), out)
 
 
 def stream_dedup_submissions(
@@ -118,7 +123,7 @@ def stream_decision_counts(
     """Hourly counts of streamed decisions by document type and reason, updated as windows change."""
     out = out or new_run(output_dir(spark, "stream_decision_counts", folder))
     stream_submissions(spark, folder, as_of, f"{out}/screened", source, max_files)
-    decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{out}/screened/decisions")
+    decisions = decision_stream(spark, f"{out}/screened")
     return _newest_updates(S.decision_counts(decisions), out, ("window_start", "doc_type", "reason"))
 
 
@@ -133,7 +138,7 @@ def stream_rejection_latency(
     """How long blocked documents waited from submission to decision, per hour of arrival."""
     out = out or new_run(output_dir(spark, "stream_rejection_latency", folder))
     stream_submissions(spark, folder, as_of, f"{out}/screened", source, max_files)
-    decisions = spark.readStream.schema(DECISION_STREAM).parquet(f"{out}/screened/decisions")
+    decisions = decision_stream(spark, f"{out}/screened")
     return _newest_updates(S.rejection_waits(decisions), out, ("window_start",))
 
 

@@ -2,11 +2,11 @@
 
 * :func:`dedup_submissions` passes each submission event on once, keeping
   every event id seen as state.
-* :func:`screen_stream` judges submissions as they arrive. Each party's
-  exposure is carried from one micro-batch to the next in
-  ``applyInPandasWithState`` state, so the outcome equals an in-order replay
-  by arrival time, whatever the batch sizes, and a restart from the
-  checkpoint neither repeats nor skips an event.
+* :func:`screen_batch` judges submissions as they arrive. What each party's
+  allowed documents have added is kept as a table, which every micro-batch
+  starts from and replaces. A batch is judged by the parallel replay, so a
+  party with most of its rows spans many tasks. The outcome equals an in-order
+  replay by arrival time, whatever the batch sizes.
 * :func:`decision_counts` keeps hourly counts of decisions by event time,
   with a five-day watermark for late rows.
 * :func:`rejection_waits` keeps hourly figures of how long blocked documents
@@ -24,6 +24,7 @@ re-aggregating the ledger.
 from __future__ import annotations
 
 import sys
+import uuid
 from datetime import date
 from decimal import Decimal
 from typing import Iterator
@@ -34,12 +35,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradecredit.functions import expressions as X
 from tradecredit.operators import gates as G
 from tradecredit.operators import replay as RP
-from tradecredit.operators.replay import step as fold_step
+from tradecredit.session import work_root
 from tradecredit.sources import schemas
 from tradecredit.sources.ledger import Ledger
 
@@ -48,15 +49,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LATE_HORIZON = "5 days"
 
-PARTY_STATE = StructType(
-    [
-        StructField("added", StringType()),
-        StructField("billed", StringType()),
-        StructField("has_orders", BooleanType()),
-        StructField("has_billing", BooleanType()),
-    ]
-)
-
+COMMITS = "batch_id int, attempt string"
+PARTY_FIGURES = "fold_lane string, party_id string, opened decimal(38,4)"
 
 def read_stream(spark: SparkSession, schema: StructType, source: str, max_files: int | None = None) -> DataFrame:
     """A Parquet stream with a declared schema.
@@ -89,64 +83,36 @@ def dedup_submissions(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["event_id"])
 
 
-def _dec(v) -> Decimal:
-    return v if isinstance(v, Decimal) else Decimal(str(v))
-
-
-def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Judge one party's rows of a micro-batch in arrival order, carrying state."""
-    parts = list(pdfs)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(pdf) > 1:
-        pdf = pdf.sort_values(["received_at", "event_id"], kind="stable")
-    side = key[0]
-    if side is None:
-        st = [Decimal(0), Decimal(0), False, False]
-    elif state.exists:
-        a, b, ho, hb = state.get
-        st = [Decimal(a), Decimal(b), bool(ho), bool(hb)]
-    else:
-        st = [Decimal(0), Decimal(0), False, False]
-    n = len(pdf)
-    added, billed, has_orders, has_billing = [None] * n, [None] * n, [None] * n, [None] * n
-    cols = [pdf[c].tolist() for c in ("fold_mode", "fold_amount", "fold_available", "fold_base", "fold_limit", "fold_ok")]
-    for i, (mode, amount, available, base, limit, ok) in enumerate(zip(*cols)):
-        added[i], billed[i], has_orders[i], has_billing[i] = st
-        if side is None:
-            continue
-        fold_step(
-            int(mode),
-            _dec(amount),
-            _dec(available),
-            None if pd.isna(base) else _dec(base),
-            None if pd.isna(limit) else _dec(limit),
-            None if pd.isna(ok) else bool(ok),
-            st,
-        )
-    if side is not None:
-        state.update((str(st[0]), str(st[1]), st[2], st[3]))
-    yield pdf.assign(added=added, billed=billed, has_orders=has_orders, has_billing=has_billing)
+def committed(rows: DataFrame, out: str) -> DataFrame:
+    """The rows of a stored table (or a stream of it) that belong to finished micro-batches."""
+    # One row for each micro-batch.
+    commits = rows.sparkSession.read.parquet(f"{out}/commits")
+    return rows.join(F.broadcast(commits), ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
-def screen_stream(
-    stream: DataFrame,
-    lookups: tuple[DataFrame, DataFrame],
-    gates: tuple[str, ...] = G.ALL_GATES,
-) -> DataFrame:
-    """Decisions for a deduplicated submission stream, exposure carried per party.
+def screen_batch(batch: DataFrame, batch_id: int, out: str, gates: tuple[str, ...] = G.ALL_GATES) -> None:
+    """Judge one micro-batch of deduplicated submissions against the snapshot in ``out`` and what was allowed since.
 
-    ``lookups`` is the materialised snapshot (party facts and user roles).
-    The result carries the decision columns plus ``submitted_at`` and
-    ``received_at``.
+    Decisions and the new party figures go into folders of this attempt, and
+    a line in ``commits`` makes them count. A batch that failed half-way is
+    judged again from the same figures; one that was finished is left alone.
     """
-    facts = G.with_facts(stream, None, None, lookups, split_blank=False)
-    inputs = RP.fold_inputs(G.reduce_limits(facts), gates).drop("snap_allowed", "snap_reason")
-    out_schema = StructType(inputs.schema.fields + RP.FOLD_FIELDS)
-    folded = inputs.groupBy("fold_side", "party_id").applyInPandasWithState(
-        fold_group, out_schema, PARTY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    decided = G.decide(RP.apply_fold(folded), gates)
-    return decided.select(*G.DECISION_COLUMNS, "submitted_at", "received_at")
+    spark = batch.sparkSession
+    work_root(spark)
+    subs = batch.checkpoint()  # also completes the state of the deduplication
+    done = spark.read.parquet(f"{out}/commits")
+    if not done.filter(F.col("batch_id") == batch_id).isEmpty():
+        return
+    state = spark.read.parquet(f"{out}/state")
+    before = committed(state.filter(F.col("batch_id") == done.agg(F.max("batch_id")).scalar()), out)
+    lookups = spark.read.parquet(f"{out}/snapshot/facts"), spark.read.parquet(f"{out}/snapshot/users")
+    judged = RP.judge_in_order(subs, lookups, spark.read.parquet(f"{out}/snapshot/weights"), gates, RP.ORDER_BY_ARRIVAL, before)
+    attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    judged.select(*G.DECISION_COLUMNS, "submitted_at", "received_at", "fold_lane", "counted").write.parquet(f"{out}/decisions/{attempt}")
+    added = spark.read.parquet(f"{out}/decisions/{attempt}").filter("counted is not null").select("fold_lane", "party_id", F.col("counted").alias("opened"))
+    before.unionByName(added).groupBy("fold_lane", "party_id").agg(X.total(F.sum("opened")).alias("opened")).write.parquet(f"{out}/state/{attempt}")
+    line = spark.createDataFrame([(batch_id, attempt.rpartition("=")[2])], COMMITS)
+    line.coalesce(1).write.mode("append").parquet(f"{out}/commits")
 
 
 def decision_counts(decisions: DataFrame) -> DataFrame:
@@ -255,12 +221,14 @@ def exposure_deltas(versions: DataFrame) -> DataFrame:
     )
 
 
-def write_snapshot(spark: SparkSession, ledger: Ledger, as_of: date, path: str) -> tuple[DataFrame, DataFrame]:
-    """Materialise the screening snapshot once; a restart reuses the stored one."""
+def write_snapshot(spark: SparkSession, ledger: Ledger, as_of: date, out: str) -> None:
+    """Store the screening snapshot once, with empty party figures; a restart uses the stored one."""
     try:
-        return spark.read.parquet(f"{path}/facts"), spark.read.parquet(f"{path}/users")
+        spark.read.parquet(f"{out}/commits")
     except AnalysisException:
         facts, users = G.snapshot(ledger, as_of)
-        facts.write.mode("overwrite").parquet(f"{path}/facts")
-        users.write.mode("overwrite").parquet(f"{path}/users")
-        return spark.read.parquet(f"{path}/facts"), spark.read.parquet(f"{path}/users")
+        weights = RP.line_weights(ledger.raw("purchase_invoice_items")).filter("line_weight <> 1")
+        for name, table in (("facts", facts), ("users", users), ("weights", weights)):
+            table.write.mode("overwrite").parquet(f"{out}/snapshot/{name}")
+        spark.createDataFrame([], PARTY_FIGURES).write.mode("overwrite").parquet(f"{out}/state/batch_id=-1/attempt=start")
+        spark.createDataFrame([(-1, "start")], COMMITS).coalesce(1).write.parquet(f"{out}/commits")
