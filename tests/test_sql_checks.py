@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tradecredit.plans import jobs, tables
+from tradecredit.plans import history, jobs, tables
 from tradecredit.plans.oracles import oracle_queries
 from tradecredit.streaming import jobs as streams
 
@@ -16,7 +16,7 @@ ORACLES = oracle_queries()
 
 
 def job(name):
-    for module in (jobs, tables, streams):
+    for module in (jobs, tables, history, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

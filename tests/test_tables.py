@@ -7,7 +7,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
-from tradecredit.plans import tables
+from tradecredit.plans import history, tables
+from tradecredit.sources import schemas
 from tradecredit.sources.ledger import Ledger
 
 
@@ -89,3 +90,17 @@ def test_reading_fails_on_a_column_type_mismatch(spark):
         read_table(spark, src, "user_roles").collect()
     pq.write_table(pa.table({"user_id": ["u1"], "role": ["Buyer"]}), f"{src}/user_roles.parquet")
     assert read_table(spark, src, "user_roles").collect()[0].role == "Buyer"
+
+
+def test_history_gives_the_ledger_of_any_instant_from_few_partitions(spark, data_dir, tmp_path):
+    folder, out = os.path.join(data_dir, "odd"), str(tmp_path)
+    before = history.ledger_history(spark, folder, out=out)
+    for at in (datetime(2024, 5, 31, 23, 59, tzinfo=timezone.utc), tables.MERGE_CUTOFF, datetime(2026, 6, 20, tzinfo=timezone.utc)):
+        want, got = tables.ledger_as_of_time(spark, folder, at), history.ledger_at(spark, out, at)
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    ended = {path.split("ended=")[1].split("/")[0] for path in got.inputFiles()}
+    assert ended and min(ended) >= "2026-06"
+    versions = tables.ledger_versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
+    history.add_versions(spark, out, versions.filter("modified > '2025-11-01' and hash(doc_id) % 3 = 0"))
+    again = history.read_history(spark, out)
+    assert again.count() == before.count() and again.exceptAll(before).isEmpty()

@@ -122,7 +122,7 @@ def ingest_ledger(spark: SparkSession, folder: str, out: str | None = None) -> D
     return stats
 
 
-def _versions(ledger: Ledger) -> DataFrame:
+def ledger_versions(ledger: Ledger) -> DataFrame:
     """All stored versions of the six document tables in one common shape."""
     out = None
     for t in schemas.DOCUMENT_TABLES:
@@ -158,7 +158,7 @@ def merge_ledger_versions(
     the merged state.
     """
     out = new_run(out or output_dir(spark, "merge_ledger_versions", folder))
-    versions = _versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
+    versions = ledger_versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
     cut = F.lit(cutoff)
     initial = latest_versions(versions.filter(F.col("modified") < cut), ("doc_table", "doc_id")).select(*VERSION_COLUMNS)
     initial.write.partitionBy("doc_table").parquet(f"{out}/state_initial")
@@ -170,7 +170,7 @@ def merge_ledger_versions(
 
 def ledger_as_of_time(spark: SparkSession, folder: str, at: datetime = datetime(2025, 12, 31, tzinfo=timezone.utc)) -> DataFrame:
     """The current-state ledger as it stood at instant ``at``."""
-    versions = _versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
+    versions = ledger_versions(Ledger.load(spark, folder, schemas.DOCUMENT_TABLES))
     return versions_at(versions, at, ("doc_table", "doc_id")).select(*VERSION_COLUMNS)
 
 
