@@ -14,6 +14,7 @@ import re
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -130,12 +131,14 @@ def scan_text(text: bytes | None, phrases: tuple[tuple[str, str], ...]) -> dict:
     places, base, labels, free, tagged = [], set(), set(), [], False
     for end, (length, phrase, label) in _automaton(phrases).iter(line):
         if phrase:
-            places.append(line.count(" ", 0, end - length + 1))
+            places.append(end - length + 1)
             base.add(phrase)
         if label:
             labels.add(label)
             free.append(freedom(label))
         tagged |= label is None
+    if places:  # from characters to words
+        places = np.searchsorted(np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32), places).tolist()
     for expression in _EXPRESSION.findall(text) if tagged else ():
         if value := evaluate(expression.decode("latin-1")):
             labels |= value[0]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from functools import lru_cache
 from math import prod
 
 import pyarrow as pa
@@ -70,7 +71,8 @@ PATTERNS = {
     "email": r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)*)\.[^\W\d_]{2,}",
     "key": r"\b(?:AKIA|ASIA)([A-Z0-9]{16})\b",
     # The key word can be part of a longer name, as in DB_PASSWORD or secret_access_key, but not of "secretary" or "tokenizer".
-    "secret": r"(?i:password|passwd|pwd|secret(?!ar[iy])|token(?!i[sz][aei])|api[_-]?key)[\w-]*+\\?[\"']?\s*[=:]\s*\\?[\"']?([^\s\"']{5,}[^\s\"'.,;])",
+    # A name is looked through once, from its start.
+    "secret": r"(?<![\w-])(?=[\w-]*?(?i:password|passwd|pwd|secret(?!ar[iy])|token(?!i[sz][aei])|api[_-]?key))[\w-]++\\?[\"']?\s*[=:]\s*\\?[\"']?([^\s\"']{5,}[^\s\"'.,;])",
     "iban": r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     "ip": r"(?<![\d.])((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\d)",
     "card": r"(?<![\d-])(\d(?:[ -]?\d){12,18})(?![\d-])",
@@ -147,11 +149,17 @@ def _card(value: str, key: bytes) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in value)
 
 
+@lru_cache(maxsize=256)
+def _followers(names: tuple[str, ...], key: bytes) -> dict[str, str]:
+    """Each name's follower in an order that only the key tells, so that one known pair reveals no other."""
+    order = sorted(names, key=lambda name: hashlib.sha256(key + b"|" + name.encode()).digest())
+    return dict(zip(order, order[1:] + order[:1]))
+
+
 def _name(word: str, key: bytes) -> str:
     if word.lower() in _GIVEN:
         names, i = _GIVEN[word.lower()]
-        step = 1 + int.from_bytes(hashlib.shake_256(key + names[0].encode()).digest(8)) % (len(names) - 1)
-        return names[(i + step) % len(names)]
+        return _followers(tuple(names), key)[names[i]]
     new = permute(word[:-1], LETTER_GROUPS, key, fold=True) + word[-1]
     while new.lower() in _GIVEN:
         new = permute(new[:-1], LETTER_GROUPS, key, fold=True) + new[-1]
