@@ -161,3 +161,24 @@ def test_least_limits_of_a_queue(spark):
     orders = [{"doc_type": "Sales Order", "party_id": "X", "amount": a} for a in (60, -20, 50)] + [{"doc_type": "Sales Invoice", "party_id": "X", "amount": 999}]
     row, = Q.queue_credit_limits(ledger(spark, submissions=orders)).collect()
     assert (row.party_id, row.company, row.needed_limit, row.current_limit) == ("X", "A", 90, 0)
+
+
+def test_orders_that_fit_only_one_by_one(spark):
+    """70 hours apart is one run, 72 hours start the next; a retry of one document isn't a split."""
+    def order(doc, hours, amount, party="X", user="u"):
+        return {"doc_type": "Sales Order", "doc_id": doc, "party_id": party, "amount": amount, "user_id": user, "submitted_at": day(0, hours=hours)}
+
+    submissions = [
+        order("A", 0, 60, user="b"), order("B", 70, 50, user="a"), order("C", 142, 90), order("D", 143, 5),
+        order("E", 0, 60, "Y"), order("E", 1, 60, "Y"), order("F", 0, 60, "Z"), order("G", 1, 101, "Z"),
+    ]
+    customers = [{"customer_id": c, "customer_name": c, "credit_limits": limit_rows(("A", 100))} for c in "XYZ"]
+    found = Q.split_orders(ledger(spark, customers=customers, submissions=submissions)).collect()
+    assert [(r.party_id, r.orders, r.total, r.available_credit, r.users) for r in found] == [("X", 2, 110, 100, ["a", "b"])]
+
+
+def test_bills_entered_twice(spark):
+    numbers = ["INV/24/17", "inv-24-17 ", "INV/2/417", None, "--", "--", "Über 7", "ÜBER—7"]
+    bills = [{"doc_id": f"P{i}", "supplier_id": "S", "bill_no": n, "grand_total": 5 + (i == 7), "outstanding_amount": 1} for i, n in enumerate(numbers)]
+    found = A.duplicate_supplier_bills(ledger(spark, purchase_invoices=bills + [{"doc_id": "Q", "supplier_id": "T", "bill_no": "INV 24 17", "grand_total": 5, "outstanding_amount": 1}])).collect()
+    assert sorted((r.bill, r.doc_ids, r.same_total, r.grand_total) for r in found) == [("inv 24 17", ["P0", "P1"], True, 10), ("über 7", ["P6", "P7"], False, 11)]
