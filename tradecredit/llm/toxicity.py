@@ -8,16 +8,17 @@ document's nearest examples by cosine vote on it, each with its similarity,
 and the share of toxic votes is calibrated on the examples themselves, each
 judged by the others.
 
-The examples lie in an inverted index that is cut into blocks. A text's rare
-terms are summed up over their lists. What its common terms can add to a block
-is bounded by their greatest weights there, so only blocks that may hold one of
-the nearest examples are evaluated in full. The search is exact.
+The examples lie in an inverted index that is cut into blocks of similar
+examples. A text's rare terms are summed up over their lists. What its common
+terms can add to a block is bounded by their greatest weights there. The block
+with the highest bound is evaluated first, then only those that may still hold
+one of the nearest examples. The search is exact.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import InitVar, dataclass
 
 import numpy as np
@@ -40,36 +41,43 @@ BLOCK = 64
 COMMON = 16
 # Longer texts are scored, but don't serve as examples.
 LONGEST_EXAMPLE = 200_000
-# Distinct words whose hashes a Python worker keeps.
-REMEMBERED_WORDS = 300_000
-_MARKS: dict[bytes, bytes] = {}
+# Bytes of text that are split into words at a time, and texts that are compared with the examples at a time.
+PORTION = 4_000_000
+TOGETHER = 256
 # What a term weighs besides its evidence, so that words that tell nothing still count in a text's length.
 LEAST_WEIGHT = 0.05
 # What the rate of toxic documents weighs against the cosines of the nearest examples.
 WEAK_VOTE = 0.1
 
 
-def word_marks(word: bytes) -> bytes:
-    """Hashes of a word and, marked with ``*``, of its beginnings, 8 bytes each."""
-    text = word.decode()
-    parts = [word, *(text[:size] + "*" for size in STEMS if len(text) > size)]
-    return b"".join([xxhash.xxh64_digest(p) for p in parts])
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """A column of texts in parts of some MB each, or of a single longer text."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // PORTION
+    ends = [*(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    return (texts.slice(start, end - start) for start, end in zip([0, *ends], ends))
 
 
-def marked_words(text: str | None) -> tuple[list[bytes], Counter]:
-    """The hashes of each distinct word of a text, and how often it stands there."""
-    counts = Counter((text or "").lower().encode().translate(_WORDS).split())
-    if len(_MARKS) > REMEMBERED_WORDS:
-        _MARKS.clear()
-    return [_MARKS.get(word) or _MARKS.setdefault(word, word_marks(word)) for word in counts], counts
+def counted_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words and word beginnings of texts, and how often each stands there.
 
-
-def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words and word beginnings of a text, sorted, and how often each stands there."""
-    marks, counts = marked_words(text)
-    sizes = np.fromiter(map(len, marks), np.int64, len(marks)) // 8
-    term, place = np.unique(np.frombuffer(b"".join(marks), np.uint64), return_inverse=True)
-    return term, np.bincount(place, np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), sizes), len(term)).astype(np.int64)
+    Returns the places of texts, in order, the codes of their terms and the
+    counts, and each term's hash by its code. All texts are split and counted
+    together, so that a word that many of them share is taken apart once.
+    """
+    lowered = [(text or "").lower().encode() for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, lowered)]).astype(np.int32)
+    plain = pa.StringArray.from_buffers(len(lowered), pa.py_buffer(ends), pa.py_buffer(b"".join(lowered).translate(_WORDS)))
+    split = pc.ascii_split_whitespace(plain)
+    words = pc.list_flatten(split).dictionary_encode()
+    word, text, sizes = words.indices.to_numpy(), pc.list_parent_indices(split).to_numpy(), pc.utf8_length(words.dictionary).to_numpy()
+    parts = [words.dictionary, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, size), "*", "") for size in STEMS)]
+    terms = pa.concat_arrays(parts).dictionary_encode()
+    codes = terms.indices.to_numpy().reshape(len(parts), -1)
+    codes = np.where(sizes > np.array([0, *STEMS])[:, None], codes, -1)[:, word]
+    key = np.sort((text * np.int64(len(terms.dictionary)) + codes)[codes >= 0])
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    text, code = np.divmod(key[first], max(1, len(terms.dictionary)))
+    return text, code, np.diff(first, append=len(key)), np.fromiter(map(xxhash.xxh64_intdigest, terms.dictionary.to_pylist()), np.uint64, len(terms.dictionary))
 
 
 def signature(text: str) -> int:
@@ -85,59 +93,100 @@ def places(known: np.ndarray, term: np.ndarray) -> np.ndarray:
     return np.where(known[at] == term, at, -1)
 
 
+def alike(vectors: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """Groups of ``BLOCK`` similar vectors: halves along the direction in which they differ most, halved again."""
+    if len(members) <= BLOCK:
+        return [members]
+    apart = vectors[members] - vectors[members].mean(axis=0)
+    along = np.random.default_rng(len(members)).normal(size=vectors.shape[1]).astype(np.float32)
+    for _ in range(8):
+        along = apart.T @ (apart @ along)
+        along /= np.linalg.norm(along) + np.float32(1e-30)
+    members = members[np.argsort(apart @ along, kind="stable")]
+    half = -(-len(members) // 2 // BLOCK) * BLOCK
+    return alike(vectors, members[:half]) + alike(vectors, members[half:])
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors, in term-wise lists and in blocks of ``BLOCK`` examples.
+    """Labelled examples as unit vectors, in term-wise lists and in blocks of ``BLOCK`` similar examples.
 
     ``example``, ``term`` and ``value`` have one entry for each example and each
-    of its terms. A term that many examples have is stored as one row with a
-    place for every example, and with its greatest value in each block.
+    of its terms. Of a term that many examples have, each block stores a row
+    with a place for each of its examples, and the greatest value.
     """
 
-    example: np.ndarray
+    example: InitVar[np.ndarray]
     term: InitVar[np.ndarray]
-    value: np.ndarray
+    value: InitVar[np.ndarray]
     n_terms: InitVar[int]
     toxic: np.ndarray
     weight: np.ndarray
     ids: np.ndarray
 
-    def __post_init__(self, term: np.ndarray, n_terms: int):
-        blocks = -(-len(self.ids) // BLOCK)
-        common = np.bincount(term, minlength=n_terms) * COMMON >= len(self.ids)
+    def __post_init__(self, example: np.ndarray, term: np.ndarray, value: np.ndarray, n_terms: int):
+        size, blocks = len(self.ids), -(-len(self.ids) // BLOCK)
+        common = np.bincount(term, minlength=n_terms) * COMMON >= size
         self.row = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
-        self.rows = np.zeros((int(common.sum()), blocks * BLOCK), np.float32)
         often = common[term]
-        self.rows[self.row[term[often]], self.example[often]] = self.value[often]
+        rows = np.zeros((blocks * BLOCK, int(common.sum())), np.float32)
+        rows[example[often], self.row[term[often]]] = value[often]
+        # Which example stands at each place of the blocks, and the other way round.
+        self.member = np.concatenate([*alike(rows, np.arange(size)), np.arange(size, len(rows))])
+        self.place = np.argsort(self.member)
+        self.rows = np.ascontiguousarray(rows[self.member].reshape(blocks, BLOCK, -1).transpose(0, 2, 1))
         # Rounded up, so that rounding never hides a nearer example.
-        self.greatest = self.rows.reshape(len(self.rows), blocks, BLOCK).max(axis=2, initial=0) * np.float32(1 + 1e-5)
+        self.greatest = np.ascontiguousarray(self.rows.max(axis=2, initial=0).T) * np.float32(1 + 1e-5)
         order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
         self.lists = np.searchsorted(term[order], np.arange(n_terms + 1))
-        self.example, self.value = self.example[order], self.value[order]
-
-    def nearest(self, term: np.ndarray, value: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest cosine above 0, and their cosines."""
-        sizes = self.lists[term + 1] - self.lists[term]
-        entry = ranges(self.lists[term], sizes)
-        sums = np.bincount(self.example[entry], np.repeat(value, sizes) * self.value[entry], self.rows.shape[1]).astype(float).reshape(-1, BLOCK)
-        if without >= 0:
-            sums[without // BLOCK, without % BLOCK] = -np.inf
-        row = self.row[term]
-        row, value = row[row >= 0], value[row >= 0].astype(np.float32)
-        # The rare terms give each example a sum that common terms only add to. What they add to a block is bounded.
-        least = np.partition(sums.ravel(), -k)[-k] if sums.size > k else 0
-        near = np.flatnonzero(sums.max(axis=1) + value @ self.greatest[row] >= least)
-        if 2 * len(near) > len(sums):  # then whole rows are faster
-            near, rows = np.arange(len(sums)), self.rows[row]
-        else:
-            rows = self.rows.reshape(len(self.rows), len(sums), BLOCK)[row[:, None], near].reshape(len(row), len(near) * BLOCK)
-        cosines = sums[near].ravel() + value @ rows
-        found = np.flatnonzero(cosines > 0)
+        self.listed, self.listed_value = self.place[example[order]], value[order]
+
+    def nearest(self, ends: np.ndarray, term: np.ndarray, value: np.ndarray, k: int, without: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples with the highest cosine above 0, and their cosines.
+
+        Text ``i`` has the terms from ``ends[i]`` to ``ends[i + 1]``. It is not
+        compared with the example ``without[i]``.
+        """
+        found = []
+        for start in range(0, len(ends) - 1, TOGETHER):
+            some = slice(start, start + TOGETHER)
+            found += self._nearest(ends[start : start + TOGETHER + 1], term, value, k, None if without is None else without[some])
+        return found
+
+    def _nearest(self, ends, term, value, k, without) -> list[tuple[np.ndarray, np.ndarray]]:
+        texts = len(ends) - 1
+        cosines = np.zeros((texts, len(self.rows), BLOCK), np.float32)
+        asked = np.zeros((texts, self.rows.shape[1]), np.float32)
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):
+            sizes = self.lists[term[a:b] + 1] - self.lists[term[a:b]]
+            entry = ranges(self.lists[term[a:b]], sizes)
+            cosines[i].flat = np.bincount(self.listed[entry], np.repeat(value[a:b], sizes) * self.listed_value[entry], cosines[i].size)
+            row = self.row[term[a:b]]
+            asked[i, row[row >= 0]] = value[a:b][row >= 0]
+        if without is not None:
+            out = np.flatnonzero(without >= 0)
+            cosines.reshape(texts, -1)[out, self.place[without[out]]] = -np.inf
+        # So far only rare terms are summed up. What the common ones add to a block is bounded.
+        bound = cosines.max(axis=2) + asked @ self.greatest
+        best = bound.argmax(axis=1)
+        for block in np.unique(best):
+            cosines[best == block, block] += asked[best == block] @ self.rows[block]
+        # The most promising block shows how near the others must come.
+        least = np.partition(cosines[np.arange(texts), best], -k, axis=1)[:, -k] if k <= BLOCK else np.zeros(texts)
+        least = np.maximum(least, 0)
+        near = bound >= least[:, None]
+        near[np.arange(texts), best] = False
+        for block in np.flatnonzero(near.any(axis=0)):
+            those = np.flatnonzero(near[:, block])
+            cosines[those, block] += asked[those] @ self.rows[block]
+        return [self._highest(row, at_least, k) for row, at_least in zip(cosines.reshape(texts, -1), least)]
+
+    def _highest(self, cosines: np.ndarray, least: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
         if len(found) > k:
             found = found[cosines[found] >= np.partition(cosines[found], -k)[-k]]
-        ids = near[found // BLOCK] * BLOCK + found % BLOCK
-        best = np.lexsort((ids, -cosines[found]))[:k]
-        return ids[best], cosines[found][best]
+        found = found[np.lexsort((self.member[found], -cosines[found]))[:k]]
+        return self.member[found], cosines[found].astype(float)
 
     def vote(self, near: tuple[np.ndarray, np.ndarray], prior: float) -> float:
         """The toxic share of the votes; ``prior`` counts as a weak vote."""
@@ -158,16 +207,18 @@ class ToxicityModel:
     votes: np.ndarray
     rates: np.ndarray
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """The calibrated score and the ids of the examples it rests on."""
-        term, n = terms(text)
-        place = places(self.terms, term)
-        known = place >= 0
+    def score(self, texts: pa.Array) -> list[dict]:
+        """Each text's calibrated score and the ids of the examples it rests on."""
+        text, code, n, hashed = counted_terms(texts)
+        place = places(self.terms, hashed)[code]
         value = (1 + np.log(n)) * self.term_weights[place]
-        if not known.any():
-            return self.prior, []
-        near = self.index.nearest(place[known], value[known] / np.sqrt(value @ value), self.k)
-        return float(np.interp(self.index.vote(near, self.prior), self.votes, self.rates)), self.index.ids[near[0]].tolist()
+        value /= np.sqrt(np.bincount(text, value**2, len(texts)))[text]
+        known = place >= 0
+        ends = np.searchsorted(text[known], np.arange(len(texts) + 1))
+        found = self.index.nearest(ends, place[known], value[known], self.k)
+        votes = np.array([self.index.vote(near, self.prior) for near in found])
+        rates = np.where(np.diff(ends) > 0, np.interp(votes, self.votes, self.rates), self.prior)
+        return [{"score": score, "examples": self.index.ids[near[0]].tolist()} for score, near in zip(rates.tolist(), found)]
 
 
 def calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,21 +251,24 @@ def learn(documents: DataFrame, labels: DataFrame, most_examples: int = 3000, k:
     if not taken.get(1):
         return None
 
-    @F.arrow_udf("struct<term array<long>, n array<long>>")
+    @F.arrow_udf("array<struct<term long, n int>>")
     def counted(texts: pa.Array) -> pa.Array:
-        found = [terms(text.as_py()) for text in texts]
-        offsets = pa.array(np.cumsum([0, *(len(t) for t, _ in found)]), pa.int32())
-        parts = [pa.array(np.concatenate([np.empty(0, np.int64), *c]).view(np.int64)) for c in ([t.view(np.int64) for t, _ in found], [n for _, n in found])]
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, p) for p in parts], names=["term", "n"])
+        found = []
+        for some in portions(texts):
+            text, code, n, hashed = counted_terms(some)
+            held = pa.StructArray.from_arrays([pa.array(hashed.view(np.int64)[code]), pa.array(n.astype(np.int32))], names=["term", "n"])
+            found.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(some) + 1)), pa.int32()), held))
+        return pa.concat_arrays(found)
 
     # A bounded number of texts of bounded length.
-    rows = examples.select("doc_id", "toxic", counted.asNondeterministic()("text").alias("c")).select("doc_id", "toxic", "c.*").orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
+    rows = examples.select("doc_id", "toxic", counted.asNondeterministic()("text").alias("terms")).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow().combine_chunks()
     toxic, ids = rows["toxic"].to_numpy().astype(int), rows["doc_id"].to_numpy()
-    example = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["term"]).to_numpy())
+    example = np.repeat(np.arange(len(toxic)), pc.list_value_length(rows["terms"]).to_numpy())
     if not len(example):
         return None
-    known, term = np.unique(pc.list_flatten(rows["term"]).to_numpy().view(np.uint64), return_inverse=True)
-    n = pc.list_flatten(rows["n"]).to_numpy()
+    held = pc.list_flatten(rows["terms"])
+    known, term = np.unique(pc.struct_field(held, "term").to_numpy().view(np.uint64), return_inverse=True)
+    n = pc.struct_field(held, "n").to_numpy()
     del rows
     held = np.stack([np.bincount(term[toxic[example] == side], minlength=len(known)) for side in (0, 1)])
     weights = term_weights(document_frequencies(documents, known), held, taken.get(0, 0), taken[1])
@@ -229,7 +283,7 @@ def fit(example, term, n, known, weights, toxic, weight, ids, k: int) -> Toxicit
     value /= np.sqrt(np.bincount(example, value**2, len(toxic)))[example]
     index = ExampleIndex(example, term, value, len(known), toxic, weight, ids)
     ends = np.searchsorted(example, np.arange(len(toxic) + 1))
-    votes = np.array([index.vote(index.nearest(term[a:b], value[a:b], k, i), prior) for i, (a, b) in enumerate(zip(ends, ends[1:]))])
+    votes = np.array([index.vote(near, prior) for near in index.nearest(ends, term, value, k, np.arange(len(toxic)))])
     return ToxicityModel(index, known, weights, k, prior, *calibrate(votes, toxic, weight))
 
 
@@ -239,10 +293,11 @@ def document_frequencies(documents: DataFrame, known: np.ndarray) -> np.ndarray:
     def count(batches):
         found = np.zeros(len(known) + 1, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                place = places(known, np.frombuffer(b"".join(marked_words(text.as_py())[0]), np.uint64))
-                found[place[place >= 0]] += 1  # once for each place, though beginnings repeat
-                found[-1] += 1
+            for texts in portions(batch["text"]):
+                _, code, _, hashed = counted_terms(texts)
+                place = places(known, hashed)
+                np.add.at(found, place[place >= 0], np.bincount(code, minlength=len(hashed))[place >= 0])
+                found[-1] += len(texts)
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"place": at, "n": found[at]})
 
@@ -276,7 +331,8 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
 
     @F.arrow_udf("score double, examples array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        found = (model.score(t.as_py()) if model else (0.0, []) for t in texts)
-        return pa.array([{"score": score, "examples": examples} for score, examples in found], kind)
+        if model is None:
+            return pa.array([{"score": 0.0, "examples": []}] * len(texts), kind)
+        return pa.array([row for some in portions(texts) for row in model.score(some)], kind)
 
     return scored(text)
