@@ -20,6 +20,7 @@ from tradecredit.operators import gates as G
 from tradecredit.plans.tables import SNAPSHOT_DATE, new_run, output_dir
 from tradecredit.sources import schemas
 from tradecredit.sources.ledger import Ledger, latest_versions, table_path
+from tradecredit.streaming import breaches as O
 from tradecredit.streaming import screening as S
 
 # Bounds a micro-batch, so that a first run works off a backlog in steps.
@@ -142,6 +143,22 @@ def stream_rejection_latency(
     return _newest_updates(S.rejection_waits(decisions), out, ("window_start",))
 
 
+def stream_overdue_breaches(
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """When each customer came to be blocked for overdue invoices, from a stream of invoice versions."""
+    out = out or new_run(output_dir(spark, "stream_overdue_breaches", folder))
+    O.start(spark, out)
+    versions = S.read_stream(spark, schemas.TABLES["sales_invoices"], source or table_path(folder, "sales_invoices"), max_files)
+    _run(
+        versions.writeStream.foreachBatch(lambda batch, batch_id: O.correct_breaches(batch, batch_id, folder, out))
+        .option("checkpointLocation", f"{out}/checkpoints/breaches")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return O.current_breaches(spark, out)
+
+
 EXPOSURE_TABLES = ("sales_invoices", "sales_orders", "delivery_notes", "payment_entries")
 
 
