@@ -18,7 +18,6 @@ one of the nearest examples. The search is exact.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import InitVar, dataclass
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradecredit.llm.span_crc import ranges
+from tradecredit.llm.texts import numbered_words, portions
 from tradecredit.session import work_root
 
 WORD = re.compile(r"\w+")
@@ -41,8 +41,7 @@ BLOCK = 64
 COMMON = 16
 # Longer texts are scored, but don't serve as examples.
 LONGEST_EXAMPLE = 200_000
-# Bytes of text that are split into words at a time, and texts that are compared with the examples at a time.
-PORTION = 4_000_000
+# Texts that are compared with the examples at a time.
 TOGETHER = 256
 # What a term weighs besides its evidence, so that words that tell nothing still count in a text's length.
 LEAST_WEIGHT = 0.05
@@ -50,13 +49,6 @@ LEAST_WEIGHT = 0.05
 WEAK_VOTE = 0.1
 
 
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """A column of texts in parts of some MB each, or of a single longer text."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // PORTION
-    ends = [*(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-    return (texts.slice(start, end - start) for start, end in zip([0, *ends], ends))
-
-
 def counted_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words and word beginnings of texts, and how often each stands there.
 
@@ -67,10 +59,9 @@ def counted_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     lowered = [(text or "").lower().encode() for text in texts.to_pylist()]
     ends = np.cumsum([0, *map(len, lowered)]).astype(np.int32)
     plain = pa.StringArray.from_buffers(len(lowered), pa.py_buffer(ends), pa.py_buffer(b"".join(lowered).translate(_WORDS)))
-    split = pc.ascii_split_whitespace(plain)
-    words = pc.list_flatten(split).dictionary_encode()
-    word, text, sizes = words.indices.to_numpy(), pc.list_parent_indices(split).to_numpy(), pc.utf8_length(words.dictionary).to_numpy()
-    parts = [words.dictionary, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, size), "*", "") for size in STEMS)]
+    text, word, words = numbered_words(plain)
+    sizes = pc.utf8_length(words).to_numpy()
+    parts = [words, *(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "") for size in STEMS)]
     terms = pa.concat_arrays(parts).dictionary_encode()
     codes = terms.indices.to_numpy().reshape(len(parts), -1)
     codes = np.where(sizes > np.array([0, *STEMS])[:, None], codes, -1)[:, word]
