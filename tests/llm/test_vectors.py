@@ -51,6 +51,14 @@ def test_exact_search_of_few_vectors_finds_k_others(spark):
     assert sorted(map(tuple, got.collect())) == expected(whole, 1, 5)
 
 
+def test_exact_search_keeps_every_digit_of_large_scores(spark):
+    made = [(i, v.tolist(), "x", None) for i, v in enumerate(np.random.default_rng(4).normal(size=(200, 8)) * 2e6)]
+    got = top_k_inner_product(spark.createDataFrame(made, SCHEMA), F.col("vec_id") % 50 == 0, k=5, scale=256).collect()
+    whole = {i: np.floor(256 * np.array(v)).astype(np.int64) for i, v, *_ in made}
+    assert max(r.score for r in got) > 2**53
+    assert sorted(map(tuple, got)) == expected(whole, 50, 5)
+
+
 def test_position_bounds_hold_and_beat_each_pivot_alone():
     rng = np.random.default_rng(5)
     made = rng.normal(size=(200, 16))
