@@ -91,6 +91,14 @@ def test_collision_search_recall_on_embeddings(spark, data_dir):
     assert len(got & want) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("scale", [1, 1e20])
+def test_collision_search_recall_on_vectors_of_unequal_norms(spark, scale):
+    made = np.random.default_rng(6).normal(size=(600, 64)) * scale
+    got = nearest_by_collisions(spark.createDataFrame([(i, v.tolist(), "", "") for i, v in enumerate(made)], SCHEMA), F.col("vec_id") % 20 == 0, k=20)
+    want = {(q, v) for q, _, v, _ in expected(dict(enumerate(made)), 20, 20)}
+    assert len({(r.query_id, r.vec_id) for r in got.collect()} & want) >= 0.97 * len(want)
+
+
 @pytest.mark.parametrize("search", [top_k_inner_product, nearest_by_collisions])
 def test_few_and_no_vectors(spark, search):
     assert search(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 2 == 0, k=3).count() == 0
