@@ -4,6 +4,7 @@ approximate summaries against exact answers, and the shape of the plans."""
 import glob
 import math
 import os
+import shutil
 import statistics
 import tempfile
 from datetime import date
@@ -182,6 +183,27 @@ def split_by_arrival(folder, parts):
     return src, paths
 
 
+def ledger_of_folders(folder, names, parts=3):
+    """Copy a ledger with the tables in ``names`` stored as folders of several files."""
+    copy = tempfile.mkdtemp(prefix="folders-")
+    for path in glob.glob(f"{folder}/*.parquet"):
+        name = os.path.basename(path)
+        if name.removesuffix(".parquet") not in names:
+            shutil.copy(path, copy)
+            continue
+        os.mkdir(f"{copy}/{name}")
+        table = pq.read_table(path)
+        size = math.ceil(table.num_rows / parts)
+        for i in range(parts):
+            pq.write_table(table.slice(i * size, size), f"{copy}/{name}/part-{i}.parquet")
+    return copy
+
+
+def test_submissions_stream_from_a_folder_of_files(spark, folder):
+    got = streams.stream_submissions(spark, ledger_of_folders(folder, ["submissions"]))
+    assert {r.event_id for r in got.collect()} == {r.event_id for r in Ledger.load(spark, folder).submissions.collect()}
+
+
 def test_stream_equals_arrival_order_replay_across_a_restart(spark, folder):
     src, paths = split_by_arrival(folder, 6)
     out = tempfile.mkdtemp(prefix="stream-")
