@@ -232,6 +232,14 @@ def test_stream_dedup_and_exposure_match_batch(spark, folder):
     assert exp.count() == batch.count() and exp.exceptAll(batch).count() == 0
 
 
+def test_exposure_from_folders_of_versions_matches_batch(spark, folder):
+    copy, out = ledger_of_folders(folder, streams.EXPOSURE_TABLES), tempfile.mkdtemp(prefix="exposure-")
+    got = streams.stream_exposure_updates(spark, copy, out=out, max_files=1)
+    want = streams.exposure_from_versions(Ledger.load(spark, folder))
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+    assert spark.read.parquet(f"{out}/figures").select("batch_id").distinct().count() > 2
+
+
 def test_streams_keep_events_that_arrive_newest_first(spark, folder):
     src, paths = split_by_arrival(folder, 4)
     out = tempfile.mkdtemp(prefix="backfill-")
