@@ -264,6 +264,11 @@ def test_decision_counts_match_batch_windows(spark, folder):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_decision_counts_from_a_folder_of_files(spark, folder):
+    got = streams.stream_decision_counts(spark, ledger_of_folders(folder, ["submissions"]))
+    assert got.agg(F.sum("decisions")).first()[0] == Ledger.load(spark, folder).submissions.count()
+
+
 def test_rejection_waits_do_not_depend_on_batches(spark, folder):
     src, paths = split_by_arrival(folder, 3)
     out = tempfile.mkdtemp(prefix="waits-")
