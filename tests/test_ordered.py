@@ -283,6 +283,12 @@ def test_rejection_waits_do_not_depend_on_batches(spark, folder):
     assert {r.window_start: (r.blocked, r.median_wait, r.longest_wait) for r in got.collect()} == want
 
 
+def test_rejection_waits_from_a_folder_of_files(spark, folder):
+    out = tempfile.mkdtemp(prefix="waits-")
+    got = streams.stream_rejection_latency(spark, ledger_of_folders(folder, ["submissions"]), out=out).agg(F.sum("blocked")).first()[0]
+    assert got == spark.read.parquet(f"{out}/screened/decisions").filter(~F.col("allowed")).count() > 0
+
+
 def test_heavy_parties_bounds(spark, folder):
     subs = Ledger.load(spark, folder).submissions.filter(F.col("party_id").isNotNull() & (F.col("party_id") != ""))
     n = subs.count()
