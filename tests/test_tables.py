@@ -43,7 +43,7 @@ def test_merge_is_order_free_and_idempotent(spark, data_dir):
     out = tempfile.mkdtemp(prefix="merge-")
     merged = tables.merge_ledger_versions(spark, folder(data_dir), out=out)
     led = Ledger.load(spark, folder(data_dir))
-    versions = tables._versions(led)
+    versions = tables.ledger_versions(led)
     at_end = tables.ledger_as_of_time(spark, folder(data_dir), at=datetime(2100, 1, 1, tzinfo=timezone.utc))
     assert merged.count() == at_end.count() and merged.exceptAll(at_end).count() == 0
     again = tables.merge_versions(merged, versions.filter(F.col("modified") >= F.lit(tables.MERGE_CUTOFF)))
