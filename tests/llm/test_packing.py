@@ -1,9 +1,11 @@
 """Packing against an exact round trip."""
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -23,6 +25,23 @@ def test_word_cache_gives_the_tokenizers_own_ids(spark, data_dir):
         assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_texts_tokenized_together_keep_their_own_ids():
+    texts = [*ODD, "<|endoftext|>" * 3 + "a.b", "<|endoftext|>", "x.y", *ODD[::-1]]
+    ids, sizes = WordTokens(PATH).all_ids(pa.array([t and t.encode() for t in texts], pa.binary()))
+    tokenizer = Tokenizer.from_file(PATH)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes))[:-1]] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_tokenizing_many_words_keeps_none_of_them():
+    tokens = WordTokens(PATH)
+    tracemalloc.start()
+    for part in range(4):
+        tokens.ids(" ".join(f"{part}x{i}" for i in range(20_000)).encode())
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 500_000
+
+
 @pytest.mark.parametrize("n", [0, 1, 50, 20_000])
 def test_plan_holds_exactly_the_demand(n):
     lengths = np.random.default_rng(n).integers(1, 65, n)
