@@ -58,6 +58,14 @@ def test_documents_without_an_id_or_with_a_shared_one_are_kept(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0)] * 3 + [(0, 8)] + [(7, 7)] * 3 + [(8, 8), (9, 8)]
 
 
+def test_texts_with_ids_of_their_own_are_fingerprinted_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "made up text"), (2, "made up text"), (3, "another one"), (None, "no id")], "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    kept.explain()
+    assert "ArrowEvalPython" not in capsys.readouterr().out
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "made up text"), (3, "another one"), (None, "no id")}
+
+
 def test_close_pairs_are_complete():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 800, dtype=np.uint64) * np.uint64(2)
